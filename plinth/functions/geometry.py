@@ -23,11 +23,14 @@ import math
 _ids = itertools.count()
 
 
-def _v(prefix: str = "v") -> str:
+def fresh_name(prefix: str = "v") -> str:
     """A fresh lambda variable name."""
     return f"{prefix}{next(_ids)}"
 
 
+_v = fresh_name
+
+
 def let(value: str, body) -> str:
     """Bind ``value`` once and use it in ``body`` (a function of the bound name).
 

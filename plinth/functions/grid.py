@@ -106,20 +106,26 @@ def axial_round(q: str, r: str) -> str:
     return let(f"named_struct('q', CAST({q} AS DOUBLE), 'r', CAST({r} AS DOUBLE))", rounded)
 
 
-def encode(res: int, q: str, r: str) -> str:
-    return (
-        f"CAST({res * RES_SHIFT} AS BIGINT) + ({q} + {AXIS_OFFSET}) * {AXIS_SHIFT} + ({r} + {AXIS_OFFSET})"
-    )
+def _edge(res) -> str:
+    """Hexagon edge as SQL: a literal for an int resolution, an expression for a SQL one."""
+    return f"{cell_edge(check_res(res))!r}D" if isinstance(res, int) else cell_edge_sql(res)
+
+
+def encode(res, q: str, r: str) -> str:
+    base = f"CAST({res * RES_SHIFT} AS BIGINT)" if isinstance(res, int) else f"shiftleft(CAST({res} AS BIGINT), 56)"
+    return f"{base} + ({q} + {AXIS_OFFSET}) * {AXIS_SHIFT} + ({r} + {AXIS_OFFSET})"
+
 
+def cell_of_xy(x: str, y: str, res) -> str:
+    """Cell id for a point already in the grid's projected plane; null for a null point.
 
-def cell_of_xy(x: str, y: str, res: int) -> str:
-    """Cell id for a point already in the grid's projected plane; null for a null point."""
-    res = check_res(res)
-    s = cell_edge(res)
+    ``res`` is an int (checked, folded into literals) or SQL text.
+    """
+    s = _edge(res)
 
     def body(p):
-        q = f"({p}.x * {SQRT3 / 3!r}D - {p}.y / 3D) / {s!r}D"
-        r = f"(2D * {p}.y / 3D) / {s!r}D"
+        q = f"({p}.x * {SQRT3 / 3!r}D - {p}.y / 3D) / {s}"
+        r = f"(2D * {p}.y / 3D) / {s}"
         return let(axial_round(q, r), lambda a: encode(res, f"{a}.q", f"{a}.r"))
 
     return let(f"named_struct('x', CAST({x} AS DOUBLE), 'y', CAST({y} AS DOUBLE))",
@@ -232,20 +238,19 @@ def project_rings(rings: str) -> str:
     return f"transform({rings}, {r} -> transform({r}, {p} -> {laea_forward(f'{p}.x', f'{p}.y')}))"
 
 
-def cover_candidates(rings_xy: str, res: int) -> str:
-    """Cells whose hexagon may meet a polygon (ring list in the grid plane): its box, grown by one cell."""
-    res = check_res(res)
-    s = cell_edge(res)
+def cover_candidates(rings_xy: str, res) -> str:
+    """Cells whose hexagon may meet a polygon (ring list in the grid plane): its box, grown by two cells."""
+    s = _edge(res)
     p, qq, rr = _v("p"), _v("q"), _v("r")
     pts = f"flatten({rings_xy})"
     xmin = f"array_min(transform({pts}, {p} -> {p}.x))"
     xmax = f"array_max(transform({pts}, {p} -> {p}.x))"
     ymin = f"array_min(transform({pts}, {p} -> {p}.y))"
     ymax = f"array_max(transform({pts}, {p} -> {p}.y))"
-    rlo = f"CAST(floor(2D * {ymin} / 3D / {s!r}D) - 2 AS BIGINT)"
-    rhi = f"CAST(ceil(2D * {ymax} / 3D / {s!r}D) + 2 AS BIGINT)"
-    qlo = f"CAST(floor(({xmin} * {SQRT3 / 3!r}D - {ymax} / 3D) / {s!r}D) - 2 AS BIGINT)"
-    qhi = f"CAST(ceil(({xmax} * {SQRT3 / 3!r}D - {ymin} / 3D) / {s!r}D) + 2 AS BIGINT)"
+    rlo = f"CAST(floor(2D * {ymin} / 3D / {s}) - 2 AS BIGINT)"
+    rhi = f"CAST(ceil(2D * {ymax} / 3D / {s}) + 2 AS BIGINT)"
+    qlo = f"CAST(floor(({xmin} * {SQRT3 / 3!r}D - {ymax} / 3D) / {s}) - 2 AS BIGINT)"
+    qhi = f"CAST(ceil(({xmax} * {SQRT3 / 3!r}D - {ymin} / 3D) / {s}) + 2 AS BIGINT)"
     return (
         f"flatten(transform(sequence({rlo}, {rhi}), {rr} -> transform(sequence({qlo}, {qhi}), {qq} -> "
         f"{encode(res, qq, rr)})))"
