@@ -1,0 +1,52 @@
+"""Tables kept current by streaming micro-batches, as committed snapshots.
+
+Each micro-batch writes a whole new snapshot named after its batch id and
+marks it committed last.  A batch whose snapshot is already committed is
+skipped, so a batch replayed after a failure changes nothing; readers use
+the newest committed snapshot.  Plain Parquet has no row-level MERGE, so
+a merge rewrites the table: the cost of a batch grows with the table.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plinth.sources import storage
+
+COMMITTED = "_COMMITTED"
+
+
+def _snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    out = []
+    for name in storage.list_names(spark, root):
+        if name.startswith("batch-") and storage.exists(spark, f"{root}/{name}/{COMMITTED}"):
+            out.append((int(name.split("-")[1]), f"{root}/{name}"))
+    return sorted(out)
+
+
+def latest(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Newest committed snapshot (optionally of a batch id below ``before``)."""
+    snaps = [s for s in _snapshots(spark, root) if before is None or s[0] < before]
+    return snaps[-1][1] if snaps else None
+
+
+def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return any(b == batch_id for b, _ in _snapshots(spark, root))
+
+
+def commit(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write ``df`` as the snapshot of ``batch_id`` and mark it committed."""
+    spark = df.sparkSession
+    path = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    storage.write_marker(spark, path, COMMITTED)
+    return path
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    path = latest(spark, root)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
