@@ -151,13 +151,21 @@ def _decode_array(col: pa.Array) -> pa.Array:
 
 
 @arrow_udf(GEOM_SPARK_TYPE)
-def decode_wkb(col: pa.Array) -> pa.Array:
-    """WKB binary -> GEOM struct; null for null or malformed bytes."""
+def _decode_wkb(col: pa.Array) -> pa.Array:
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
     return _decode_array(col)
 
 
+# WKB -> GEOM struct; null for null or malformed bytes.  Declared
+# nondeterministic on purpose: the optimizer then evaluates it exactly
+# once where it is placed, instead of pushing filters on derived geometry
+# columns below it (which would decode, and compute centroids and cells,
+# a second time before a repartition) or copying it into several
+# projections.
+decode_wkb = _decode_wkb.asNondeterministic()
+
+
 @arrow_udf(BooleanType())
 def wkb_is_wellformed(col: pa.Array) -> pa.Array:
     """True when the bytes are exactly one WKB polygon or multipolygon; null for null input."""

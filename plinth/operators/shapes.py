@@ -24,6 +24,16 @@ def with_geom(df: DataFrame, wkb_col: str = "geometry", out: str = GEOM) -> Data
     return df.withColumn(out, decode_wkb(F.col(wkb_col)))
 
 
+def keep_located(df: DataFrame, geom: str = GEOM) -> DataFrame:
+    """Rows whose decoded geometry has at least one vertex, i.e. exactly the rows with a centroid.
+
+    Filter with this cheap test rather than on centroid or cell columns:
+    Spark pushes filters below the projections that compute them, so a
+    filter on a derived column would compute the geometry twice.
+    """
+    return df.filter(F.expr(f"{geom} IS NOT NULL AND {G.first_vertex(geom)} IS NOT NULL"))
+
+
 def with_moments(df: DataFrame, geom: str = GEOM, out: str = "_mom") -> DataFrame:
     """Planar area and first moments of the decoded geometry, computed once per row."""
     return df.withColumn(out, F.expr(f"IF({geom} IS NULL, NULL, {G.area_moments(geom)})"))

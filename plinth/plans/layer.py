@@ -185,7 +185,7 @@ def distance_to_cbd(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     with_cbd = reg.join(cbd, reg["city"] == cbd["_cbd_city"], "inner").drop("_cbd_city")
     cuts = R.all_city_cuts(T.spread(T.footprints(spark, data_dir)), reg)
-    df = S.with_centroid(S.with_geom(cuts)).filter(F.col("centroid_lon").isNotNull())
+    df = S.with_centroid(S.keep_located(S.with_geom(cuts)))
     df = df.join(R.broadcast_checked(with_cbd.select("city", "zx0", "zy0", "zx1", "zy1")), "city")
     df = S.with_utm_epsg(df, out="_epsg")
     pr = G.utm_params("_epsg")

@@ -154,18 +154,24 @@ def cbd_tall_counts(spark: SparkSession, data_dir: str, min_height: float = 20.0
     )
 
 
-def footprints_with_cell(spark: SparkSession, data_dir: str, res: int, extra: list[str] | None = None) -> DataFrame:
-    """Footprints rows with the centroid cell at one resolution (null for null centroid)."""
+def footprints_with_cell(spark: SparkSession, data_dir: str, res: int, located_only: bool = False) -> DataFrame:
+    """Footprints rows with the centroid cell at one resolution (null for null centroid).
+
+    ``located_only`` keeps only rows that have a centroid, hence a cell.
+    """
     H.check_res(res)
-    df = S.with_centroid(decoded_footprints(spark, data_dir))
+    df = decoded_footprints(spark, data_dir)
+    if located_only:
+        df = S.keep_located(df)
+    df = S.with_centroid(df)
     df = df.withColumn("cell", S.cell_col("centroid_lon", "centroid_lat", res))
     return df
 
 
 def cell_density(spark: SparkSession, data_dir: str, res: int = 8) -> DataFrame:
     """Buildings per occupied grid cell (centroid cell; repeats counted, null centroids skipped)."""
-    df = footprints_with_cell(spark, data_dir, res).select("cell")
-    return df.filter(F.col("cell").isNotNull()).groupBy("cell").agg(F.count(F.lit(1)).alias("building_count"))
+    df = footprints_with_cell(spark, data_dir, res, located_only=True).select("cell")
+    return df.groupBy("cell").agg(F.count(F.lit(1)).alias("building_count"))
 
 
 def densest_cells(spark: SparkSession, data_dir: str, res: int = 9, top: int = 15) -> DataFrame:
@@ -268,15 +274,15 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str, res: int = 9, rsd:
 
 def cell_coverage_ratio(spark: SparkSession, data_dir: str, res: int = 8) -> DataFrame:
     """Share of each occupied cell's nominal area covered by footprints whose centroid it holds."""
-    df = footprints_with_cell(spark, data_dir, res)
-    df = S.with_areas(df, local="area_m2", zone56=None).filter(F.col("cell").isNotNull())
+    df = footprints_with_cell(spark, data_dir, res, located_only=True)
+    df = S.with_areas(df, local="area_m2", zone56=None)
     agg = df.groupBy("cell").agg(F.count(F.lit(1)).alias("buildings"), F.sum("area_m2").alias("built_m2"))
     return agg.withColumn("coverage", F.col("built_m2") / F.lit(H.cell_area(res)))
 
 
 def class_mix_per_cell(spark: SparkSession, data_dir: str, res: int = 7) -> DataFrame:
     """Buildings per cell and class, with each class's share of its cell."""
-    df = footprints_with_cell(spark, data_dir, res).select("cell", "class").filter(F.col("cell").isNotNull())
+    df = footprints_with_cell(spark, data_dir, res, located_only=True).select("cell", "class")
     counts = df.groupBy("cell", "class").agg(F.count(F.lit(1)).alias("buildings"))
     w = Window.partitionBy("cell")
     return counts.withColumn("share", F.col("buildings") / F.sum("buildings").over(w))
@@ -284,8 +290,8 @@ def class_mix_per_cell(spark: SparkSession, data_dir: str, res: int = 7) -> Data
 
 def tallest_per_cell(spark: SparkSession, data_dir: str, res: int = 8) -> DataFrame:
     """The tallest building of each cell; ties go to the smallest id, then the largest version."""
-    df = footprints_with_cell(spark, data_dir, res)
-    df = df.filter(F.col("cell").isNotNull() & F.col("height").isNotNull())
+    df = footprints_with_cell(spark, data_dir, res, located_only=True)
+    df = df.filter(F.col("height").isNotNull())
     best = df.groupBy("cell").agg(
         F.min(
             F.struct(
@@ -320,8 +326,8 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings per km2 in every zone, each building counted in the zones strictly holding its centroid."""
-    fp = S.with_centroid(decoded_footprints(spark, data_dir)).select("centroid_lon", "centroid_lat")
-    fp = fp.filter(F.col("centroid_lon").isNotNull()).withColumn(
+    fp = S.with_centroid(S.keep_located(decoded_footprints(spark, data_dir))).select("centroid_lon", "centroid_lat")
+    fp = fp.withColumn(
         "_pbox",
         F.struct(
             F.col("centroid_lon").alias("xmin"), F.col("centroid_lon").alias("xmax"),

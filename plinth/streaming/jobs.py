@@ -128,8 +128,8 @@ def run_cell_counts(
     """
     out_dir, checkpoint = _dirs(spark, "stream-cells", out_dir, checkpoint)
     fp = stream_table(spark, data_dir, "footprints", max_files_per_trigger)
-    cells = S.with_centroid(S.with_geom(fp)).select(S.cell_col("centroid_lon", "centroid_lat", res).alias("cell"))
-    counts = cells.filter(F.col("cell").isNotNull()).groupBy("cell").agg(F.count(F.lit(1)).alias("building_count"))
+    cells = S.with_centroid(S.keep_located(S.with_geom(fp))).select(S.cell_col("centroid_lon", "centroid_lat", res).alias("cell"))
+    counts = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("building_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if snapshots.committed(spark, out_dir, batch_id):
