@@ -198,3 +198,35 @@ def distance_to_cbd(spark: SparkSession, data_dir: str) -> DataFrame:
     df = df.withColumn("_pt", F.expr(G.project_point("centroid_lon", "centroid_lat", lon0, fn)))
     df = df.withColumn("_rect", F.expr(rect))
     return df.select("city", "id", "version", F.expr(G.point_polygon_distance("_pt.x", "_pt.y", "_rect")).alias("metres"))
+
+
+# DuckDB reference queries over the input tables (registered as views under their names).
+
+_CITY_BOX_SQL = (
+    "SELECT city, CAST(trim(split_part(bbox, ',', 1)) AS DOUBLE) AS x0, CAST(trim(split_part(bbox, ',', 2)) AS DOUBLE) AS y0, "
+    "CAST(trim(split_part(bbox, ',', 3)) AS DOUBLE) AS x1, CAST(trim(split_part(bbox, ',', 4)) AS DOUBLE) AS y1 FROM cities"
+)
+
+EXTRACT_REGION_SQL = f"""
+WITH c AS ({_CITY_BOX_SQL})
+SELECT f.id, f.version, f.update_time, f.geometry, f.class, f.height
+FROM footprints f JOIN c ON c.city = 'sydney'
+WHERE f.bbox IS NOT NULL AND f.bbox.xmin <= c.x1 AND f.bbox.xmax >= c.x0
+  AND f.bbox.ymin <= c.y1 AND f.bbox.ymax >= c.y0
+"""
+
+UNION_CITIES_SQL = f"""
+WITH c AS ({_CITY_BOX_SQL})
+SELECT c.city, f.id, f.version, f.class, f.height
+FROM footprints f JOIN c
+  ON f.bbox.xmin <= c.x1 AND f.bbox.xmax >= c.x0 AND f.bbox.ymin <= c.y1 AND f.bbox.ymax >= c.y0
+WHERE f.bbox IS NOT NULL
+"""
+
+FILTER_ATTRIBUTES_SQL = """
+SELECT id, version, height, class FROM footprints WHERE height > 20
+"""
+
+CITY_ENVELOPES_SQL = f"""
+SELECT city, x0 AS min_lon, y0 AS min_lat, x1 AS max_lon, y1 AS max_lat FROM ({_CITY_BOX_SQL})
+"""

@@ -360,3 +360,17 @@ def local_density_peaks(spark: SparkSession, data_dir: str, res: int = 8) -> Dat
         F.max(F.coalesce("nb_count", F.lit(0))).cast("long").alias("max_neighbour")
     )
     return agg.filter(F.col("building_count") > F.col("max_neighbour"))
+
+
+# DuckDB reference query over the input tables (registered as views under their names).
+
+SOURCE_SUMMARY_SQL = """
+WITH n AS (SELECT row_number() OVER () AS r, sources FROM footprints),
+e AS (
+  SELECT n.r, u.i AS pos, n.sources[u.i].dataset AS dataset, n.sources[u.i].confidence AS confidence
+  FROM n, unnest(range(1, len(n.sources) + 1)) AS u(i))
+SELECT dataset, CAST(count(DISTINCT r) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(confidence) AS BIGINT) AS with_confidence, avg(confidence) AS avg_confidence,
+       CAST(count(*) FILTER (WHERE pos = 1) AS BIGINT) AS primary_rows
+FROM e WHERE dataset IS NOT NULL GROUP BY dataset
+"""

@@ -62,6 +62,9 @@ def same_rows(a, b, rel=1e-9, abs_=1e-6):
 
 
 def assert_matches_sql(df, data_dir, sql, cols=None):
-    cols = cols or df.columns
-    ok, msg = same_rows(spark_rows(df, cols), duck_rows(duck(data_dir), sql, cols))
+    """The DataFrame equals the DuckDB query on the query's columns (or ``cols``), as multisets."""
+    con = duck(data_dir)
+    if cols is None:
+        cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    ok, msg = same_rows(spark_rows(df, cols), duck_rows(con, sql, cols))
     assert ok, msg
