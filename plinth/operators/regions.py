@@ -104,7 +104,7 @@ def box_join(
     # Shuffled fallback: salt the footprint side, replicate the region side per salt.
     key = F.col(salt_key) if salt_key else F.monotonically_increasing_id()
     lt = lt.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(SALT_BUCKETS)))
-    rt = rt.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).cast("long"))
+    rt = rt.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT_BUCKETS - 1).cast("long"))))
     rt = rt.withColumnsRenamed({"_tx": "_rtx", "_ty": "_rty", "_salt": "_rsalt"})
     joined = lt.join(
         rt,
