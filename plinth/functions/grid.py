@@ -139,6 +139,40 @@ def cell_of(lon: str, lat: str, res: int) -> str:
                          f"{let(laea_forward(f'{u}.lon', f'{u}.lat'), lambda p: cell_of_xy(f'{p}.x', f'{p}.y', res))})")
 
 
+def cell_column(lon, lat, res: int):
+    """Cell id of (lon, lat) as a plain Column expression, for DataFrame code.
+
+    Same arithmetic, in the same order, as :func:`cell_of`, but without
+    lambda bindings: repeated subexpressions are left in the tree, and
+    whole-stage code generation evaluates each of them once per row
+    (common subexpression elimination), so the whole formula compiles to
+    straight-line code.  ``lon`` and ``lat`` should be column references.
+    """
+    from pyspark.sql import functions as F
+
+    res = check_res(res)
+    s = F.lit(cell_edge(res))
+    s1, c1 = math.sin(math.radians(ORIGIN_LAT)), math.cos(math.radians(ORIGIN_LAT))
+    lon, lat = lon.cast("double"), lat.cast("double")
+    sp, cp = F.sin(F.radians(lat)), F.cos(F.radians(lat))
+    sl, cl = F.sin(F.radians(lon - F.lit(ORIGIN_LON))), F.cos(F.radians(lon - F.lit(ORIGIN_LON)))
+    k = F.sqrt(F.lit(2.0) / (F.lit(1.0) + F.lit(s1) * sp + F.lit(c1) * cp * cl))
+    x = F.lit(EARTH_RADIUS) * k * cp * sl
+    y = F.lit(EARTH_RADIUS) * k * (F.lit(c1) * sp - F.lit(s1) * cp * cl)
+    q = (x * F.lit(SQRT3 / 3) - y / F.lit(3.0)) / s
+    r = (F.lit(2.0) * y / F.lit(3.0)) / s
+    rq, rr, rs = F.floor(q + F.lit(0.5)), F.floor(r + F.lit(0.5)), F.floor(-q - r + F.lit(0.5))
+    dq, dr, ds = F.abs(rq - q), F.abs(rr - r), F.abs(rs + q + r)
+    # Branch-free choice of the coordinate to recompute (0/1 flags), so every
+    # subexpression is evaluated unconditionally and code generation can
+    # share it instead of repeating it in each branch.
+    q_moved = (dq > dr).cast("bigint") * (dq > ds).cast("bigint")
+    r_moved = (F.lit(1) - q_moved) * (dr > ds).cast("bigint")
+    qi = rq + q_moved * (-rr - rs - rq)
+    ri = rr + r_moved * (-rq - rs - rr)
+    return F.lit(res * RES_SHIFT).cast("bigint") + (qi + F.lit(AXIS_OFFSET)) * F.lit(AXIS_SHIFT) + (ri + F.lit(AXIS_OFFSET))
+
+
 def cell_res(cell: str) -> str:
     return f"shiftright({cell}, 56)"
 

@@ -56,7 +56,8 @@ def with_centroid(
 
 
 def cell_col(lon: str, lat: str, res: int):
-    return F.expr(H.cell_of(lon, lat, res))
+    """Cell id of the point in columns ``lon``/``lat`` (compiled arithmetic, no lambdas)."""
+    return H.cell_column(F.col(lon), F.col(lat), res)
 
 
 def with_cells(
