@@ -213,3 +213,65 @@ def test_point_polygon_distance(spark):
         out=G.point_polygon_distance("7D", "7D", rect),
     )
     assert r["inside"] == 0 and r["edge"] == 0 and r["out"] == pytest.approx(math.hypot(3, 4))
+
+
+def test_zone_overlaps_match_jts(spark, small):
+    from plinth.plans import layer
+
+    got = {(r["zone_a"], r["zone_b"]): r["overlap"] for r in layer.zone_overlaps(spark, small).collect()}
+    reader, _ = _jts(spark)
+    zones = [(r["zone_id"], reader.read(bytearray(r["geometry"]))) for r in T.zones(spark, small).collect()]
+    expected = {}
+    for i, (za, ga) in enumerate(zones):
+        for zb, gb in zones[i + 1:]:
+            a, b = (za, ga), (zb, gb)
+            if za > zb:
+                a, b = b, a
+            if ga.intersects(gb):
+                expected[(a[0], b[0])] = ga.relate(gb, "T********")
+    assert got == expected
+
+
+def test_touching_clusters_match_jts(spark, small):
+    from plinth.operators import regions as RR
+    from plinth.plans import grid_reports, quality
+
+    got = {r["id"]: r["cluster_id"] for r in grid_reports.touching_clusters(spark, small).collect()}
+    cut = quality.latest_rows(RR.city_cut(spark, small, "sydney")).select("id", "geometry").collect()
+    reader, _ = _jts(spark)
+    geoms = []
+    for r in cut:
+        if r["geometry"] is None:
+            continue
+        g = reader.read(bytearray(r["geometry"]))
+        if not g.isEmpty():
+            geoms.append((r["id"], g))
+    parent = {i: i for i, _ in geoms}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, (a, ga) in enumerate(geoms):
+        env = ga.getEnvelopeInternal()
+        for b, gb in geoms[i + 1:]:
+            if env.intersects(gb.getEnvelopeInternal()) and ga.intersects(gb):
+                ra, rb = find(a), find(b)
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for i, _ in geoms:
+        members.setdefault(find(i), []).append(i)
+    expected = {i: min(m) for m in members.values() for i in m}
+    assert got == expected
+
+
+def test_city_envelope_wkb(spark, small):
+    from plinth.plans import layer
+
+    for r in layer.city_envelopes(spark, small).collect():
+        x0, y0, x1, y1 = r["min_lon"], r["min_lat"], r["max_lon"], r["max_lat"]
+        ring = [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
+        assert bytes(r["geometry"]) == _polygon_wkb("<", [ring])
