@@ -171,6 +171,38 @@ def zone_pairs(fp: DataFrame, zones: DataFrame, predicate: str = "intersects", t
     return pairs.filter(F.expr(cond)).drop("_gbox", "_zbox")
 
 
+def zone_join(
+    fp: DataFrame,
+    zones: DataFrame,
+    predicate: str = "intersects",
+    how: str = "inner",
+    keys: tuple[str, ...] = ("id", "version"),
+    tile: float = DEFAULT_TILE_DEG,
+) -> DataFrame:
+    """Join footprints to zones by an exact spatial predicate.
+
+    ``how``: ``inner`` (one row per matching pair), ``left`` (also the
+    footprints that match no zone, with null zone columns), ``semi``
+    (footprints matching some zone) or ``anti`` (footprints matching none).
+    Rows equal in ``keys`` are copies, so unmatched rows are found with an
+    anti-join on those keys and repeated rows stay repeated.
+    """
+    if GEOM not in fp.columns:
+        fp = with_geom(fp)
+    pairs = zone_pairs(fp, zones, predicate, tile)
+    if how == "inner":
+        return pairs
+    matched = pairs.select(*keys).distinct()
+    if how == "semi":
+        return fp.join(matched, list(keys), "left_semi")
+    unmatched = fp.join(matched, list(keys), "left_anti")
+    if how == "anti":
+        return unmatched
+    if how == "left":
+        return pairs.unionByName(unmatched, allowMissingColumns=True)
+    raise ValueError(f"how must be inner, left, semi or anti, got {how!r}")
+
+
 def zone_literal(spark, data_dir: str, zone: str) -> tuple[dict, str, tuple]:
     """One zones row by name: its row, its polygon as a GEOM SQL literal and its vertex bounds.
 

@@ -175,8 +175,18 @@ def committed_snapshot(spark: SparkSession, table: str) -> str | None:
     return None
 
 
-def read_geoparquet(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """Read a GeoParquet table: its newest committed snapshot, or the directory itself when it has none."""
+def read_geoparquet(spark: SparkSession, table: str, schema=None, bbox: tuple | None = None) -> DataFrame:
+    """Read a GeoParquet table: its newest committed snapshot, or the directory itself when it has none.
+
+    With ``bbox`` = (min_lon, min_lat, max_lon, max_lat), keep rows whose
+    ``bbox`` covering column overlaps it (closed); the test is pushed into
+    the Parquet scan, so row groups outside the box are skipped.
+    """
     path = committed_snapshot(spark, table) or table
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    if bbox is not None:
+        from plinth.sources.tables import box_filter
+
+        df = df.filter(box_filter(*bbox))
+    return df

@@ -58,3 +58,16 @@ def test_outside_cities_and_empty_zones(spark, small):
     touched = {r["zone"] for r in layer.zone_join_intersects(spark, small).select("zone").distinct().collect()}
     assert not (empty & touched)
     assert len(empty) + len(touched) == T.zones(spark, small).count()
+
+
+def test_zone_join_modes(spark, small):
+    fp = S.with_geom(T.footprints(spark, small)).select("id", "version", S.GEOM)
+    zones = T.zones(spark, small).filter("kind = 'cbd'")
+    inner = R.zone_join(fp, zones, how="inner").count()
+    semi = R.zone_join(fp, zones, how="semi").count()
+    anti = R.zone_join(fp, zones, how="anti").count()
+    left = R.zone_join(fp, zones, how="left")
+    total = T.footprints(spark, small).count()
+    assert semi + anti == total
+    assert left.count() == inner + anti
+    assert left.filter("zone_id IS NULL").count() == anti
