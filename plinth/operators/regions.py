@@ -242,3 +242,52 @@ def zone_filter(fp: DataFrame, zone_geom_sql: str, bounds, predicate: str = "int
     else:
         raise ValueError(f"predicate must be 'intersects' or 'contains', got {predicate!r}")
     return near.filter(F.expr(cond)).drop("_gbox")
+
+
+def overlapping_pairs(
+    df: DataFrame, box: str, key: str, tile: float = 0.002, cap: int = 256
+) -> DataFrame:
+    """All pairs (src, dst), src < dst, of rows whose boxes overlap (closed): a spatial self-join.
+
+    Rows are exploded to square tiles; tiles holding more than ``cap``
+    rows (counted with a map-side combined aggregate) are split into
+    f x f sub-tiles with f = ceil(sqrt(rows / cap)), so no tile compares
+    more than about ``cap`` rows pairwise, however dense one area is.  The
+    split map has at most rows / cap entries; it is broadcast after a
+    size check.  A pair is kept only in the sub-tile holding the
+    lower-left corner of the two boxes' overlap, so each pair appears once.
+    Other columns of ``df`` come back with ``_a`` and ``_b`` suffixes.
+    """
+    b = F.col(box)
+    base = df.filter(b.isNotNull())
+    base = base.withColumn("_tx", F.explode(F.sequence(F.floor(b["xmin"] / tile).cast("long"), F.floor(b["xmax"] / tile).cast("long"))))
+    base = base.withColumn("_ty", F.explode(F.sequence(F.floor(b["ymin"] / tile).cast("long"), F.floor(b["ymax"] / tile).cast("long"))))
+    hot = (
+        base.groupBy("_tx", "_ty").count().filter(F.col("count") > cap)
+        .select("_tx", "_ty", F.ceil(F.sqrt(F.col("count") / F.lit(float(cap)))).cast("long").alias("_f"))
+    )
+    tiles = base.join(broadcast_checked(hot), ["_tx", "_ty"], "left").withColumn("_f", F.coalesce("_f", F.lit(1).cast("long")))
+    sub = F.lit(tile) / F.col("_f")
+
+    def sub_index(v, origin):
+        return F.least(F.greatest(F.floor((v - origin) / sub).cast("long"), F.lit(0).cast("long")), F.col("_f") - 1)
+
+    x0, y0 = F.col("_tx") * F.lit(tile), F.col("_ty") * F.lit(tile)
+    tiles = tiles.withColumn("_sx", F.explode(F.sequence(sub_index(b["xmin"], x0), sub_index(b["xmax"], x0))))
+    tiles = tiles.withColumn("_sy", F.explode(F.sequence(sub_index(b["ymin"], y0), sub_index(b["ymax"], y0))))
+    keys = ["_tx", "_ty", "_f", "_sx", "_sy"]
+    cols = [c for c in df.columns]
+    a = tiles.select(*keys, *[F.col(c).alias(f"{c}_a") for c in cols])
+    c = tiles.select(*keys, *[F.col(c).alias(f"{c}_b") for c in cols])
+    ba, bb = F.col(f"{box}_a"), F.col(f"{box}_b")
+    cond = (
+        (F.col(f"{key}_a") < F.col(f"{key}_b"))
+        & (ba["xmin"] <= bb["xmax"]) & (ba["xmax"] >= bb["xmin"]) & (ba["ymin"] <= bb["ymax"]) & (ba["ymax"] >= bb["ymin"])
+    )
+    pairs = a.join(c, keys).filter(cond)
+    cx, cy = F.greatest(ba["xmin"], bb["xmin"]), F.greatest(ba["ymin"], bb["ymin"])
+    ref = (
+        (F.floor(cx / tile).cast("long") == F.col("_tx")) & (F.floor(cy / tile).cast("long") == F.col("_ty"))
+        & (sub_index(cx, x0) == F.col("_sx")) & (sub_index(cy, y0) == F.col("_sy"))
+    )
+    return pairs.filter(ref).drop(*keys)

@@ -71,3 +71,12 @@ def test_zone_join_modes(spark, small):
     assert semi + anti == total
     assert left.count() == inner + anti
     assert left.filter("zone_id IS NULL").count() == anti
+
+
+def test_overlapping_pairs_split_dense_tiles(spark, small):
+    fp = R.with_geom_box(S.with_geom(T.footprints(spark, small))).select("id", "version", "_gbox")
+    fp = fp.dropDuplicates(["id"])
+    coarse = {tuple(r) for r in R.overlapping_pairs(fp, "_gbox", "id", tile=0.05, cap=10**9).select("id_a", "id_b").collect()}
+    split = R.overlapping_pairs(fp, "_gbox", "id", tile=0.05, cap=4).select("id_a", "id_b").collect()
+    assert len(split) == len(set(map(tuple, split)))
+    assert {tuple(r) for r in split} == coarse and coarse
