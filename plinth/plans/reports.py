@@ -374,3 +374,45 @@ SELECT dataset, CAST(count(DISTINCT r) AS BIGINT) AS rows, CAST(count(*) AS BIGI
        CAST(count(*) FILTER (WHERE pos = 1) AS BIGINT) AS primary_rows
 FROM e WHERE dataset IS NOT NULL GROUP BY dataset
 """
+
+
+def zone_heat_proxy(spark: SparkSession, data_dir: str, epsg: int | None = None) -> DataFrame:
+    """The heat proxy per named zone: buildings whose centroid lies strictly inside each zone.
+
+    Planners act on districts and precincts rather than grid cells; the
+    measures are those of the cell report (count, rounded total and mean
+    area, score from the unrounded sum), with areas in each footprint's
+    own UTM zone unless ``epsg`` is given.  Zones without buildings report
+    a count of 0 and null measures.
+    """
+    fp = S.with_centroid(S.keep_located(decoded_footprints(spark, data_dir)))
+    if epsg is None:
+        fp = S.with_areas(fp, local="_a", zone56=None)
+    else:
+        fp = fp.withColumn("_a", F.expr(S.projected_area_expr(S.GEOM, str(S.check_epsg(epsg)))))
+    pts = fp.select("centroid_lon", "centroid_lat", "_a").withColumn(
+        "_pbox",
+        F.struct(
+            F.col("centroid_lon").alias("xmin"), F.col("centroid_lon").alias("xmax"),
+            F.col("centroid_lat").alias("ymin"), F.col("centroid_lat").alias("ymax"),
+        ),
+    )
+    zones = T.zones(spark, data_dir)
+    z = R.prepared_zones(zones.select("zone_id", "geometry"))
+    pairs = R.box_join(pts, z, "_pbox", "_zbox").filter(
+        F.expr(G.point_in_geom("centroid_lon", "centroid_lat", "_zgeom", closed=False))
+    )
+    table = heat_table(pairs.select("zone_id", "_a"), "_a", cell_col="zone_id").withColumnRenamed("cell", "zone_id")
+    out = zones.select("zone_id", "zone", "kind").join(table, "zone_id", "left")
+    return out.withColumn("building_count", F.coalesce("building_count", F.lit(0)).cast("long"))
+
+
+def cell_height_profile(spark: SparkSession, data_dir: str, res: int = 8, accuracy: int = 10000) -> DataFrame:
+    """Per occupied cell: buildings, heights known, approximate median and 90th percentile height, mean floors."""
+    df = footprints_with_cell(spark, data_dir, res, located_only=True)
+    return df.groupBy("cell").agg(
+        F.count(F.lit(1)).alias("buildings"),
+        F.count("height").alias("with_height"),
+        F.percentile_approx("height", [0.5, 0.9], accuracy).alias("_q"),
+        F.avg("num_floors").alias("mean_floors"),
+    ).select("cell", "buildings", "with_height", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), "mean_floors")

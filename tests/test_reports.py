@@ -127,3 +127,31 @@ def test_validation_reasons(spark, odd):
     assert "null_geometry" in reasons
     keys = df.groupBy("id", "version", "reason").count().filter("count > 1").count()
     assert keys == 0
+
+
+def test_zone_heat_proxy_counts_match_zone_density(spark, small):
+    heat = {r["zone_id"]: r for r in reports.zone_heat_proxy(spark, small).collect()}
+    dens = {r["zone_id"]: r["buildings"] for r in reports.zone_density(spark, small).collect()}
+    assert set(heat) == set(dens)
+    for z, n in dens.items():
+        assert heat[z]["building_count"] == n
+        if n == 0:
+            assert heat[z]["heat_proxy_score"] is None
+
+
+def test_cell_height_profile(spark, data):
+    prof = reports.cell_height_profile(spark, data)
+    dens = reports.cell_density(spark, data)
+    assert prof.agg(F.sum("buildings")).first()[0] == dens.agg(F.sum("building_count")).first()[0]
+    bad = prof.filter("p50 > p90").count()
+    assert bad == 0
+
+
+def test_quarantine_counts(spark, odd, scratch_dir):
+    counts = {r["reason"]: r["rows"] for r in quality.quarantine_counts(spark, odd, f"{scratch_dir}/q").collect()}
+    checked = quality.checked_footprints(spark, odd).select(F.explode("reasons").alias("reason"))
+    expected = {r["reason"]: r["count"] for r in checked.groupBy("reason").count().collect()}
+    assert counts == expected
+    clean = spark.read.parquet(f"{scratch_dir}/q/clean").count()
+    quarantined = spark.read.parquet(f"{scratch_dir}/q/quarantine").count()
+    assert clean + quarantined == T.footprints(spark, odd).count()
