@@ -43,7 +43,8 @@ def city_box(spark, data_dir: str, city: str) -> tuple[str, tuple[float, float,
     reg = T.cities(spark, data_dir)
     rows = reg.filter(F.col("city") == F.lit(key)).select("city", "min_lon", "min_lat", "max_lon", "max_lat").take(2)
     if not rows:
-        known = sorted(r["city"] for r in reg.select("city").limit(1000).collect())
+        # The registry is a small dimension table (one row per city).
+        known = sorted(r["city"] for r in reg.select("city").collect())
         raise ValueError(f"unknown city {city!r}; known cities: {', '.join(known)}")
     r = rows[0]
     return r["city"], (r["min_lon"], r["min_lat"], r["max_lon"], r["max_lat"])

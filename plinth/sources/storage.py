@@ -51,9 +51,11 @@ def is_committed(spark: SparkSession, directory: str) -> bool:
 
 
 def write_marker(spark: SparkSession, directory: str, name: str = SUCCESS) -> None:
+    """Create an empty marker file; an existing marker is left as it is."""
     fs, p = _fs(spark, directory.rstrip("/") + "/" + name)
-    out = fs.create(p, True)
-    out.close()
+    if not fs.exists(p):
+        out = fs.create(p, False)
+        out.close()
 
 
 def delete(spark: SparkSession, path: str) -> None:

@@ -117,6 +117,7 @@ def _polygon_wkb(order: str, rings) -> bytes:
 
 
 def test_wkb_decoding(spark):
+    # Made-up footprints for the test, including truncated and padded bytes.
     ring = [(151.2, -33.87), (151.21, -33.87), (151.21, -33.86), (151.2, -33.86), (151.2, -33.87)]
     little = _polygon_wkb("<", [ring])
     big = _polygon_wkb(">", [ring])
