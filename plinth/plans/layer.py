@@ -82,17 +82,29 @@ def filter_attributes(spark: SparkSession, data_dir: str, min_height: float = 20
     return fp.filter(cond).select("id", "version", "height", "class")
 
 
-def filter_intersects(spark: SparkSession, data_dir: str, zone: str = "sydney cbd") -> DataFrame:
-    """Footprints whose geometry shares at least one point with a zone polygon."""
+def _decoded_near(spark: SparkSession, data_dir: str, bounds, trust_bbox: bool) -> DataFrame:
+    fp = T.footprints(spark, data_dir)
+    if trust_bbox:
+        fp = fp.filter(T.near_boxes([bounds]))
+    return S.with_geom(T.spread(fp))
+
+
+def filter_intersects(spark: SparkSession, data_dir: str, zone: str = "sydney cbd", trust_bbox: bool = False) -> DataFrame:
+    """Footprints whose geometry shares at least one point with a zone polygon.
+
+    The answer does not depend on the published bbox; with ``trust_bbox``
+    (a validated layer) the zone's box is pushed into the scan instead of
+    decoding every row.
+    """
     _, zgeom, bounds = R.zone_literal(spark, data_dir, zone)
-    out = R.zone_filter(_decoded(spark, data_dir), zgeom, bounds, "intersects")
+    out = R.zone_filter(_decoded_near(spark, data_dir, bounds, trust_bbox), zgeom, bounds, "intersects")
     return out.select("id", "version", "class", "height")
 
 
-def filter_contained(spark: SparkSession, data_dir: str, zone: str = "sydney cbd") -> DataFrame:
-    """Footprints of positive area lying wholly inside a zone polygon."""
+def filter_contained(spark: SparkSession, data_dir: str, zone: str = "sydney cbd", trust_bbox: bool = False) -> DataFrame:
+    """Footprints of positive area lying wholly inside a zone polygon (``trust_bbox`` as in filter_intersects)."""
     _, zgeom, bounds = R.zone_literal(spark, data_dir, zone)
-    out = R.zone_filter(_decoded(spark, data_dir), zgeom, bounds, "contains")
+    out = R.zone_filter(_decoded_near(spark, data_dir, bounds, trust_bbox), zgeom, bounds, "contains")
     return out.select("id", "version", "class", "height")
 
 

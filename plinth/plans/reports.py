@@ -125,10 +125,24 @@ def _cbd_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.zones(spark, data_dir).filter(F.col("kind") == "cbd")
 
 
-def compare_cbds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buildings meeting each CBD zone; a CBD nobody touches reports 0."""
+def _cbd_footprints(spark: SparkSession, data_dir: str, zones: DataFrame, trust_bbox: bool) -> DataFrame:
+    """Decoded footprints; with ``trust_bbox`` only those whose bbox is null or near a zone box are read."""
+    fp = T.footprints(spark, data_dir)
+    if trust_bbox:
+        # One row per CBD zone: a handful of literal boxes for the scan.
+        boxes = [tuple(r) for r in zones.select("min_lon", "min_lat", "max_lon", "max_lat").collect()]
+        fp = fp.filter(T.near_boxes(boxes))
+    return S.with_geom(T.spread(fp))
+
+
+def compare_cbds(spark: SparkSession, data_dir: str, trust_bbox: bool = False) -> DataFrame:
+    """Buildings meeting each CBD zone; a CBD nobody touches reports 0.
+
+    With ``trust_bbox`` (a validated layer) the CBD boxes are pushed into
+    the scan, so only row groups near a CBD are read and decoded.
+    """
     zones = _cbd_zones(spark, data_dir)
-    pairs = R.zone_pairs(decoded_footprints(spark, data_dir).select("id", "version", S.GEOM), zones)
+    pairs = R.zone_pairs(_cbd_footprints(spark, data_dir, zones, trust_bbox).select("id", "version", S.GEOM), zones)
     counts = pairs.groupBy("zone_id").agg(F.count(F.lit(1)).alias("building_count"))
     return (
         zones.select("zone_id", "city", "zone")
@@ -137,10 +151,10 @@ def compare_cbds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cbd_tall_counts(spark: SparkSession, data_dir: str, min_height: float = 20.0) -> DataFrame:
+def cbd_tall_counts(spark: SparkSession, data_dir: str, min_height: float = 20.0, trust_bbox: bool = False) -> DataFrame:
     """Per CBD: footprints meeting it, lying wholly inside it, and meeting it while taller than ``min_height``."""
     zones = _cbd_zones(spark, data_dir)
-    fp = decoded_footprints(spark, data_dir).select("id", "version", "height", S.GEOM)
+    fp = _cbd_footprints(spark, data_dir, zones, trust_bbox).select("id", "version", "height", S.GEOM)
     pairs = R.zone_pairs(fp, zones)
     pairs = pairs.withColumn("_inside", F.expr(G.contains("_zgeom", S.GEOM)))
     counts = pairs.groupBy("zone_id").agg(
@@ -196,10 +210,14 @@ def attribute_summary(spark: SparkSession, data_dir: str, by: list[str] | None =
     )
 
 
-def list_buildings(spark: SparkSession, data_dir: str, zone: str = "sydney cbd", min_height: float = 20.0, n: int = 20) -> DataFrame:
-    """The ``n`` tallest footprints above ``min_height`` that meet a zone."""
+def list_buildings(
+    spark: SparkSession, data_dir: str, zone: str = "sydney cbd", min_height: float = 20.0, n: int = 20, trust_bbox: bool = False
+) -> DataFrame:
+    """The ``n`` tallest footprints above ``min_height`` that meet a zone (``trust_bbox``: push the zone box into the scan)."""
     _, zgeom, bounds = R.zone_literal(spark, data_dir, zone)
     fp = T.footprints(spark, data_dir).filter(F.col("height") > F.lit(float(min_height)))
+    if trust_bbox:
+        fp = fp.filter(T.near_boxes([bounds]))
     hits = R.zone_filter(S.with_geom(T.spread(fp)), zgeom, bounds)
     return (
         hits.select("id", "version", "height", "class", F.col("names.primary").alias("name"))

@@ -155,6 +155,19 @@ def box_filter(xmin: float, ymin: float, xmax: float, ymax: float, bbox: str = "
     )
 
 
+def near_boxes(boxes, bbox: str = "bbox") -> Column:
+    """Rows whose published bbox is null or overlaps one of ``boxes`` (closed), for scan pushdown.
+
+    For layers whose bbox column has been validated: rows with a null bbox
+    are kept (they may still hold geometry) and tested exactly later; only
+    rows with a wrong non-null bbox could be missed.
+    """
+    cond = F.col(bbox).isNull()
+    for x0, y0, x1, y1 in boxes:
+        cond = cond | box_filter(x0, y0, x1, y1, bbox)
+    return cond
+
+
 def cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city registry with its box text parsed into numbers."""
     return parse_registry(read_table(spark, data_dir, "cities"))

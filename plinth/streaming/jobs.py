@@ -136,11 +136,14 @@ def run_cell_counts(
             return
         prev = snapshots.latest(spark, out_dir, before=batch_id)
         if prev is None:
-            merged = batch
-        else:
-            old = spark.read.schema(CELL_COUNTS_SCHEMA).parquet(prev)
-            merged = old.join(batch.select("cell"), "cell", "left_anti").unionByName(batch)
+            snapshots.commit(batch, out_dir, batch_id)
+            return
+        # The batch is read twice (replaced cells and new totals): keep it for this merge only.
+        batch = batch.persist()
+        old = spark.read.schema(CELL_COUNTS_SCHEMA).parquet(prev)
+        merged = old.join(batch.select("cell"), "cell", "left_anti").unionByName(batch)
         snapshots.commit(merged, out_dir, batch_id)
+        batch.unpersist()
 
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
     return snapshots.read_latest(spark, out_dir, CELL_COUNTS_SCHEMA)

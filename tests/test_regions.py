@@ -80,3 +80,16 @@ def test_overlapping_pairs_split_dense_tiles(spark, small):
     split = R.overlapping_pairs(fp, "_gbox", "id", tile=0.05, cap=4).select("id_a", "id_b").collect()
     assert len(split) == len(set(map(tuple, split)))
     assert {tuple(r) for r in split} == coarse and coarse
+
+
+def test_trusting_the_bbox_reads_less_and_agrees(spark, medium):
+    from plinth.plans import layer, reports
+
+    exact = sorted(tuple(r) for r in layer.filter_intersects(spark, medium).collect())
+    fast = layer.filter_intersects(spark, medium, trust_bbox=True)
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "Or(IsNull(bbox)" in plan
+    assert sorted(tuple(r) for r in fast.collect()) == exact
+    a = sorted(tuple(r) for r in reports.cbd_tall_counts(spark, medium).collect())
+    b = sorted(tuple(r) for r in reports.cbd_tall_counts(spark, medium, trust_bbox=True).collect())
+    assert a == b
