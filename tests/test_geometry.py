@@ -8,6 +8,8 @@ import math
 import struct
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plinth.functions import geometry as G
@@ -276,3 +278,27 @@ def test_city_envelope_wkb(spark, small):
         x0, y0, x1, y1 = r["min_lon"], r["min_lat"], r["max_lon"], r["max_lat"]
         ring = [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
         assert bytes(r["geometry"]) == _polygon_wkb("<", [ring])
+
+
+rects = st.tuples(
+    st.floats(-10, 10, allow_nan=False), st.floats(-10, 10, allow_nan=False),
+    st.floats(0.01, 5, allow_nan=False), st.floats(0.01, 5, allow_nan=False),
+)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(rects, rects), min_size=3, max_size=6))
+def test_winding_and_containment_properties(spark, pairs):
+    exprs = []
+    for k, ((ax, ay, aw, ah), (bx, by, bw, bh)) in enumerate(pairs):
+        ccw = [(ax, ay), (ax + aw, ay), (ax + aw, ay + ah), (ax, ay + ah), (ax, ay)]
+        a = G.geom_literal("polygon", [[ccw]])
+        a_cw = G.geom_literal("polygon", [[list(reversed(ccw))]])
+        b = box(bx, by, bx + bw, by + bh)
+        exprs += [
+            F.expr(f"abs({G.planar_area(a)} - {G.planar_area(a_cw)}) < 1e-9").alias(f"w{k}"),
+            F.expr(f"NOT {G.contains(b, a)} OR {G.intersects(a, b)}").alias(f"c{k}"),
+            F.expr(f"{G.intersects(a, b)} = {G.intersects(b, a)}").alias(f"s{k}"),
+        ]
+    row = spark.range(1).select(*exprs).first()
+    assert all(row)
