@@ -205,15 +205,6 @@ def segments_meet(a: str, b: str, c: str, d: str) -> str:
     return f"({box} AND {o1} * {o2} <= 0 AND {o3} * {o4} <= 0)"
 
 
-def segments_cross(a: str, b: str, c: str, d: str) -> str:
-    """Segments cross at one point interior to both (a proper crossing)."""
-    o1 = _orient(f"{a}.x", f"{a}.y", f"{b}.x", f"{b}.y", f"{c}.x", f"{c}.y")
-    o2 = _orient(f"{a}.x", f"{a}.y", f"{b}.x", f"{b}.y", f"{d}.x", f"{d}.y")
-    o3 = _orient(f"{c}.x", f"{c}.y", f"{d}.x", f"{d}.y", f"{a}.x", f"{a}.y")
-    o4 = _orient(f"{c}.x", f"{c}.y", f"{d}.x", f"{d}.y", f"{b}.x", f"{b}.y")
-    return f"({o1} * {o2} < 0 AND {o3} * {o4} < 0)"
-
-
 def point_location(px: str, py: str, rings: str) -> str:
     """2 when (px, py) is interior to the polygon given by a ring list, 1 on its boundary, 0 outside."""
     r, i, r2, j, a = _v("r"), _v("i"), _v("r"), _v("j"), _v("a")
@@ -347,13 +338,6 @@ def point_in_geom(px: str, py: str, g: str, closed: bool = True) -> str:
     return f"IF({px} IS NULL OR {py} IS NULL OR {g} IS NULL, NULL, {point_in(px, py, rings_of(g), closed)})"
 
 
-def bbox_overlaps(b: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
-    """Closed overlap of a bbox struct (xmin, xmax, ymin, ymax fields) with four bounds."""
-    return (
-        f"({b}.xmin <= {xmax} AND {b}.xmax >= {xmin} AND {b}.ymin <= {ymax} AND {b}.ymax >= {ymin})"
-    )
-
-
 # --------------------------------------------------------------------------
 # Transverse Mercator (UTM) on WGS84, fourth-order Krueger series
 # --------------------------------------------------------------------------

@@ -20,7 +20,7 @@ import struct
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, StructField, StructType
 
 GEOM_TYPE = (
     "struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>>"
@@ -166,22 +166,6 @@ def _decode_wkb(col: pa.Array) -> pa.Array:
 decode_wkb = _decode_wkb.asNondeterministic()
 
 
-@arrow_udf(BooleanType())
-def wkb_is_wellformed(col: pa.Array) -> pa.Array:
-    """True when the bytes are exactly one WKB polygon or multipolygon; null for null input."""
-    out = []
-    for buf in col.to_pylist():
-        if buf is None:
-            out.append(None)
-            continue
-        try:
-            parse_wkb(buf)
-            out.append(True)
-        except (_Bad, struct.error, ValueError):
-            out.append(False)
-    return pa.array(out, pa.bool_())
-
-
 # A little-endian WKB polygon with one closed ring of five points:
 # byte order, type, ring count, point count, then five (x, y) pairs.
 _RECT_DTYPE = np.dtype(
