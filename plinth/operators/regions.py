@@ -292,3 +292,8 @@ def overlapping_pairs(
         & (sub_index(cx, x0) == F.col("_sx")) & (sub_index(cy, y0) == F.col("_sy"))
     )
     return pairs.filter(ref).drop(*keys)
+
+
+def top_cells(df: DataFrame, by: str, n: int = 15, cell: str = "cell") -> DataFrame:
+    """The ``n`` rows with the highest ``by``, ties broken by cell id, nulls last (a top-k, no full sort)."""
+    return df.orderBy(F.desc_nulls_last(by), F.asc_nulls_last(cell)).limit(n)

@@ -146,3 +146,20 @@ def with_decoded_stats(df: DataFrame, geom: str = GEOM) -> DataFrame:
     ).withColumns(
         {"min_x": F.col("_vb.xmin"), "min_y": F.col("_vb.ymin"), "max_x": F.col("_vb.xmax"), "max_y": F.col("_vb.ymax")}
     ).drop("_vb")
+
+
+def reproject(df: DataFrame, epsg: int | None = None, geom: str = GEOM, out: str = "_utm") -> DataFrame:
+    """Add ``out``: the geometry projected to UTM metres (``epsg``, or each footprint's own zone) and ``epsg``."""
+    if epsg is None:
+        if "centroid_lon" not in df.columns:
+            df = with_centroid(df, geom)
+        df = with_utm_epsg(df)
+    else:
+        df = df.withColumn("epsg", F.lit(check_epsg(epsg)))
+    pr = G.utm_params("epsg")
+    return df.withColumn(out, F.expr(G.project_geom(geom, f"{pr}.lon0", f"{pr}.fn")))
+
+
+def with_envelope(df: DataFrame, xmin: str, ymin: str, xmax: str, ymax: str, out: str = "envelope") -> DataFrame:
+    """Add a rectangle GEOM built from four bound columns (turns a table of boxes into zones)."""
+    return df.withColumn(out, F.expr(G.envelope_geom(xmin, ymin, xmax, ymax)))

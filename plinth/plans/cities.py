@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def _read_enriched(spark: SparkSession, path: str) -> DataFrame:
     return GP.read_geoparquet(spark, path)
 
 
-def _register(df: DataFrame, city: str) -> tuple[str, int]:
+def register_city(df: DataFrame, city: str) -> tuple[str, int]:
+    """Cache a city's table, fill the cache by counting it, and expose it as ``buildings_<city>``."""
     view = T.view_name(city)
     df = df.cache()
     n = df.count()
@@ -109,11 +111,13 @@ def build_cities(
         cuts = R.all_city_cuts(T.spread(T.footprints(spark, data_dir)), boxes)
         enriched = S.enrich(cuts)
         GP.write_geoparquet_tables(enriched, {c: targets[c] for c in to_build}, key_col="city")
-    out = []
-    for c in wanted:
-        view, n = _register(_read_enriched(spark, targets[c]), c)
-        out.append({"city": c, "view": view, "rows": n, "built": c not in listed, "skipped": c in in_store, "path": targets[c]})
-    return out
+    # Cities are independent: read back, cache and count them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(wanted)))) as pool:
+        registered = list(pool.map(lambda c: register_city(_read_enriched(spark, targets[c]), c), wanted))
+    return [
+        {"city": c, "view": view, "rows": n, "built": c not in listed, "skipped": c in in_store, "path": targets[c]}
+        for c, (view, n) in zip(wanted, registered)
+    ]
 
 
 def build_city(spark: SparkSession, data_dir: str, city: str = "sydney", store_root: str | None = None) -> DataFrame:

@@ -69,8 +69,7 @@ def heat_proxy(spark: SparkSession, data_dir: str, city: str = "sydney", res: in
     else:
         S.check_epsg(epsg)
         df = df.withColumn("_a", F.expr(S.projected_area_expr(S.GEOM, str(epsg))))
-    out = heat_table(df.select("cell", "_a"), "_a")
-    return out.orderBy(F.desc_nulls_last("heat_proxy_score"), F.asc_nulls_last("cell")).limit(top)
+    return R.top_cells(heat_table(df.select("cell", "_a"), "_a"), "heat_proxy_score", top)
 
 
 def heat_proxy_local_zone(spark: SparkSession, data_dir: str, res: int = 7, top: int = 15) -> DataFrame:

@@ -302,3 +302,14 @@ def test_winding_and_containment_properties(spark, pairs):
         ]
     row = spark.range(1).select(*exprs).first()
     assert all(row)
+
+
+def test_reproject_and_envelope_operators(spark):
+    df = spark.createDataFrame([(151.205, -33.87, 151.2052, -33.8698)], "x0 double, y0 double, x1 double, y1 double")
+    df = S.with_envelope(df, "x0", "y0", "x1", "y1", out=S.GEOM)
+    local = S.reproject(df).select("epsg", F.expr(G.planar_area("_utm")).alias("a")).first()
+    fixed = S.reproject(df, 32756).select(F.expr(G.planar_area("_utm")).alias("a")).first()
+    assert local["epsg"] == 32756
+    assert local["a"] == pytest.approx(410.467, abs=1e-2) and fixed["a"] == pytest.approx(410.467, abs=1e-2)
+    with pytest.raises(ValueError):
+        S.reproject(df, 4326)
