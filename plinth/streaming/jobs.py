@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from plinth.operators import shapes as S
 from plinth.plans import calls as C
-from plinth.plans.quality import latest_rows
 from plinth.sources import storage
 from plinth.sources import tables as T
 from plinth.streaming import snapshots
@@ -121,32 +120,19 @@ def run_cell_counts(
     spark: SparkSession, data_dir: str, res: int = 8, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> DataFrame:
-    """Per-cell building counts kept in streaming state and published as a table after every batch.
+    """Per-cell building counts kept in streaming state; every batch appends the cells it changed.
 
-    Each batch emits the cells whose totals changed (update mode); they
-    replace those cells in the published table, committed per batch id.
+    The running totals live in the state store (update mode emits only the
+    cells a batch touched, with their new totals), so a batch costs in
+    proportion to its own rows.  The published counts are the latest total
+    of every cell in the committed change log.
     """
     out_dir, checkpoint = _dirs(spark, "stream-cells", out_dir, checkpoint)
     fp = stream_table(spark, data_dir, "footprints", max_files_per_trigger)
     cells = S.with_centroid(S.keep_located(S.with_geom(fp))).select(S.cell_col("centroid_lon", "centroid_lat", res).alias("cell"))
     counts = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("building_count"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if snapshots.committed(spark, out_dir, batch_id):
-            return
-        prev = snapshots.latest(spark, out_dir, before=batch_id)
-        if prev is None:
-            snapshots.commit(batch, out_dir, batch_id)
-            return
-        # The batch is read twice (replaced cells and new totals): keep it for this merge only.
-        batch = batch.persist()
-        old = spark.read.schema(CELL_COUNTS_SCHEMA).parquet(prev)
-        merged = old.join(batch.select("cell"), "cell", "left_anti").unionByName(batch)
-        snapshots.commit(merged, out_dir, batch_id)
-        batch.unpersist()
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
-    return snapshots.read_latest(spark, out_dir, CELL_COUNTS_SCHEMA)
+    _run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: snapshots.append(b, out_dir, i)), checkpoint, available_now)
+    return snapshots.latest_per_key(snapshots.read_changes(spark, out_dir, CELL_COUNTS_SCHEMA), "cell")
 
 
 def stream_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,21 +143,21 @@ def run_latest_footprints(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> DataFrame:
-    """Upsert every micro-batch into a table holding the highest version of each feature id."""
+    """Keep the highest version of every feature id current as raw rows stream in (an upsert).
+
+    The current row per id lives in the streaming state store (a ``max_by``
+    aggregation on version, so a lower version never replaces a higher one
+    and repeats change nothing); every batch appends the ids it touched to a
+    committed change log, and the published table is the latest change per
+    id.  The result does not depend on how the stream is cut into batches.
+    """
     out_dir, checkpoint = _dirs(spark, "stream-latest", out_dir, checkpoint)
     fp = stream_table(spark, data_dir, "footprints", max_files_per_trigger)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if snapshots.committed(spark, out_dir, batch_id):
-            return
-        prev = snapshots.latest(spark, out_dir, before=batch_id)
-        incoming = latest_rows(batch)
-        if prev is not None:
-            incoming = latest_rows(spark.read.schema(T.FOOTPRINTS_SCHEMA).parquet(prev).unionByName(incoming))
-        snapshots.commit(incoming, out_dir, batch_id)
-
-    _run(fp.writeStream.foreachBatch(merge), checkpoint, available_now)
-    return snapshots.read_latest(spark, out_dir, T.FOOTPRINTS_SCHEMA)
+    cols = fp.columns
+    current = fp.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("version")).alias("_row"))
+    current = current.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    _run(current.writeStream.outputMode("update").foreachBatch(lambda b, i: snapshots.append(b, out_dir, i)), checkpoint, available_now)
+    return snapshots.latest_per_key(snapshots.read_changes(spark, out_dir, T.FOOTPRINTS_SCHEMA), "id")
 
 
 def stream_latest_footprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Tables kept current by streaming micro-batches, as committed snapshots.
-
-Each micro-batch writes a whole new snapshot named after its batch id and
-marks it committed last.  A batch whose snapshot is already committed is
-skipped, so a batch replayed after a failure changes nothing; readers use
-the newest committed snapshot.  Plain Parquet has no row-level MERGE, so
-a merge rewrites the table: the cost of a batch grows with the table.
+"""Change logs written by streaming micro-batches, committed per batch id.
+
+Each micro-batch appends the rows it changed as one folder named after its
+batch id and marks it committed last.  A batch whose folder is already
+committed is skipped, so a batch replayed after a failure changes nothing.
+The work of a batch is proportional to the batch, not to the table: the
+current value of every key lives in the streaming query's state store, and
+the published table is the latest change per key, a reduction Spark
+combines map-side.
 """
 
 from __future__ import annotations
@@ -12,13 +14,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from plinth.sources import storage
 
 COMMITTED = "_COMMITTED"
+BATCH_COL = "_batch"
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def _batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     out = []
     for name in storage.list_names(spark, root):
         if name.startswith("batch-") and storage.exists(spark, f"{root}/{name}/{COMMITTED}"):
@@ -26,27 +31,34 @@ def _snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def latest(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Newest committed snapshot (optionally of a batch id below ``before``)."""
-    snaps = [s for s in _snapshots(spark, root) if before is None or s[0] < before]
-    return snaps[-1][1] if snaps else None
-
-
 def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return any(b == batch_id for b, _ in _snapshots(spark, root))
+    return any(b == batch_id for b, _ in _batches(spark, root))
 
 
-def commit(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write ``df`` as the snapshot of ``batch_id`` and mark it committed."""
+def append(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows (tagged with the batch id) and commit them, once per batch id."""
     spark = df.sparkSession
+    if committed(spark, root, batch_id):
+        return
     path = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.parquet(path)
     storage.write_marker(spark, path, COMMITTED)
-    return path
 
 
-def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
-    path = latest(spark, root)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def read_changes(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All committed changes, with the batch id column; empty with ``schema`` when there are none."""
+    paths = [p for _, p in _batches(spark, root)]
+    if isinstance(schema, StructType):
+        full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
+    else:
+        full = f"{schema}, {BATCH_COL} bigint"
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*paths)
+
+
+def latest_per_key(changes: DataFrame, key: str) -> DataFrame:
+    """The most recent change of every key (highest batch id), without the batch column."""
+    cols = [c for c in changes.columns if c != BATCH_COL]
+    best = changes.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH_COL)).alias("_row"))
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])

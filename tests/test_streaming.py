@@ -60,3 +60,11 @@ def test_stream_calls(spark, split_dir, small, scratch_dir):
 def test_stream_reads_single_file_tables(spark, small):
     df = jobs.stream_table(spark, small, "zones")
     assert df.isStreaming and df.schema == T.ZONES_SCHEMA
+
+
+def test_stream_latest_restart_repeats_nothing(spark, split_dir, small, scratch_dir):
+    out, ck = f"{scratch_dir}/o", f"{scratch_dir}/c"
+    first = rows(jobs.run_latest_footprints(spark, split_dir, out, ck, max_files_per_trigger=2), ["id", "version"])
+    again = rows(jobs.run_latest_footprints(spark, split_dir, out, ck, max_files_per_trigger=2), ["id", "version"])
+    assert first == again and len(first) == len({i for i, _ in first})
+    assert "_batch" not in [f.name for f in T.FOOTPRINTS_SCHEMA.fields]
