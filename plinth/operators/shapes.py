@@ -138,8 +138,8 @@ def with_decoded_stats(df: DataFrame, geom: str = GEOM) -> DataFrame:
     return df.withColumns(
         {
             "kind": F.expr(f"{geom}.kind"),
-            "parts": F.expr(f"size({geom}.parts)"),
-            "rings": F.expr(f"size({G.rings_of(geom)})"),
+            "parts": F.expr(f"IF({geom} IS NULL, NULL, size({geom}.parts))"),
+            "rings": F.expr(f"IF({geom} IS NULL, NULL, size({G.rings_of(geom)}))"),
             "vertices": F.expr(f"IF({geom} IS NULL, NULL, {G.num_vertices(geom)})"),
             "_vb": F.expr(f"IF({geom} IS NULL, NULL, {vb})"),
         }
