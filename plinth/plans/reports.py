@@ -52,6 +52,28 @@ def heat_table(df: DataFrame, area_col: str, cell_col: str = "cell", by: list[st
     )
 
 
+def heat_proxy_of(df: DataFrame, res: int = 7, top: int = 15, epsg: int | None = 32756, cell_col: str | None = None) -> DataFrame:
+    """The heat-proxy ranking of any footprint table (raw rows with WKB ``geometry``, or an enriched city).
+
+    ``cell_col`` names a cell column the table already carries (such as
+    ``cell_r7`` of an enriched city), so centroids and cells are not
+    recomputed; otherwise cells are computed at ``res``.  Areas are
+    projected to ``epsg`` (default zone 56 south), or to each footprint's
+    own UTM zone when ``epsg`` is None.
+    """
+    H.check_res(res)
+    g = S.with_geom(T.spread(df))
+    if cell_col is None:
+        g = S.with_centroid(g).withColumn("cell", S.cell_col("centroid_lon", "centroid_lat", res))
+    else:
+        g = g.withColumn("cell", F.col(cell_col))
+    if epsg is None:
+        g = S.with_areas(g, local="_a", zone56=None)
+    else:
+        g = g.withColumn("_a", F.expr(S.projected_area_expr(S.GEOM, str(S.check_epsg(epsg)))))
+    return R.top_cells(heat_table(g.select("cell", "_a"), "_a"), "heat_proxy_score", top)
+
+
 def heat_proxy(spark: SparkSession, data_dir: str, city: str = "sydney", res: int = 7, top: int = 15, epsg: int | None = 32756) -> DataFrame:
     """The urban heat proxy ranking of one city's grid cells.
 
@@ -60,16 +82,7 @@ def heat_proxy(spark: SparkSession, data_dir: str, city: str = "sydney", res: in
     ``epsg=None`` measures each footprint in its own UTM zone.  Returns the
     ``top`` cells by score, ties broken by cell id, null scores last.
     """
-    H.check_res(res)
-    cut = S.with_geom(T.spread(R.city_cut(spark, data_dir, city)))
-    df = S.with_centroid(cut)
-    df = df.withColumn("cell", S.cell_col("centroid_lon", "centroid_lat", res))
-    if epsg is None:
-        df = S.with_areas(df, local="_a", zone56=None)
-    else:
-        S.check_epsg(epsg)
-        df = df.withColumn("_a", F.expr(S.projected_area_expr(S.GEOM, str(epsg))))
-    return R.top_cells(heat_table(df.select("cell", "_a"), "_a"), "heat_proxy_score", top)
+    return heat_proxy_of(R.city_cut(spark, data_dir, city), res, top, epsg)
 
 
 def heat_proxy_local_zone(spark: SparkSession, data_dir: str, res: int = 7, top: int = 15) -> DataFrame:
@@ -181,10 +194,22 @@ def footprints_with_cell(spark: SparkSession, data_dir: str, res: int, located_o
     return df
 
 
+def cell_density_of(df: DataFrame, res: int = 8, cell_col: str | None = None) -> DataFrame:
+    """Buildings per occupied cell of any footprint table; ``cell_col`` reuses a cell column it already has."""
+    if cell_col is not None:
+        return df.filter(F.col(cell_col).isNotNull()).groupBy(F.col(cell_col).alias("cell")).agg(
+            F.count(F.lit(1)).alias("building_count")
+        )
+    H.check_res(res)
+    g = S.with_centroid(S.keep_located(S.with_geom(T.spread(df))))
+    return g.select(S.cell_col("centroid_lon", "centroid_lat", res).alias("cell")).groupBy("cell").agg(
+        F.count(F.lit(1)).alias("building_count")
+    )
+
+
 def cell_density(spark: SparkSession, data_dir: str, res: int = 8) -> DataFrame:
     """Buildings per occupied grid cell (centroid cell; repeats counted, null centroids skipped)."""
-    df = footprints_with_cell(spark, data_dir, res, located_only=True).select("cell")
-    return df.groupBy("cell").agg(F.count(F.lit(1)).alias("building_count"))
+    return cell_density_of(T.footprints(spark, data_dir), res)
 
 
 def densest_cells(spark: SparkSession, data_dir: str, res: int = 9, top: int = 15) -> DataFrame:

@@ -100,3 +100,12 @@ def test_describe_cities(spark, small, scratch_dir):
     cols = {(r["city"], r["column"]) for r in df.collect()}
     assert ("sydney", "cell_r8") in cols and ("perth", "geometry") in cols
     assert df.select(F.countDistinct("city")).first()[0] == spark.read.parquet(f"{small}/cities.parquet").count()
+
+
+def test_reports_reuse_city_view_cells(spark, small, scratch_dir):
+    cities.build_city(spark, small, "sydney", store_root=f"{scratch_dir}/v")
+    view = spark.table("buildings_sydney")
+    reused = sorted(tuple(r) for r in reports.heat_proxy_of(view, cell_col="cell_r7").collect())
+    assert reused == sorted(tuple(r) for r in reports.heat_proxy(spark, small).collect())
+    dens = sorted(tuple(r) for r in reports.cell_density_of(view, cell_col="cell_r8").collect())
+    assert dens == sorted(tuple(r) for r in reports.cell_density_of(layer.extract_region(spark, small), 8).collect())
