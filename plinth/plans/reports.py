@@ -78,7 +78,7 @@ def heat_proxy(spark: SparkSession, data_dir: str, city: str = "sydney", res: in
     """The urban heat proxy ranking of one city's grid cells.
 
     Cells hold each footprint's centroid (resolution ``res``).  Areas are
-    projected to ``epsg`` (default zone 56 south, as the original report);
+    projected to ``epsg`` (default EPSG:32756, UTM zone 56 south, for every city);
     ``epsg=None`` measures each footprint in its own UTM zone.  Returns the
     ``top`` cells by score, ties broken by cell id, null scores last.
     """
