@@ -458,3 +458,14 @@ def interiors_overlap(a: str, b: str) -> str:
         f"AND {point_in(f'{c}.x', f'{c}.y', rb, False)})",
     )
     return f"IF({a} IS NULL OR {b} IS NULL, NULL, {a_enters} OR {b_enters} OR {same})"
+
+
+def is_box(g: str, box: str) -> str:
+    """The polygon is exactly its bounding box: one part, one ring of five points on the box corners, box area."""
+    p = fresh_name("p")
+    ring = f"{g}.parts[0][0]"
+    return (
+        f"({g} IS NOT NULL AND size({g}.parts) = 1 AND size({g}.parts[0]) = 1 AND size({ring}) = 5 "
+        f"AND forall({ring}, {p} -> ({p}.x = {box}.xmin OR {p}.x = {box}.xmax) AND ({p}.y = {box}.ymin OR {p}.y = {box}.ymax)) "
+        f"AND {planar_area(g)} = ({box}.xmax - {box}.xmin) * ({box}.ymax - {box}.ymin))"
+    )

@@ -13,6 +13,8 @@ the footprint side salted so one dense tile is split over many tasks.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,9 +147,27 @@ def with_geom_box(df: DataFrame, geom: str = GEOM, out: str = "_gbox") -> DataFr
 
 
 def prepared_zones(zones: DataFrame) -> DataFrame:
-    """Zones with decoded polygon (``_zgeom``) and vertex box (``_zbox``)."""
+    """Zones with decoded polygon (``_zgeom``), vertex box (``_zbox``) and whether the polygon is its box (``_zrect``)."""
     z = zones.withColumn("_zgeom", decode_wkb(F.col("geometry"))).drop("geometry")
-    return with_geom_box(z, "_zgeom", "_zbox")
+    z = with_geom_box(z, "_zgeom", "_zbox")
+    return z.withColumn("_zrect", F.coalesce(F.expr(G.is_box("_zgeom", "_zbox")), F.lit(False)))
+
+
+def _box_inside(inner: str, outer: str) -> str:
+    return (
+        f"({inner}.xmin >= {outer}.xmin AND {inner}.xmax <= {outer}.xmax "
+        f"AND {inner}.ymin >= {outer}.ymin AND {inner}.ymax <= {outer}.ymax)"
+    )
+
+
+def zone_predicate(predicate: str, geom: str, gbox: str, zgeom: str, zbox: str, zrect: str) -> str:
+    """Exact footprint-zone predicate, answered from boxes when the zone is a rectangle holding the footprint's box."""
+    inside = f"({zrect} AND {_box_inside(gbox, zbox)})"
+    if predicate == "intersects":
+        return f"({inside} OR {G.intersects(geom, zgeom)})"
+    if predicate == "contains":
+        return f"IF({inside}, abs({G.area_moments(geom)}.w) > 0, {G.contains(zgeom, geom)})"
+    raise ValueError(f"predicate must be 'intersects' or 'contains', got {predicate!r}")
 
 
 def zone_pairs(fp: DataFrame, zones: DataFrame, predicate: str = "intersects", tile: float = DEFAULT_TILE_DEG) -> DataFrame:
@@ -163,13 +183,8 @@ def zone_pairs(fp: DataFrame, zones: DataFrame, predicate: str = "intersects", t
     z = prepared_zones(zones)
     z = z.select(*[F.col(c).alias(f"_z_{c}") if c in fp.columns else F.col(c) for c in z.columns])
     pairs = box_join(fp, z, "_gbox", "_zbox", tile=tile, salt_key="id" if "id" in fp.columns else None)
-    if predicate == "intersects":
-        cond = G.intersects(GEOM, "_zgeom")
-    elif predicate == "contains":
-        cond = G.contains("_zgeom", GEOM)
-    else:
-        raise ValueError(f"predicate must be 'intersects' or 'contains', got {predicate!r}")
-    return pairs.filter(F.expr(cond)).drop("_gbox", "_zbox")
+    cond = zone_predicate(predicate, GEOM, "_gbox", "_zgeom", "_zbox", "_zrect")
+    return pairs.filter(F.expr(cond)).drop("_gbox", "_zbox", "_zrect")
 
 
 def zone_join(
@@ -204,8 +219,16 @@ def zone_join(
     raise ValueError(f"how must be inner, left, semi or anti, got {how!r}")
 
 
-def zone_literal(spark, data_dir: str, zone: str) -> tuple[dict, str, tuple]:
-    """One zones row by name: its row, its polygon as a GEOM SQL literal and its vertex bounds.
+class ZoneLiteral(NamedTuple):
+    row: dict
+    geom: str
+    bounds: tuple
+    is_box: bool
+
+
+def zone_literal_info(spark, data_dir: str, zone: str) -> ZoneLiteral:
+    """One zones row by name: the row, its polygon as a GEOM SQL literal, its vertex bounds,
+    and whether the polygon is exactly its bounding box.
 
     Only the one row selected by the unique zone name reaches the driver.
     """
@@ -220,14 +243,27 @@ def zone_literal(spark, data_dir: str, zone: str) -> tuple[dict, str, tuple]:
     xs = [p[0] for part in py_parts for ring in part for p in ring]
     ys = [p[1] for part in py_parts for ring in part for p in ring]
     bounds = (min(xs), min(ys), max(xs), max(ys)) if xs else (0.0, 0.0, -1.0, -1.0)
-    return row, G.geom_literal(kind, py_parts), bounds
+    is_box = (
+        len(py_parts) == 1 and len(py_parts[0]) == 1 and len(py_parts[0][0]) == 5 and bounds[0] < bounds[2]
+        and bounds[1] < bounds[3]
+        and all(x in (bounds[0], bounds[2]) and y in (bounds[1], bounds[3]) for x, y in py_parts[0][0])
+        and len({(x, y) for x, y in py_parts[0][0][:4]}) == 4
+    )
+    return ZoneLiteral(row, G.geom_literal(kind, py_parts), bounds, is_box)
 
 
-def zone_filter(fp: DataFrame, zone_geom_sql: str, bounds, predicate: str = "intersects") -> DataFrame:
+def zone_literal(spark, data_dir: str, zone: str) -> tuple[dict, str, tuple]:
+    """One zones row by name: its row, its polygon as a GEOM SQL literal and its vertex bounds."""
+    z = zone_literal_info(spark, data_dir, zone)
+    return z.row, z.geom, z.bounds
+
+
+def zone_filter(fp: DataFrame, zone_geom_sql: str, bounds, predicate: str = "intersects", is_box: bool = False) -> DataFrame:
     """Footprints meeting (or contained in) one literal zone polygon.
 
     A box test on the decoded vertices runs first, so the exact test only
-    sees footprints near the zone.
+    sees footprints near the zone; for a rectangular zone (``is_box``),
+    footprints whose box lies inside it are answered without the exact test.
     """
     if GEOM not in fp.columns:
         fp = with_geom(fp)
@@ -236,12 +272,8 @@ def zone_filter(fp: DataFrame, zone_geom_sql: str, bounds, predicate: str = "int
     near = fp.filter(
         (F.col("_gbox.xmin") <= x1) & (F.col("_gbox.xmax") >= x0) & (F.col("_gbox.ymin") <= y1) & (F.col("_gbox.ymax") >= y0)
     )
-    if predicate == "intersects":
-        cond = G.intersects(GEOM, zone_geom_sql)
-    elif predicate == "contains":
-        cond = G.contains(zone_geom_sql, GEOM)
-    else:
-        raise ValueError(f"predicate must be 'intersects' or 'contains', got {predicate!r}")
+    zbox = f"named_struct('xmin', {x0!r}D, 'xmax', {x1!r}D, 'ymin', {y0!r}D, 'ymax', {y1!r}D)"
+    cond = zone_predicate(predicate, GEOM, "_gbox", zone_geom_sql, zbox, "true" if is_box else "false")
     return near.filter(F.expr(cond)).drop("_gbox")
 
 

@@ -96,15 +96,15 @@ def filter_intersects(spark: SparkSession, data_dir: str, zone: str = "sydney cb
     (a validated layer) the zone's box is pushed into the scan instead of
     decoding every row.
     """
-    _, zgeom, bounds = R.zone_literal(spark, data_dir, zone)
-    out = R.zone_filter(_decoded_near(spark, data_dir, bounds, trust_bbox), zgeom, bounds, "intersects")
+    z = R.zone_literal_info(spark, data_dir, zone)
+    out = R.zone_filter(_decoded_near(spark, data_dir, z.bounds, trust_bbox), z.geom, z.bounds, "intersects", z.is_box)
     return out.select("id", "version", "class", "height")
 
 
 def filter_contained(spark: SparkSession, data_dir: str, zone: str = "sydney cbd", trust_bbox: bool = False) -> DataFrame:
     """Footprints of positive area lying wholly inside a zone polygon (``trust_bbox`` as in filter_intersects)."""
-    _, zgeom, bounds = R.zone_literal(spark, data_dir, zone)
-    out = R.zone_filter(_decoded_near(spark, data_dir, bounds, trust_bbox), zgeom, bounds, "contains")
+    z = R.zone_literal_info(spark, data_dir, zone)
+    out = R.zone_filter(_decoded_near(spark, data_dir, z.bounds, trust_bbox), z.geom, z.bounds, "contains", z.is_box)
     return out.select("id", "version", "class", "height")
 
 

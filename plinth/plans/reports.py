@@ -123,10 +123,13 @@ def count_buildings(spark: SparkSession, data_dir: str, city: str = "sydney", zo
             F.lit(key).alias("city"), F.lit(None).cast("string").alias("zone"), "buildings",
             F.lit(None).cast("long").alias("in_zone"),
         )
-    _, zgeom, (x0, y0, x1, y1) = R.zone_literal(spark, data_dir, zone)
+    z = R.zone_literal_info(spark, data_dir, zone)
+    x0, y0, x1, y1 = z.bounds
     df = R.with_geom_box(S.with_geom(T.spread(cut)))
     near = (F.col("_gbox.xmin") <= x1) & (F.col("_gbox.xmax") >= x0) & (F.col("_gbox.ymin") <= y1) & (F.col("_gbox.ymax") >= y0)
-    hit = F.when(near, F.expr(G.intersects(S.GEOM, zgeom))).otherwise(F.lit(False))
+    zbox = f"named_struct('xmin', {x0!r}D, 'xmax', {x1!r}D, 'ymin', {y0!r}D, 'ymax', {y1!r}D)"
+    exact = R.zone_predicate("intersects", S.GEOM, "_gbox", z.geom, zbox, "true" if z.is_box else "false")
+    hit = F.when(near, F.expr(exact)).otherwise(F.lit(False))
     return df.agg(
         F.count(F.lit(1)).alias("buildings"),
         F.count_if(F.coalesce(hit, F.lit(False))).alias("in_zone"),
@@ -238,11 +241,11 @@ def list_buildings(
     spark: SparkSession, data_dir: str, zone: str = "sydney cbd", min_height: float = 20.0, n: int = 20, trust_bbox: bool = False
 ) -> DataFrame:
     """The ``n`` tallest footprints above ``min_height`` that meet a zone (``trust_bbox``: push the zone box into the scan)."""
-    _, zgeom, bounds = R.zone_literal(spark, data_dir, zone)
+    z = R.zone_literal_info(spark, data_dir, zone)
     fp = T.footprints(spark, data_dir).filter(F.col("height") > F.lit(float(min_height)))
     if trust_bbox:
-        fp = fp.filter(T.near_boxes([bounds]))
-    hits = R.zone_filter(S.with_geom(T.spread(fp)), zgeom, bounds)
+        fp = fp.filter(T.near_boxes([z.bounds]))
+    hits = R.zone_filter(S.with_geom(T.spread(fp)), z.geom, z.bounds, "intersects", z.is_box)
     return (
         hits.select("id", "version", "height", "class", F.col("names.primary").alias("name"))
         .orderBy(F.desc("height"), F.asc("id"), F.desc("version"))

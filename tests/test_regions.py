@@ -93,3 +93,28 @@ def test_trusting_the_bbox_reads_less_and_agrees(spark, medium):
     a = sorted(tuple(r) for r in reports.cbd_tall_counts(spark, medium).collect())
     b = sorted(tuple(r) for r in reports.cbd_tall_counts(spark, medium, trust_bbox=True).collect())
     assert a == b
+
+
+def test_zone_contains_matches_brute_force(spark, small):
+    fp = R.with_geom_box(S.with_geom(T.footprints(spark, small))).select("id", "version", S.GEOM, "_gbox")
+    z = R.prepared_zones(T.zones(spark, small)).select("zone_id", "_zgeom", "_zrect")
+    pairs = fp.crossJoin(z).filter(F.col("_gbox").isNotNull()).filter(F.expr(G.contains("_zgeom", S.GEOM)))
+    expected = sorted((r["zone_id"], r["id"], r["version"]) for r in pairs.select("zone_id", "id", "version").collect())
+    got = sorted(tuple(r) for r in layer.zone_join_contains(spark, small).select("zone_id", "id", "version").collect())
+    assert got == expected
+    rects = {r["zone_id"]: r["_zrect"] for r in z.select("zone_id", "_zrect").collect()}
+    kinds = {r["zone_id"]: r["kind"] for r in T.zones(spark, small).collect()}
+    assert all(rects[k] for k, kind in kinds.items() if kind in ("cbd", "district"))
+
+
+def test_single_zone_filters_match_brute_force(spark, odd):
+    z = R.zone_literal_info(spark, odd, "sydney cbd")
+    assert z.is_box
+    fp = S.with_geom(T.footprints(spark, odd)).filter("geometry IS NOT NULL")
+    exact_i = fp.filter(F.expr(G.intersects(S.GEOM, z.geom))).select("id", "version").collect()
+    exact_c = fp.filter(F.expr(G.contains(z.geom, S.GEOM))).select("id", "version").collect()
+    assert sorted(map(tuple, layer.filter_intersects(spark, odd).select("id", "version").collect())) == sorted(map(tuple, exact_i))
+    assert sorted(map(tuple, layer.filter_contained(spark, odd).select("id", "version").collect())) == sorted(map(tuple, exact_c))
+    assert reports.count_buildings(spark, odd).first()["in_zone"] <= len(exact_i)
+    precinct = [r["zone"] for r in T.zones(spark, odd).filter("kind = 'precinct'").collect()]
+    assert not any(R.zone_literal_info(spark, odd, p).is_box for p in precinct[:3])
