@@ -88,8 +88,10 @@ def box_join(
     never pair.  ``right`` is the region side, the one that is broadcast
     when its tile table is small enough.
     """
-    lt = _explode_tiles(left.filter(F.col(left_box).isNotNull()), left_box, tile)
-    rt = _explode_tiles(right.filter(F.col(right_box).isNotNull()), right_box, tile)
+    # A null box gives a null tile range, which explodes to no rows: no filter
+    # is needed (a filter on a computed box would be pushed below, and computed twice).
+    lt = _explode_tiles(left, left_box, tile)
+    rt = _explode_tiles(right, right_box, tile)
     rows = rt.count()
     lb, rb = F.col(left_box), F.col(right_box)
     overlap = (
@@ -292,8 +294,7 @@ def overlapping_pairs(
     Other columns of ``df`` come back with ``_a`` and ``_b`` suffixes.
     """
     b = F.col(box)
-    base = df.filter(b.isNotNull())
-    base = base.withColumn("_tx", F.explode(F.sequence(F.floor(b["xmin"] / tile).cast("long"), F.floor(b["xmax"] / tile).cast("long"))))
+    base = df.withColumn("_tx", F.explode(F.sequence(F.floor(b["xmin"] / tile).cast("long"), F.floor(b["xmax"] / tile).cast("long"))))
     base = base.withColumn("_ty", F.explode(F.sequence(F.floor(b["ymin"] / tile).cast("long"), F.floor(b["ymax"] / tile).cast("long"))))
     hot = (
         base.groupBy("_tx", "_ty").count().filter(F.col("count") > cap)
