@@ -89,11 +89,17 @@ def with_utm_epsg(df: DataFrame, lon: str = "centroid_lon", lat: str = "centroid
 
 
 def projected_area_expr(geom: str, epsg_sql: str) -> str:
-    """Planar area in square metres after projecting every vertex to the UTM zone ``epsg_sql``."""
+    """Planar area in square metres after projecting every vertex to the UTM zone ``epsg_sql``.
+
+    A footprint with zero area in longitude and latitude (a degenerate ring,
+    such as points along one parallel) has area 0: projection would bend its
+    straight line slightly and invent a few square centimetres.
+    """
     pr = G.utm_params(epsg_sql)
     return (
-        f"IF({geom} IS NULL, CAST(NULL AS DOUBLE), "
-        f"abs({G.area_moments(G.project_geom(geom, f'{pr}.lon0', f'{pr}.fn'))}.w))"
+        f"CASE WHEN {geom} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {G.area_moments(geom)}.w = 0 THEN 0D "
+        f"ELSE abs({G.area_moments(G.project_geom(geom, f'{pr}.lon0', f'{pr}.fn'))}.w) END"
     )
 
 
