@@ -81,12 +81,17 @@ def box_join(
     right_box: str,
     tile: float = DEFAULT_TILE_DEG,
     salt_key: str | None = None,
+    exact: str | None = None,
 ) -> DataFrame:
     """Inner join of rows whose boxes overlap (closed); each pair appears once per input row pair.
 
     Boxes are struct<xmin, xmax, ymin, ymax> columns; rows with a null box
     never pair.  ``right`` is the region side, the one that is broadcast
-    when its tile table is small enough.
+    when its tile table is small enough.  ``exact`` (SQL text over both
+    sides' columns) is an expensive predicate the pairs must also pass; it
+    is evaluated only for pairs that pass the cheap box and tile tests,
+    whatever order Spark gives the conditions once it folds them into the
+    join.
     """
     # A null box gives a null tile range, which explodes to no rows: no filter
     # is needed (a filter on a computed box would be pushed below, and computed twice).
@@ -102,10 +107,11 @@ def box_join(
         (F.floor(F.greatest(lb["xmin"], rb["xmin"]) / tile).cast("long") == F.col("_tx"))
         & (F.floor(F.greatest(lb["ymin"], rb["ymin"]) / tile).cast("long") == F.col("_ty"))
     )
+    keep = _guarded(overlap & ref_tile, exact)
     if rows <= BROADCAST_TILE_ROWS:
         joined = lt.join(F.broadcast(rt.withColumnsRenamed({"_tx": "_rtx", "_ty": "_rty"})),
                          (F.col("_tx") == F.col("_rtx")) & (F.col("_ty") == F.col("_rty")) & overlap)
-        return joined.filter(ref_tile).drop("_tx", "_ty", "_rtx", "_rty")
+        return joined.filter(keep).drop("_tx", "_ty", "_rtx", "_rty")
     # Shuffled fallback: salt the footprint side, replicate the region side per salt.
     key = F.col(salt_key) if salt_key else F.monotonically_increasing_id()
     lt = lt.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(SALT_BUCKETS)))
@@ -115,7 +121,14 @@ def box_join(
         rt,
         (F.col("_tx") == F.col("_rtx")) & (F.col("_ty") == F.col("_rty")) & (F.col("_salt") == F.col("_rsalt")) & overlap,
     )
-    return joined.filter(ref_tile).drop("_tx", "_ty", "_rtx", "_rty", "_salt", "_rsalt")
+    return joined.filter(keep).drop("_tx", "_ty", "_rtx", "_rty", "_salt", "_rsalt")
+
+
+def _guarded(cheap, exact: str | None):
+    """``cheap AND exact`` with ``exact`` evaluated only where ``cheap`` holds."""
+    if exact is None:
+        return cheap
+    return F.when(cheap, F.expr(exact)).otherwise(F.lit(False))
 
 
 def region_boxes(df: DataFrame, out: str = "_rbox") -> DataFrame:
@@ -184,9 +197,9 @@ def zone_pairs(fp: DataFrame, zones: DataFrame, predicate: str = "intersects", t
     fp = with_geom_box(fp)
     z = prepared_zones(zones)
     z = z.select(*[F.col(c).alias(f"_z_{c}") if c in fp.columns else F.col(c) for c in z.columns])
-    pairs = box_join(fp, z, "_gbox", "_zbox", tile=tile, salt_key="id" if "id" in fp.columns else None)
     cond = zone_predicate(predicate, GEOM, "_gbox", "_zgeom", "_zbox", "_zrect")
-    return pairs.filter(F.expr(cond)).drop("_gbox", "_zbox", "_zrect")
+    pairs = box_join(fp, z, "_gbox", "_zbox", tile=tile, salt_key="id" if "id" in fp.columns else None, exact=cond)
+    return pairs.drop("_gbox", "_zbox", "_zrect")
 
 
 def zone_join(
@@ -280,7 +293,7 @@ def zone_filter(fp: DataFrame, zone_geom_sql: str, bounds, predicate: str = "int
 
 
 def overlapping_pairs(
-    df: DataFrame, box: str, key: str, tile: float = 0.002, cap: int = 256
+    df: DataFrame, box: str, key: str, tile: float = 0.002, cap: int = 256, exact: str | None = None
 ) -> DataFrame:
     """All pairs (src, dst), src < dst, of rows whose boxes overlap (closed): a spatial self-join.
 
@@ -292,6 +305,8 @@ def overlapping_pairs(
     size check.  A pair is kept only in the sub-tile holding the
     lower-left corner of the two boxes' overlap, so each pair appears once.
     Other columns of ``df`` come back with ``_a`` and ``_b`` suffixes.
+    ``exact`` (SQL over those suffixed columns) is evaluated only for pairs
+    that pass the cheap tests.
     """
     b = F.col(box)
     base = df.withColumn("_tx", F.explode(F.sequence(F.floor(b["xmin"] / tile).cast("long"), F.floor(b["xmax"] / tile).cast("long"))))
@@ -318,13 +333,12 @@ def overlapping_pairs(
         (F.col(f"{key}_a") < F.col(f"{key}_b"))
         & (ba["xmin"] <= bb["xmax"]) & (ba["xmax"] >= bb["xmin"]) & (ba["ymin"] <= bb["ymax"]) & (ba["ymax"] >= bb["ymin"])
     )
-    pairs = a.join(c, keys).filter(cond)
     cx, cy = F.greatest(ba["xmin"], bb["xmin"]), F.greatest(ba["ymin"], bb["ymin"])
     ref = (
         (F.floor(cx / tile).cast("long") == F.col("_tx")) & (F.floor(cy / tile).cast("long") == F.col("_ty"))
         & (sub_index(cx, x0) == F.col("_sx")) & (sub_index(cy, y0) == F.col("_sy"))
     )
-    return pairs.filter(ref).drop(*keys)
+    return a.join(c, keys).filter(_guarded(cond & ref, exact)).drop(*keys)
 
 
 def top_cells(df: DataFrame, by: str, n: int = 15, cell: str = "cell") -> DataFrame:

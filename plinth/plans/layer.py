@@ -168,8 +168,8 @@ def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     z = R.prepared_zones(T.zones(spark, data_dir).select("zone_id", "geometry"))
     a = z.select(F.col("zone_id").alias("zone_a"), F.col("_zgeom").alias("_ga"), F.col("_zbox").alias("_ba"))
     b = z.select(F.col("zone_id").alias("zone_b"), F.col("_zgeom").alias("_gb"), F.col("_zbox").alias("_bb"))
-    pairs = R.box_join(a, b, "_ba", "_bb", tile=R.DEFAULT_TILE_DEG).filter(F.col("zone_a") < F.col("zone_b"))
-    pairs = pairs.filter(F.expr(G.intersects("_ga", "_gb")))
+    exact = f"zone_a < zone_b AND {G.intersects('_ga', '_gb')}"
+    pairs = R.box_join(a, b, "_ba", "_bb", tile=R.DEFAULT_TILE_DEG, exact=exact)
     return pairs.select("zone_a", "zone_b", F.expr(G.interiors_overlap("_ga", "_gb")).alias("overlap"))
 
 

@@ -51,7 +51,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     keep = ["id", "height", *CATEGORICAL, *NUMERIC]
-    return df.select(*keep).checkpoint(eager=True)
+    return storage.durable(df.select(*keep))
 
 
 def _indexers(cols):

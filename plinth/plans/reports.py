@@ -381,8 +381,8 @@ def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     zones = T.zones(spark, data_dir)
     z = R.prepared_zones(zones.select("zone_id", "geometry"))
-    pairs = R.box_join(fp, z, "_pbox", "_zbox")
-    pairs = pairs.filter(F.expr(G.point_in_geom("centroid_lon", "centroid_lat", "_zgeom", closed=False)))
+    inside = G.point_in_geom("centroid_lon", "centroid_lat", "_zgeom", closed=False)
+    pairs = R.box_join(fp, z, "_pbox", "_zbox", exact=inside)
     counts = pairs.groupBy("zone_id").agg(F.count(F.lit(1)).alias("buildings"))
     zc = S.with_centroid(z, "_zgeom", "_zlon", "_zlat")
     zc = S.with_utm_epsg(zc, "_zlon", "_zlat", "_epsg")
@@ -444,9 +444,8 @@ def zone_heat_proxy(spark: SparkSession, data_dir: str, epsg: int | None = None)
     )
     zones = T.zones(spark, data_dir)
     z = R.prepared_zones(zones.select("zone_id", "geometry"))
-    pairs = R.box_join(pts, z, "_pbox", "_zbox").filter(
-        F.expr(G.point_in_geom("centroid_lon", "centroid_lat", "_zgeom", closed=False))
-    )
+    inside = G.point_in_geom("centroid_lon", "centroid_lat", "_zgeom", closed=False)
+    pairs = R.box_join(pts, z, "_pbox", "_zbox", exact=inside)
     table = heat_table(pairs.select("zone_id", "_a"), "_a", cell_col="zone_id").withColumnRenamed("cell", "zone_id")
     out = zones.select("zone_id", "zone", "kind").join(table, "zone_id", "left")
     return out.withColumn("building_count", F.coalesce("building_count", F.lit(0)).cast("long"))

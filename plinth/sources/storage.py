@@ -87,3 +87,21 @@ def list_names(spark: SparkSession, directory: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def durable(df):
+    """Checkpoint a DataFrame to the shared checkpoint folder, computing it once.
+
+    Writing a reliable checkpoint recomputes an uncached plan after the job
+    that materialises it, so the rows are kept in memory (spilling to disk)
+    for the duration of the write and released afterwards.  The result
+    reads from the checkpoint files and has no lineage behind them.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
