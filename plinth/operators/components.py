@@ -1,12 +1,15 @@
 """Connected components of a graph held as DataFrames.
 
-Labels start as the vertex ids and shrink to the smallest id reachable:
-each round a vertex takes the smallest label among itself and its
-neighbours (one join on vertex id and one grouped ``min``, both combined
-map-side), then jumps to its label's label (pointer jumping), which
-roughly halves the remaining distance to the smallest id.  Every round's
-labels are checkpointed to the shared checkpoint folder, so lineage stays
-short and a lost executor recomputes at most one round.
+The alternating large-star / small-star algorithm (Kiveris, Lattanzi,
+Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
+Beyond", SoCC 2014) rewires the edge set until every component is a star
+around its smallest vertex; it needs about O(log n) rounds in practice,
+where plain label propagation needs as many rounds as a component's
+diameter.  Each step is a grouped ``min`` (combined map-side) and a join on
+vertex id; no step groups or joins on a component label, so a giant
+component never lands in one task.  Every round's edges are checkpointed to
+the shared checkpoint folder, so lineage stays short and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -17,34 +20,54 @@ from pyspark.sql import functions as F
 from plinth.sources import storage
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _symmetric(pairs: DataFrame) -> DataFrame:
+    """Both directions of each pair, without self loops or duplicates."""
+    both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.filter(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the smallest vertex of u's closed neighbourhood."""
+    low = edges.groupBy("u").agg(F.min("v").alias("_mn")).select("u", F.least("u", "_mn").alias("_m"))
+    out = edges.join(low, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    return _symmetric(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    lower = edges.filter(F.col("v") < F.col("u"))
+    low = lower.groupBy("u").agg(F.min("v").alias("_m"))
+    spokes = lower.join(low, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    centre = low.select("u", F.col("_m").alias("v"))
+    return _symmetric(spokes.union(centre))
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Edge count and an order-independent hash sum: one cheap job per round to detect a fixed point."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, component) for every vertex; component is the smallest id of its component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
     (either direction; duplicates and self loops are harmless).
     """
-    spark = vertices.sparkSession
-    storage.checkpoint_root(spark)
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    storage.checkpoint_root(vertices.sparkSession)
+    cur = storage.durable(_symmetric(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))))
+    sig = _signature(cur)
     for _ in range(max_rounds):
-        offers = und.join(labels, und["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        lowered = labels.union(offers).groupBy("id").agg(F.min("label").alias("label"))
-        parent = lowered.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = lowered.join(parent, lowered["label"] == parent["_pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        nxt = storage.durable(_small_star(_large_star(cur)))
+        nxt_sig = _signature(nxt)
+        # Equal signatures are confirmed exactly before stopping.
+        done = nxt_sig == sig and nxt.exceptAll(cur).limit(1).count() == 0
+        cur, sig = nxt, nxt_sig
+        if done:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    centre = cur.groupBy("u").agg(F.min("v").alias("_m")).select(F.col("u").alias("id"), F.least("u", "_m").alias("component"))
+    return vertices.select("id").distinct().join(centre, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
