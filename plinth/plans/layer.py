@@ -38,12 +38,13 @@ def read_footprints(spark: SparkSession, data_dir: str, box: tuple | None = None
 
 def extract_region(spark: SparkSession, data_dir: str, city: str = "sydney") -> DataFrame:
     """The city cut: every row whose published bbox overlaps the city box, unchanged and unclipped."""
-    return R.city_cut(spark, data_dir, city)
+    return T.leading(R.city_cut(spark, data_dir, city), ["id", "version", "update_time", "geometry", "class", "height"])
 
 
 def enrich_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footprint with centroid_lon, centroid_lat, cell_r7, cell_r8 and cell_r9 added."""
-    return S.enrich(T.spread(T.footprints(spark, data_dir)))
+    out = S.enrich(T.spread(T.footprints(spark, data_dir)))
+    return T.leading(out, ["id", "version", "centroid_lon", "centroid_lat", "cell_r7", "cell_r8", "cell_r9"])
 
 
 def with_centroid(spark: SparkSession, data_dir: str) -> DataFrame:

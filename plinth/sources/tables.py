@@ -112,6 +112,11 @@ SCHEMAS = {
 }
 
 
+def leading(df: DataFrame, first: list[str]) -> DataFrame:
+    """The same rows and columns, with ``first`` moved to the front in that order."""
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
