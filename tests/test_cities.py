@@ -109,3 +109,16 @@ def test_reports_reuse_city_view_cells(spark, small, scratch_dir):
     assert reused == sorted(tuple(r) for r in reports.heat_proxy(spark, small).collect())
     dens = sorted(tuple(r) for r in reports.cell_density_of(view, cell_col="cell_r8").collect())
     assert dens == sorted(tuple(r) for r in reports.cell_density_of(layer.extract_region(spark, small), 8).collect())
+
+
+def test_read_geoparquet_box(spark, small, scratch_dir):
+    out = f"{scratch_dir}/t"
+    cities.write_enriched_city(spark, small, "sydney", out_dir=out)
+    box = (151.19, -33.88, 151.22, -33.86)
+    got = GP.read_geoparquet(spark, out, bbox=box)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(bbox" in plan
+    everything = GP.read_geoparquet(spark, out).collect()
+    inside = [r for r in everything if r["bbox"] is not None and r["bbox"]["xmin"] <= 151.22 and r["bbox"]["xmax"] >= 151.19
+              and r["bbox"]["ymin"] <= -33.86 and r["bbox"]["ymax"] >= -33.88]
+    assert got.count() == len(inside) > 0
