@@ -109,7 +109,9 @@ def build_cities(
     if to_build:
         boxes = T.cities(spark, data_dir).filter(F.col("city").isin(to_build))
         cuts = R.all_city_cuts(T.spread(T.footprints(spark, data_dir)), boxes)
-        enriched = S.enrich(cuts)
+        # Sorting by cell within each task (no shuffle) clusters nearby footprints in
+        # the same row groups, so bbox statistics let later scans skip row groups.
+        enriched = S.enrich(cuts).sortWithinPartitions("city", "cell_r7")
         GP.write_geoparquet_tables(enriched, {c: targets[c] for c in to_build}, key_col="city")
     # Cities are independent: read back, cache and count them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(wanted)))) as pool:
