@@ -294,3 +294,29 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL, max_rows
     if word in ("SHOW", "DESCRIBE", "DESC"):
         return spark.sql(text).limit(max_rows)
     return spark.sql(f"SELECT * FROM (\n{text}\n)").limit(max_rows)
+
+
+# DuckDB reference queries over the input tables (registered as views under their names).
+
+_CUT_COUNTS_SQL = r"""
+WITH c AS (
+  SELECT city, enriched_file,
+         CAST(trim(split_part(bbox, ',', 1)) AS DOUBLE) AS x0, CAST(trim(split_part(bbox, ',', 2)) AS DOUBLE) AS y0,
+         CAST(trim(split_part(bbox, ',', 3)) AS DOUBLE) AS x1, CAST(trim(split_part(bbox, ',', 4)) AS DOUBLE) AS y1
+  FROM cities),
+n AS (
+  SELECT c.city, c.enriched_file, CAST(count(f.id) AS BIGINT) AS rows
+  FROM c LEFT JOIN footprints f
+    ON f.bbox IS NOT NULL AND f.bbox.xmin <= c.x1 AND f.bbox.xmax >= c.x0 AND f.bbox.ymin <= c.y1 AND f.bbox.ymax >= c.y0
+  GROUP BY c.city, c.enriched_file)
+"""
+
+BUILD_ALL_CITIES_SQL = _CUT_COUNTS_SQL + r"""
+SELECT city, 'buildings_' || replace(city, ' ', '_') AS view, rows,
+       NOT EXISTS (SELECT 1 FROM file_listing l WHERE l.path = n.enriched_file || '_SUCCESS') AS built
+FROM n
+"""
+
+REGISTER_CITY_VIEWS_SQL = _CUT_COUNTS_SQL + r"""
+SELECT city, 'buildings_' || replace(city, ' ', '_') AS view, rows AS row_count FROM n
+"""

@@ -14,6 +14,8 @@ CASES = [
     (quality.duplicate_footprint_report, quality.DUPLICATE_FOOTPRINT_REPORT_SQL),
     (reports.source_summary, reports.SOURCE_SUMMARY_SQL),
     (cities.city_status, cities.CITY_STATUS_SQL),
+    (cities.build_all_cities, cities.BUILD_ALL_CITIES_SQL),
+    (cities.register_city_views, cities.REGISTER_CITY_VIEWS_SQL),
 ]
 
 
