@@ -72,10 +72,11 @@ def function_definitions() -> dict[str, tuple[str, str, str]]:
     }
 
 
-def register_sql_functions(spark: SparkSession) -> list[str]:
-    """Create (or replace) the temporary SQL functions in this session; returns their names."""
+def register_sql_functions(spark: SparkSession, replace: bool = False) -> list[str]:
+    """Create the temporary SQL functions in this session (once, unless ``replace``); returns their names."""
     names = []
     for name, (params, ret, body) in function_definitions().items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {ret} RETURN {body}")
+        if replace or not spark.catalog.functionExists(name):
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {ret} RETURN {body}")
         names.append(name)
     return names
