@@ -122,3 +122,24 @@ def test_read_geoparquet_box(spark, small, scratch_dir):
     inside = [r for r in everything if r["bbox"] is not None and r["bbox"]["xmin"] <= 151.22 and r["bbox"]["xmax"] >= 151.19
               and r["bbox"]["ymin"] <= -33.86 and r["bbox"]["ymax"] >= -33.88]
     assert got.count() == len(inside) > 0
+
+
+def test_sql_grid_functions_match_jobs(spark, small, scratch_dir):
+    from plinth.functions.sql_functions import register_sql_functions
+    from plinth.functions.wkb import decode_wkb
+    from plinth.plans import grid_reports
+
+    register_sql_functions(spark)
+    zones = spark.read.parquet(f"{small}/zones.parquet").filter("zone_id = 1").select(decode_wkb(F.col("geometry")).alias("g"))
+    zones.createOrReplaceTempView("one_zone")
+    full = spark.sql("SELECT explode(c) AS cell FROM (SELECT ST_HexCellIDs(g, 8, true) AS c FROM one_zone)")
+    centre = spark.sql("SELECT explode(c) AS cell FROM (SELECT ST_HexCellIDs(g, 8, false) AS c FROM one_zone)")
+    job = grid_reports.cover_cells(spark, small).filter("zone_id = 1")
+    assert {r[0] for r in full.collect()} == {r["cell"] for r in job.filter("full_cover").collect()}
+    assert {r[0] for r in centre.collect()} == {r["cell"] for r in job.filter("NOT full_cover").collect()}
+    cities.register_sql_views(spark, small, store_root=f"{scratch_dir}/g")
+    mismatch = spark.sql(
+        "SELECT count(*) AS n FROM (SELECT cell_r8, ST_HexCellIDs(ST_Centroid(geometry), 8, true)[0] AS c "
+        "FROM buildings_sydney WHERE geometry IS NOT NULL) WHERE c != cell_r8"
+    ).first()["n"]
+    assert mismatch == 0
