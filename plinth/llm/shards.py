@@ -23,10 +23,13 @@ from plinth.sources import storage
 
 # Bytes that a record takes beside its text.
 RECORD_BYTES = 16
-BINS = 1024
+# Bins of a histogram; more need fewer rounds.
+BINS = 1 << 14
 # Rows that are numbered together within a shard.
 SLICE_ROWS = 2_000
 _DIMENSION = 1 << 15
+# Keys that share a value of the dimension.
+_STEP = 1 << 48
 
 
 def _dimensions() -> dict[str, Column]:
@@ -40,20 +43,29 @@ def _widest(rows: DataFrame, names: list[str], whole: dict[str, int]) -> DataFra
     """Per unfinished node (first, shards): the widest dimension, relative to the whole table, and the bytes that go left."""
     spread = [F.struct(((F.max(n) - F.min(n)) / F.lit(whole[n] or 1)).alias("width"), F.lit(-i).alias("i")) for i, n in enumerate(names)]
     left = F.floor(F.col("shards") / 2)
-    nodes = rows.filter("shards > 1").groupBy("first", "shards").agg((-F.greatest(*spread)["i"]).alias("_dimension"), F.sum("size").alias("_bytes"))
-    return nodes.select("first", "_dimension", (F.col("_bytes") * left / F.col("shards")).alias("_goal"))
+    ends = F.array(*[F.struct(F.min(n).alias("low"), F.max(n).alias("high")) for n in names])
+    nodes = rows.filter("shards > 1").groupBy("first", "shards").agg(
+        (-F.greatest(*spread)["i"]).alias("_dimension"), F.sum("size").alias("_bytes"), ends.alias("_ends")
+    )
+    return nodes.select(
+        "first",
+        "_dimension",
+        (F.col("_bytes") * left / F.col("shards")).alias("_goal"),
+        (F.col("_ends")[F.col("_dimension")]["low"] * _STEP).alias("_low"),
+        ((F.col("_ends")[F.col("_dimension")]["high"] + 1) * _STEP - 1).alias("_high"),
+    )
 
 
 def _cuts(keyed: DataFrame, goals: DataFrame) -> DataFrame:
-    """Per node (first, _goal) the largest ``_key`` that goes left, by refining histograms."""
+    """Per node (first, _goal, and the ends of its keys) the largest ``_key`` that goes left, by refining histograms."""
     # _low.._high holds the cut; _base bytes lie below it.
-    open_ = goals.withColumns({"_low": F.lit(0).cast("long"), "_high": F.lit((1 << 63) - 1), "_base": F.lit(0).cast("long")})
+    open_ = goals.withColumn("_base", F.lit(0).cast("long"))
     found = None
     order = Window.partitionBy("first").orderBy("_bin")
     while True:
         width = F.floor(F.col("_high") / BINS - F.col("_low") / BINS) + 1
         inside = keyed.join(F.broadcast(open_), "first").filter("_key between _low and _high")
-        bins = inside.withColumn("_bin", F.expr("(_key - _low)") / width).withColumn("_bin", F.floor("_bin"))
+        bins = inside.withColumn("_bin", F.floor((F.col("_key") - F.col("_low")) / width))
         bins = bins.groupBy("first", "_goal", "_base", "_bin").agg(
             F.sum("size").alias("_bytes"), F.min("_key").alias("_low"), F.max("_key").alias("_high")
         )
@@ -97,8 +109,8 @@ def sharded(docs: DataFrame, shards: int | None = None, target_bytes: int = 1 <<
     for _ in range((shards - 1).bit_length() if whole["rows"] else 0):
         goals = storage.durable(_widest(rows, names, whole))
         chosen = reduce(lambda other, i: F.when(F.col("_dimension") == i, F.col(names[i])).otherwise(other), range(1, len(names)), F.col(names[0]))
-        keyed = rows.join(F.broadcast(goals.select("first", "_dimension")), "first", "left").withColumn("_key", chosen * (1 << 48) + tie)
-        cuts = _cuts(keyed.filter("shards > 1").select("first", "_key", "size"), goals.select("first", "_goal"))
+        keyed = rows.join(F.broadcast(goals.select("first", "_dimension")), "first", "left").withColumn("_key", chosen * _STEP + tie)
+        cuts = _cuts(keyed.filter("shards > 1").select("first", "_key", "size"), goals.drop("_dimension"))
         placed = keyed.join(F.broadcast(cuts), "first", "left")
         half, right = F.floor(F.col("shards") / 2).cast("int"), F.col("_key") > F.col("_cut")
         placed = placed.withColumns(
