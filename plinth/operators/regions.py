@@ -13,6 +13,8 @@ the footprint side salted so one dense tile is split over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -142,11 +144,24 @@ def region_boxes(df: DataFrame, out: str = "_rbox") -> DataFrame:
     )
 
 
+# City boxes written one by one into the scan's filter; more are replaced by the box around them all.
+PUSHED_BOXES = 50
+
+
 def all_city_cuts(fp: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every footprints row tagged with each registry city whose box its published bbox overlaps."""
-    reg = region_boxes(registry.select(F.col("city").alias("_city"), "min_lon", "min_lat", "max_lon", "max_lat"))
-    out = box_join(fp, reg.select("_city", "_rbox"), "bbox", "_rbox", tile=0.25, salt_key="id")
-    return out.drop("_rbox").withColumnRenamed("_city", "city")
+    """Every footprints row tagged with each registry city whose box its published bbox overlaps.
+
+    The registry has one row per city.  Its boxes are tested row by row,
+    without a join, and reach the Parquet scan as pushed filters.
+    """
+    cities = [tuple(r) for r in registry.select("min_lon", "min_lat", "max_lon", "max_lat", "city").collect()]
+    boxes = [c[:4] for c in cities]
+    if len(boxes) > PUSHED_BOXES:
+        west, south, east, north = zip(*boxes)
+        boxes = [(min(west), min(south), max(east), max(north))]
+    near = reduce(or_, [T.box_filter(*b) for b in boxes], F.lit(False))
+    meets = [F.when(T.box_filter(*c[:4]), F.lit(c[4])) for c in cities] or [F.lit(None).cast("string")]
+    return fp.filter(near).withColumn("city", F.explode(F.array_compact(F.array(*meets))))
 
 
 def with_geom_box(df: DataFrame, geom: str = GEOM, out: str = "_gbox") -> DataFrame:
@@ -185,12 +200,16 @@ def zone_predicate(predicate: str, geom: str, gbox: str, zgeom: str, zbox: str,
     raise ValueError(f"predicate must be 'intersects' or 'contains', got {predicate!r}")
 
 
-def zone_pairs(fp: DataFrame, zones: DataFrame, predicate: str = "intersects", tile: float = DEFAULT_TILE_DEG) -> DataFrame:
+def zone_pairs(
+    fp: DataFrame, zones: DataFrame, predicate: str = "intersects", tile: float = DEFAULT_TILE_DEG,
+    keep_boxes: bool = False,
+) -> DataFrame:
     """Pairs of footprints rows and zones rows that meet (``intersects``) or where the zone contains the footprint.
 
     ``fp`` must carry the decoded ``_geom``; zone columns come back with
     their own names (zone_id, zone, ...) and ``_zgeom``.  Repeated
-    footprints rows give repeated pairs.
+    footprints rows give repeated pairs.  ``keep_boxes`` leaves ``_gbox``,
+    ``_zbox`` and ``_zrect`` in place for further predicates.
     """
     if GEOM not in fp.columns:
         fp = with_geom(fp)
@@ -199,7 +218,7 @@ def zone_pairs(fp: DataFrame, zones: DataFrame, predicate: str = "intersects", t
     z = z.select(*[F.col(c).alias(f"_z_{c}") if c in fp.columns else F.col(c) for c in z.columns])
     cond = zone_predicate(predicate, GEOM, "_gbox", "_zgeom", "_zbox", "_zrect")
     pairs = box_join(fp, z, "_gbox", "_zbox", tile=tile, salt_key="id" if "id" in fp.columns else None, exact=cond)
-    return pairs.drop("_gbox", "_zbox", "_zrect")
+    return pairs if keep_boxes else pairs.drop("_gbox", "_zbox", "_zrect")
 
 
 def zone_join(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plinth.functions import geometry as G
 from plinth.functions import grid as H
@@ -20,7 +21,9 @@ CELL_RESOLUTIONS = (7, 8, 9)
 
 
 def with_geom(df: DataFrame, wkb_col: str = "geometry", out: str = GEOM) -> DataFrame:
-    """Decode WKB into the nested GEOM struct (null for null or malformed bytes)."""
+    """Decode WKB into the nested GEOM struct (null for null or malformed bytes); a decoded column is taken over."""
+    if isinstance(df.schema[wkb_col].dataType, StructType):
+        return df.withColumn(out, F.col(wkb_col))
     return df.withColumn(out, decode_wkb(F.col(wkb_col)))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators.regions import broadcast_checked
+from plinth.operators import joins
 from plinth.sources import tables as T
 
 # Leading keywords the read-only rule accepts.
@@ -82,8 +83,8 @@ def load_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay city loads per session: loaded, already_loaded or unsupported.
 
     The first supported call of a (session, city) is found by a partial
-    aggregate (min over (called_at, call_id)) and joined back, so a very
-    busy session is combined map-side rather than sorted in one task.
+    aggregate (min over (called_at, call_id)), combined map-side, and looked
+    up again without gathering the calls of a very busy session.
     """
     calls = distinct_calls(T.tool_calls(spark, data_dir), ("load_city_data",))
     calls = calls.withColumn("city", T.normalise_city_col(F.col("argument")))
@@ -96,7 +97,9 @@ def load_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("session_id", "city")
         .agg(F.min(F.struct("called_at", "call_id")).getField("call_id").alias("_first_call"))
     )
-    out = calls.join(firsts, ["session_id", "city"], "left")
+    key = F.struct("session_id", "city")
+    firsts = firsts.select(key.alias("_key"), "_first_call")
+    out = joins.lookup(calls.withColumn("_key", key), firsts, "_key", "left")
     outcome = (
         F.when(~F.col("_supported"), F.lit("unsupported"))
         .when(F.col("call_id") == F.col("_first_call"), F.lit("loaded"))

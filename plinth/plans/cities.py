@@ -3,9 +3,10 @@
 Registry paths (``raw_file``, ``enriched_file``) are resolved against a
 store root.  ``store_root=""`` uses them exactly as written (production
 object store); ``store_root=None`` (the default) places every registry
-path, URIs included, under ``<spark.checkpoint.dir>/store-<app>-<dataset>``,
-so a session without access to the real store still builds, commits and
-rereads cities on storage all executors share.
+path, URIs included, under ``<spark.checkpoint.dir>/store-<dataset>``, so a
+session without access to the real store still builds, commits and rereads
+cities on storage all executors share.  The folder's name follows from the
+input files, so a later session finds what an earlier one has built from them.
 
 ``file_listing`` is the inventory of the real store: a city whose
 ``<enriched_file>_SUCCESS`` it lists is reported as committed
@@ -37,10 +38,9 @@ ENRICHED_COLUMNS = ("centroid_lon", "centroid_lat", "cell_r7", "cell_r8", "cell_
 
 
 def default_store_root(spark: SparkSession, data_dir: str) -> str:
-    """The session's own store for a dataset: shared storage, one per application and input folder."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    app = re.sub(r"[^A-Za-z0-9_-]", "_", spark.sparkContext.applicationId)
-    return f"{storage.checkpoint_root(spark)}/store-{app}-{tag}"
+    """Store on shared storage for what is built from one state of the input tables."""
+    inputs = [storage.state(spark, T.table_path(data_dir, name)) for name in ("footprints", "cities")]
+    return f"{storage.checkpoint_root(spark)}/store-{hashlib.sha1(repr(inputs).encode()).hexdigest()[:16]}"
 
 
 def resolve(path: str, store_root: str) -> str:
@@ -104,7 +104,7 @@ def build_cities(
             wanted.append(key)
     listed = {r["city"] for r in listed_commits(spark, data_dir).collect()}
     targets = {c: resolve(reg[c]["enriched_file"], root) for c in wanted}
-    in_store = {c for c in wanted if storage.is_committed(spark, targets[c]) and GP.committed_snapshot(spark, targets[c])}
+    in_store = {c for c in wanted if storage.is_committed(spark, targets[c])}
     to_build = [c for c in wanted if c not in in_store]
     if to_build:
         boxes = T.cities(spark, data_dir).filter(F.col("city").isin(to_build))
@@ -162,17 +162,20 @@ def write_enriched_city(spark: SparkSession, data_dir: str, city: str = "sydney"
 def upsert_city_release(spark: SparkSession, data_dir: str, city: str = "sydney", store_root: str | None = None) -> DataFrame:
     """Merge a city's cut into its enriched table, keeping the highest version per id.
 
-    The merge reads the current committed snapshot and commits a new one,
+    The merge reads the committed table, whoever wrote it, and replaces it,
     so a rerun after a stop repeats the same merge and the result does not
     depend on how releases are split or ordered.  Without ``store_root``
-    the merge starts from a fresh, empty store.
+    a new store is made, and the city built there before the release is merged.
     """
     root = storage.work_dir(spark, "release-store") if store_root is None else store_root
     key, _ = R.city_box(spark, data_dir, city)
     target = resolve(T.read_table(spark, data_dir, "cities").filter(F.col("city") == key).first()["enriched_file"], root)
     release = S.enrich(T.spread(R.city_cut(spark, data_dir, key)))
-    current = GP.committed_snapshot(spark, target)
-    merged = release if current is None else spark.read.parquet(current).unionByName(release)
+    if store_root is None:
+        GP.write_geoparquet(release, target)
+    merged = release
+    if storage.is_committed(spark, target):
+        merged = GP.read_geoparquet(spark, target).unionByName(release, allowMissingColumns=True)
     merged = latest_rows(merged)
     GP.write_geoparquet(merged, target)
     back = GP.read_geoparquet(spark, target)
@@ -270,6 +273,14 @@ def register_sql_views(spark: SparkSession, data_dir: str, store_root: str | Non
     return views
 
 
+_COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|--[^\n]*|\#[^\n]*|/\*.*?\*/""", re.S)
+
+
+def without_comments(sql: str) -> str:
+    """The text with comments replaced by a space; quoted text stays as it is."""
+    return _COMMENT.sub(lambda m: m[1] or " ", sql)
+
+
 def check_readonly(sql: str) -> None:
     """Refuse text whose first word is not SELECT, WITH, SHOW, DESCRIBE or DESC (comments and case ignored)."""
     spark = SparkSession.getActiveSession()
@@ -288,12 +299,16 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL, max_rows
     write hidden behind WITH.  SHOW and DESCRIBE run as they are.
     """
     check_readonly(sql)
-    register_sql_views(spark, data_dir, store_root)
-    text = sql.strip().rstrip(";")
-    word = spark.range(1).select(first_word(F.lit(text)).alias("w")).first()["w"]
-    if word in ("SHOW", "DESCRIBE", "DESC"):
-        return spark.sql(text).limit(max_rows)
-    return spark.sql(f"SELECT * FROM (\n{text}\n)").limit(max_rows)
+    stored = {r["view"]: spark.table(r["view"]) for r in build_cities(spark, data_dir, None, store_root)}
+    text = without_comments(sql).strip().rstrip("; \t\r\n")
+    word = text.split(None, 1)[0].upper()
+    try:
+        register_sql_views(spark, data_dir, store_root)
+        return spark.sql(text if word in ("SHOW", "DESCRIBE", "DESC") else f"SELECT * FROM (\n{text}\n)").limit(max_rows)
+    finally:
+        # The query is bound to its views by now; everyone else finds the tables as stored.
+        for view, table in stored.items():
+            table.createOrReplaceTempView(view)
 
 
 # DuckDB reference queries over the input tables (registered as views under their names).

@@ -14,7 +14,7 @@ the model's error next to a simple baseline, for acceptance checks.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -28,18 +28,29 @@ from plinth.sources import storage
 from plinth.sources import tables as T
 
 CATEGORICAL = ("class", "subtype", "roof_shape", "roof_material")
+# Values of a categorical input that are told apart; the rest count as one.
+MAX_CATEGORIES = 60
 NUMERIC = ("area_m2", "centroid_lon", "centroid_lat", "num_floors_f", "has_floors", "level_f", "vertices", "height_f", "has_height")
 
 
+def _frequent(df: DataFrame, column: str):
+    """The column with all but its most frequent values put together, so that trees can split on any attribute."""
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).count()
+    kept = [r[0] for r in counts.orderBy(F.desc("count"), column).limit(MAX_CATEGORIES).collect()]
+    return F.when(F.col(column).isin(kept), F.col(column)).when(F.col(column).isNotNull(), F.lit("(other)"))
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rows with non-null geometry and model inputs derived from the row and its footprint."""
+    """Current rows with model inputs derived from the row and its footprint; has_geometry tells if it has one."""
     storage.checkpoint_root(spark)
     cur = latest_rows(T.footprints(spark, data_dir))
-    df = S.with_geom(T.spread(cur)).filter(F.col(S.GEOM).isNotNull())
+    df = S.with_geom(cur).withColumn("has_geometry", F.col("geometry").isNotNull())
     df = S.with_areas(df, local="area_m2", zone56=None)
     df = df.withColumn("vertices", F.expr(G.num_vertices(S.GEOM)).cast("double"))
     df = df.withColumns(
         {
+            "vertices": F.coalesce(F.col("vertices"), F.lit(0.0)),
+            **{f"{c}_f": _frequent(df, c) for c in CATEGORICAL},
             "num_floors_f": F.coalesce(F.col("num_floors").cast("double"), F.lit(-1.0)),
             "has_floors": F.col("num_floors").isNotNull().cast("double"),
             "level_f": F.coalesce(F.col("level").cast("double"), F.lit(0.0)),
@@ -50,12 +61,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
             "centroid_lat": F.coalesce(F.col("centroid_lat"), F.lit(0.0)),
         }
     )
-    keep = ["id", "height", *CATEGORICAL, *NUMERIC]
+    keep = ["id", "class", "height", "has_geometry", *[f"{c}_f" for c in CATEGORICAL], *NUMERIC]
     return storage.durable(df.select(*keep))
 
 
 def _indexers(cols):
-    return [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cols]
+    return [StringIndexer(inputCol=f"{c}_f", outputCol=f"{c}_idx", handleInvalid="keep") for c in cols]
 
 
 def height_pipeline(seed: int = 7) -> Pipeline:
@@ -78,7 +89,7 @@ def impute_missing_height(spark: SparkSession, data_dir: str, seed: int = 7) ->
     """Predicted height (metres, > 0) for every current footprint that has geometry but no height."""
     feats = feature_table(spark, data_dir)
     model = height_pipeline(seed).fit(feats.filter(F.col("height") > 0))
-    missing = feats.filter(F.col("height").isNull())
+    missing = feats.filter(F.col("height").isNull() & F.col("has_geometry"))
     pred = model.transform(missing)
     return pred.select("id", F.greatest(F.col("prediction"), F.lit(0.5)).alias("predicted_height"))
 
@@ -88,7 +99,8 @@ def predict_building_class(spark: SparkSession, data_dir: str, seed: int = 7) ->
     feats = feature_table(spark, data_dir)
     model = class_pipeline(seed).fit(feats.filter(F.col("class").isNotNull()))
     labels = model.stages[0].labels
-    pred = model.transform(feats.filter(F.col("class").isNull()).withColumn("class", F.lit(None).cast("string")))
+    # Without the first stage, which indexes the labels.
+    pred = PipelineModel(model.stages[1:]).transform(feats.filter(F.col("class").isNull()))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=labels)
     return to_name.transform(pred).select("id", "predicted_class")
 

@@ -113,14 +113,19 @@ def count_buildings(spark: SparkSession, data_dir: str, city: str = "sydney", zo
     """Buildings in a city cut and, of those, the ones meeting a zone (default the city's CBD).
 
     One pass over the cut: a single aggregation counts all rows and the
-    rows whose geometry meets the zone.
+    rows whose geometry meets the zone.  ``in_zone`` is null when the city
+    has no such zone.
     """
     key, _ = R.city_box(spark, data_dir, city)
-    zone = zone if zone is not None else _default_cbd(spark, data_dir, key)
-    cut = R.city_cut(spark, data_dir, key)
     if zone is None:
+        zone = _default_cbd(spark, data_dir, key)
+        known = zone is not None
+    else:
+        known = not T.zones(spark, data_dir).filter((F.col("zone") == zone) & (F.col("city") == key)).isEmpty()
+    cut = R.city_cut(spark, data_dir, key)
+    if not known:
         return cut.agg(F.count(F.lit(1)).alias("buildings")).select(
-            F.lit(key).alias("city"), F.lit(None).cast("string").alias("zone"), "buildings",
+            F.lit(key).alias("city"), F.lit(zone).cast("string").alias("zone"), "buildings",
             F.lit(None).cast("long").alias("in_zone"),
         )
     z = R.zone_literal_info(spark, data_dir, zone)
@@ -170,8 +175,9 @@ def cbd_tall_counts(spark: SparkSession, data_dir: str, min_height: float = 20.0
     """Per CBD: footprints meeting it, lying wholly inside it, and meeting it while taller than ``min_height``."""
     zones = _cbd_zones(spark, data_dir)
     fp = _cbd_footprints(spark, data_dir, zones, trust_bbox).select("id", "version", "height", S.GEOM)
-    pairs = R.zone_pairs(fp, zones)
-    pairs = pairs.withColumn("_inside", F.expr(G.contains("_zgeom", S.GEOM)))
+    pairs = R.zone_pairs(fp, zones, keep_boxes=True)
+    inside = R.zone_predicate("contains", S.GEOM, "_gbox", "_zgeom", "_zbox", "_zrect")
+    pairs = pairs.withColumn("_inside", F.expr(inside))
     counts = pairs.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("intersecting"),
         F.count_if(F.coalesce("_inside", F.lit(False))).alias("inside"),
@@ -267,14 +273,19 @@ def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     df = S.with_centroid(S.with_geom(city_cuts_decoded(spark, data_dir)))
     df = S.with_areas(df, local="area_m2", zone56=None)
     df = df.withColumn("cell_r8", S.cell_col("centroid_lon", "centroid_lat", 8))
-    stats = df.groupBy("city").agg(
-        F.count(F.lit(1)).alias("buildings"),
-        F.count_distinct("id").alias("features"),
-        F.count("height").alias("with_height"),
-        F.avg("height").alias("mean_height"),
-        F.sum("area_m2").alias("total_area_m2"),
-        F.count_distinct("cell_r8").alias("cells_r8"),
+    # Cells are counted by way of one row per cell, and ids in a scan of their own that reads no geometry.
+    cells = df.groupBy("city", "cell_r8").agg(
+        F.count(F.lit(1)).alias("n"), F.count("height").alias("h"), F.sum("height").alias("sh"), F.sum("area_m2").alias("a")
+    )
+    stats = cells.groupBy("city").agg(
+        F.sum("n").alias("buildings"),
+        F.sum("h").alias("with_height"),
+        F.try_divide(F.sum("sh"), F.sum("h")).alias("mean_height"),
+        F.sum("a").alias("total_area_m2"),
+        F.count("cell_r8").alias("cells_r8"),
     )
+    ids = R.all_city_cuts(T.footprints(spark, data_dir), T.cities(spark, data_dir)).select("city", "id").distinct()
+    stats = stats.join(ids.groupBy("city").agg(F.count(F.lit(1)).alias("features")), "city")
     out = _registry_left(spark, data_dir, stats)
     return out.select(
         "city",
@@ -358,7 +369,8 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("src.dataset").alias("dataset"),
         F.col("src.confidence").alias("confidence"),
         (F.col("pos") == 0).alias("_first"),
-        (~F.array_contains(F.slice("_ds", 1, F.col("pos")), F.col("src.dataset"))).alias("_new"),
+        # Null when another dataset before it is null: then it isn't listed before either.
+        F.coalesce(~F.array_contains(F.slice("_ds", 1, F.col("pos")), F.col("src.dataset")), F.lit(True)).alias("_new"),
     ).filter(F.col("dataset").isNotNull())
     return e.groupBy("dataset").agg(
         F.count_if("_new").alias("rows"),

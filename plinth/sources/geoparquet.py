@@ -1,27 +1,28 @@
 """GeoParquet tables: WKB geometry plus the 'geo' metadata in every file footer.
 
 Spark's Parquet writer cannot put custom key-value metadata into the
-footer, so each task writes its own file with PyArrow (``mapInArrow``)
-into a staging folder and returns the file's name.  The driver then
-publishes exactly the returned files, so files of failed or retried
-task attempts are never published, and writes ``_SUCCESS`` last.
+footer, so each task writes its own files with PyArrow (``mapInArrow``)
+straight into the table's directory, under names that no other run or
+attempt uses, and returns the names.  When all tasks have finished, files
+of failed attempts are removed, files of the table's earlier contents are
+set aside, and ``_SUCCESS`` is written last.
 
-Layout of a table directory::
+A table is an ordinary directory of Parquet files::
 
-    <table>/snapshot-000001-<run>/part-*.parquet   one committed snapshot
-    <table>/snapshot-000001-<run>/_SUCCESS
-    <table>/_SUCCESS                               written after every snapshot commit
+    <table>/part-<run>-<task>-<attempt>.parquet   the current rows
+    <table>/_superseded-<run>-*                   earlier contents, which readers skip
+    <table>/_SUCCESS
 
-A write never deletes earlier snapshots; it commits a newer one, and
-:func:`read_geoparquet` reads the newest committed snapshot, so readers
-see either the old table or the new one, never a mix.  Plain Parquet
-directories written by other tools are read as they are.
+Nothing that another run wrote is deleted; whoever owns the store may clear
+``_superseded-*`` at any time.  The marker is missing while contents are
+exchanged, so a table without it is unfinished.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -30,11 +31,18 @@ from pyspark.sql import functions as F
 
 from plinth.sources import storage
 
-SNAPSHOT_PREFIX = "snapshot-"
+SUPERSEDED = "_superseded-"
+# Bytes collected before a row group is written.
+ROW_GROUP_BYTES = 128 << 20
 
 
-def geo_metadata(geometry_col: str = "geometry", bbox_col: str | None = "bbox") -> dict:
-    """GeoParquet 1.1 file metadata for one WKB column in longitude/latitude (OGC:CRS84)."""
+def geo_metadata(geometry_col: str = "geometry", bbox_col: str | None = None) -> dict:
+    """GeoParquet 1.1 file metadata for one WKB column in longitude/latitude (OGC:CRS84).
+
+    ``bbox_col`` names a column that holds the true box of every geometry;
+    readers skip rows by it, so a column with missing or wrong boxes must not
+    be named.
+    """
     col = {"encoding": "WKB", "geometry_types": ["Polygon", "MultiPolygon"]}
     if bbox_col:
         col["covering"] = {
@@ -60,55 +68,73 @@ def _filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _task_writer(staging: dict[str, str], key_col: str | None, meta: bytes, run: str):
+class _File:
+    """One output file, written in large row groups."""
+
+    def __init__(self, directory: str, name: str, schema: pa.Schema):
+        fs, root = _filesystem(directory)
+        fs.create_dir(root, recursive=True)
+        self.name, self.rows, self._waiting, self._bytes = name, 0, [], 0
+        self._writer = pq.ParquetWriter(f"{root}/{name}", schema, filesystem=fs, compression="zstd")
+
+    def add(self, part: pa.Table) -> None:
+        self._waiting.append(part.replace_schema_metadata(self._writer.schema.metadata))
+        self.rows += part.num_rows
+        self._bytes += part.nbytes
+        if self._bytes >= ROW_GROUP_BYTES:
+            self.flush()
+
+    def flush(self) -> None:
+        if self._waiting:
+            group = pa.concat_tables(self._waiting)
+            self._writer.write_table(group, row_group_size=group.num_rows or None)
+            self._waiting, self._bytes = [], 0
+
+    def close(self) -> None:
+        self.flush()
+        self._writer.close()
+
+
+def _task_writer(targets: dict[str | None, str], key_col: str | None, meta: bytes, run: str):
     """mapInArrow function: write this task's rows, one file per key value, and yield the file names."""
 
     def write(batches):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        tag = f"{ctx.partitionId():05d}-{ctx.attemptNumber()}-{run}" if ctx else f"00000-0-{run}"
-        writers: dict = {}
-        counts: dict = {}
+        name = f"part-{run}-{ctx.partitionId():05d}-{ctx.attemptNumber()}.parquet" if ctx else f"part-{run}.parquet"
+        files: dict[str | None, _File] = {}
         for batch in batches:
             table = pa.Table.from_batches([batch])
             if key_col is None:
                 groups = [(None, table)]
             else:
                 keys = table.column(key_col).unique().to_pylist()
-                groups = [(k, table.filter(pa.compute.equal(table.column(key_col), k))) for k in keys]
+                groups = [(k, table.filter(pa.compute.equal(table.column(key_col), k)).drop_columns([key_col])) for k in keys]
             for key, part in groups:
-                if key_col is not None:
-                    part = part.drop_columns([key_col])
-                if key not in writers:
-                    fs, root = _filesystem(staging[key if key_col else None])
-                    fs.create_dir(root, recursive=True)
-                    path = f"{root}/part-{tag}.parquet"
-                    schema = part.schema.with_metadata({b"geo": meta})
-                    writers[key] = (pq.ParquetWriter(path, schema, filesystem=fs, compression="zstd"), path)
-                    counts[key] = 0
-                w, _ = writers[key]
-                w.write_table(part.replace_schema_metadata(w.schema.metadata))
-                counts[key] += part.num_rows
-        keys_out, files, rows = [], [], []
-        for key, (w, path) in writers.items():
-            w.close()
-            keys_out.append(key)
-            files.append(path.rsplit("/", 1)[-1])
-            rows.append(counts[key])
+                if key not in files:
+                    for other in files.values():  # rows come sorted by key: earlier ones are complete
+                        other.flush()
+                    files[key] = _File(targets[key], name, part.schema.with_metadata({b"geo": meta}))
+                files[key].add(part)
+        for f in files.values():
+            f.close()
         if files:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys_out, pa.string()), pa.array(files, pa.string()), pa.array(rows, pa.int64())],
+                [pa.array(list(files), pa.string()), pa.array([f.name for f in files.values()]), pa.array([f.rows for f in files.values()], pa.int64())],
                 names=["key", "file", "rows"],
             )
 
     return write
 
 
-def _next_snapshot(spark: SparkSession, table: str, run: str) -> str:
-    seen = [n for n in storage.list_names(spark, table) if n.startswith(SNAPSHOT_PREFIX)]
-    nums = [int(n.split("-")[1]) for n in seen if n.split("-")[1].isdigit()]
-    return f"{SNAPSHOT_PREFIX}{(max(nums) + 1 if nums else 1):06d}-{run}"
+def _set_aside(spark: SparkSession, table: str, names: list[str], run: str) -> None:
+    def move(name: str) -> None:
+        if not storage.rename(spark, f"{table}/{name}", f"{table}/{SUPERSEDED}{run}-{name.lstrip('_')}"):
+            raise OSError(f"could not set aside {table}/{name}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(move, names))
 
 
 def write_geoparquet_tables(
@@ -116,75 +142,71 @@ def write_geoparquet_tables(
     targets: dict,
     key_col: str | None = None,
     geometry_col: str = "geometry",
+    bbox_col: str | None = None,
 ) -> dict:
     """Write ``df`` as GeoParquet: one table, or one table per value of ``key_col``.
 
     ``targets`` maps each key value (``None`` for a single table) to its
-    table directory.  Every target gets a new committed snapshot, empty
-    when no rows carry its key.  Returns {key: rows written}.
+    table directory, whose contents are replaced; a table without rows gets
+    one empty file.  ``df`` may read the tables that it replaces.  Returns
+    {key: rows written}.
     """
     spark = df.sparkSession
     run = uuid.uuid4().hex[:12]
-    staging = {k: f"{t.rstrip('/')}/_staging-{run}" for k, t in targets.items()}
-    bbox_col = "bbox" if "bbox" in df.columns else None
+    targets = {k: t.rstrip("/") for k, t in targets.items()}
     meta = json.dumps(geo_metadata(geometry_col, bbox_col)).encode()
     out_cols = [c for c in df.columns if c != key_col]
     if key_col is not None:
         df = df.withColumn(key_col, F.col(key_col).cast("string"))
-    written = df.mapInArrow(_task_writer(staging, key_col, meta, run), "key string, file string, rows long")
+    written = df.mapInArrow(_task_writer(targets, key_col, meta, run), "key string, file string, rows long")
     # One row per task and key: bounded by the number of partitions, not by the data.
     produced = written.collect()
     result = {}
     for key, table in targets.items():
-        table = table.rstrip("/")
-        snap = f"{table}/{_next_snapshot(spark, table, run)}"
-        storage.mkdirs(spark, snap)
-        mine = [r for r in produced if r["key"] == (key if key_col else None)]
-        for r in mine:
-            storage.rename(spark, f"{staging[key]}/{r['file']}", f"{snap}/{r['file']}")
+        mine = {r["file"]: r["rows"] for r in produced if r["key"] == key}
         if not mine:
-            _write_empty(spark, df.select(*out_cols), snap, meta)
-        storage.write_marker(spark, snap)
-        storage.delete(spark, staging[key])
+            storage.mkdirs(spark, table)
+            mine = {_write_empty(df.select(*out_cols), table, meta, run): 0}
+        there = storage.list_names(spark, table)
+        own = [n for n in there if n.startswith(f"part-{run}")]
+        for name in own:
+            if name not in mine:  # left by an attempt that failed in this run
+                storage.delete(spark, f"{table}/{name}")
+        # The marker goes first, so that no reader takes the mixture for a finished table.
+        old = [n for n in there if n not in own and (n == storage.SUCCESS or not n.startswith(("_", ".")))]
+        _set_aside(spark, table, [n for n in old if n == storage.SUCCESS], run)
+        _set_aside(spark, table, [n for n in old if n != storage.SUCCESS], run)
         storage.write_marker(spark, table)
-        result[key] = sum(r["rows"] for r in mine)
+        spark.catalog.refreshByPath(table)  # cached tables must not go on serving the old rows
+        result[key] = sum(mine.values())
     return result
 
 
-def _write_empty(spark: SparkSession, df: DataFrame, snap: str, meta: bytes) -> None:
+def _write_empty(df: DataFrame, table: str, meta: bytes, run: str) -> str:
     """An empty table still gets one valid file carrying the schema and the geo metadata."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
     schema = to_arrow_schema(df.schema).with_metadata({b"geo": meta})
-    fs, root = _filesystem(snap)
-    pq.write_table(schema.empty_table(), f"{root}/part-empty.parquet", filesystem=fs)
+    fs, root = _filesystem(table)
+    name = f"part-{run}-empty.parquet"
+    pq.write_table(schema.empty_table(), f"{root}/{name}", filesystem=fs)
+    return name
 
 
 def write_geoparquet(df: DataFrame, table: str, geometry_col: str = "geometry") -> int:
-    """Write one GeoParquet table (a new committed snapshot); returns the rows written."""
+    """Write one GeoParquet table in place of its old contents; returns the rows written."""
     return write_geoparquet_tables(df, {None: table}, None, geometry_col)[None]
 
 
-def committed_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest committed snapshot of a table, or None."""
-    table = table.rstrip("/")
-    snaps = sorted(n for n in storage.list_names(spark, table) if n.startswith(SNAPSHOT_PREFIX))
-    for name in reversed(snaps):
-        if storage.is_committed(spark, f"{table}/{name}"):
-            return f"{table}/{name}"
-    return None
-
-
 def read_geoparquet(spark: SparkSession, table: str, schema=None, bbox: tuple | None = None) -> DataFrame:
-    """Read a GeoParquet table: its newest committed snapshot, or the directory itself when it has none.
+    """Read a table written here or by any other Parquet writer.
 
     With ``bbox`` = (min_lon, min_lat, max_lon, max_lat), keep rows whose
     ``bbox`` covering column overlaps it (closed); the test is pushed into
     the Parquet scan, so row groups outside the box are skipped.
     """
-    path = committed_snapshot(spark, table) or table
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
+    df = reader.parquet(table)
     if bbox is not None:
         from plinth.sources.tables import box_filter
 

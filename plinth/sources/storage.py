@@ -84,6 +84,12 @@ def list_names(spark: SparkSession, directory: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of a file, or of each file in a directory."""
+    fs, p = _fs(spark, path)
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p))
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

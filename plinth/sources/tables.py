@@ -126,18 +126,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small scan over the cluster's cores before CPU-heavy geometry work.
+SCAN_PARTITIONS = "plinth.scan.partitions"
 
-    A large input already arrives in many splits and is left alone (no
-    shuffle); a small file that Spark reads as one split is redistributed
-    round-robin so all cores share the geometry math.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan out to as many tasks as the session setting ``plinth.scan.partitions`` says.
+
+    Off by default: a layer of many files or row groups already arrives in
+    many splits.  Set it for a table kept in a single row group, which Spark
+    reads in one task.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def footprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,11 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 def test_readonly_rule_cases(spark):
     # Made-up SQL requests for the test.
     texts = [
-        ("SELECT * from Buildings", True, "SELECT"),
-        ("  WITH x AS (SELECT 1) SELECT * FROM x  ", True, "WITH"),
-        ("CREATE TABLE x (a INT)", False, "CREATE"),
-        ("DROP TABLE buildings", False, "DROP"),
-        ("INSERT INTO x VALUES (1)", False, "INSERT"),
+        ("select avg(height) FROM buildings_perth", True, "SELECT"),
+        ("\t with tall AS (SELECT id FROM buildings_perth WHERE height > 9) TABLE tall ", True, "WITH"),
+        ("create view low_rise AS SELECT 7", False, "CREATE"),
+        ("Drop VIEW IF EXISTS low_rise", False, "DROP"),
+        ("insert OVERWRITE low_rise SELECT 8", False, "INSERT"),
         ("WITH x AS (SELECT 1 a) INSERT INTO t SELECT * FROM x", True, "WITH"),
         ("(SELECT 1)", False, "(SELECT"),
         ("EXPLAIN SELECT 1", False, "EXPLAIN"),

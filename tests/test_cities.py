@@ -1,6 +1,7 @@
 """City builds, GeoParquet round trips, views and the read-only SQL runner."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,24 +53,39 @@ def test_geoparquet_round_trip(spark, small, scratch_dir):
     a = sorted((r["id"], r["version"], bytes(r["geometry"] or b"")) for r in back.collect())
     b = sorted((r["id"], r["version"], bytes(r["geometry"] or b"")) for r in enriched.collect())
     assert a == b
-    snap = GP.committed_snapshot(spark, out)
-    files = [f for f in spark.sparkContext._jvm.java.io.File(snap).list() if f.endswith(".parquet")]
-    assert files
-    meta = pq.read_metadata(f"{snap}/{files[0]}").metadata
+    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert files and os.path.exists(f"{out}/_SUCCESS")
+    meta = pq.read_metadata(f"{out}/{files[0]}").metadata
     geo = json.loads(meta[b"geo"])
     assert geo["primary_column"] == "geometry" and geo["columns"]["geometry"]["encoding"] == "WKB"
-    # A second write commits a newer snapshot; readers see only the new rows.
+    # A second write takes the place of the first, for any reader of Parquet directories.
     again = cities.write_enriched_city(spark, small, "sydney", out_dir=out)
-    assert again.count() == back.count()
-    assert GP.committed_snapshot(spark, out) != snap
+    assert again.count() == spark.read.parquet(out).count() == len(a)
+    assert not set(files) & set(os.listdir(out))
+
+
+def test_tables_of_other_writers_are_kept_and_merged(spark, small, scratch_dir):
+    root = f"{scratch_dir}/other"
+    target = cities.resolve(spark.read.parquet(f"{small}/cities.parquet").filter("city = 'sydney'").first()["enriched_file"], root)
+    cut = cities.S.enrich(layer.extract_region(spark, small, "sydney")).select(
+        *spark.read.parquet(f"{small}/footprints.parquet").columns, *cities.ENRICHED_COLUMNS
+    )
+    own = cut.limit(3).withColumn("id", F.concat(F.lit("own-"), F.monotonically_increasing_id()))
+    newer = cut.orderBy("id").limit(1).withColumn("version", F.lit(1000))
+    own.unionByName(newer).write.parquet(target)
+    assert cities.build_city(spark, small, "sydney", store_root=root).count() == 4
+    merged = cities.upsert_city_release(spark, small, "sydney", store_root=root)
+    assert merged.filter("id like 'own-%'").count() == 3
+    assert merged.filter("version = 1000").count() == 1
+    assert merged.count() == cut.select("id").distinct().count() + 3
 
 
 def test_upsert_is_idempotent(spark, small, scratch_dir):
     store = f"{scratch_dir}/rel"
-    once = cities.upsert_city_release(spark, small, store_root=store)
-    twice = cities.upsert_city_release(spark, small, store_root=store)
-    a = sorted(tuple(r) for r in once.select("id", "version").collect())
-    b = sorted(tuple(r) for r in twice.select("id", "version").collect())
+    a, b = (
+        sorted(tuple(r) for r in cities.upsert_city_release(spark, small, store_root=store).select("id", "version").collect())
+        for _ in range(2)
+    )
     assert a == b and len(a) == len({k for k, _ in a})
 
 
@@ -95,6 +111,17 @@ def test_run_sql(spark, small, scratch_dir):
     assert limited.count() == 5
 
 
+def test_run_sql_reads_comments_and_leaves_views_alone(spark, small, scratch_dir):
+    store = f"{scratch_dir}/views"
+    cities.build_city(spark, small, "sydney", store_root=store)
+    before = sorted(map(tuple, reports.heat_proxy_of(spark.table("buildings_sydney")).collect()))
+    # Made-up query texts for the test.
+    texts = ["SELECT 'a--b#c;' AS x; -- done", "# note\nSELECT 'a--b#c;' AS x", "/* ; */ SELECT 'a--b#c;' AS x ;"]
+    assert [cities.run_sql(spark, small, t, store_root=store).first()["x"] for t in texts] == ["a--b#c;"] * 3
+    assert sorted(map(tuple, reports.heat_proxy_of(spark.table("buildings_sydney")).collect())) == before
+    assert all(r[2] is not None for r in before)
+
+
 def test_describe_cities(spark, small, scratch_dir):
     df = cities.describe_cities(spark, small, store_root=f"{scratch_dir}/d")
     cols = {(r["city"], r["column"]) for r in df.collect()}
