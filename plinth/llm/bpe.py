@@ -82,18 +82,18 @@ class OffsetTable:
 class Codec:
     """Encoder and decoder for a lower-casing, word-end-marking BPE vocabulary in JSON.
 
-    ``remembered`` bounds the words whose encoding is kept in memory; it
-    changes speed, never results.
+    ``remembered`` bounds the words, pieces and pairs that are kept in
+    memory, about 100 MB at 100,000; it changes speed, never results.
     """
 
-    def __init__(self, spec: dict, remembered: int = 400_000):
+    def __init__(self, spec: dict, remembered: int = 100_000):
         model = spec["model"]
         vocab: dict[str, int] = model["vocab"]
         suffix = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._words = _Remembered(self._encode_word, remembered)
         self._pieces_known = _Remembered(self._encode_piece, remembered)
-        self._compatible = _Remembered(lambda pair: self._survives(*pair), 4 * remembered)
+        self._compatible = _Remembered(lambda pair: self._survives(*pair), remembered)
         self._byte = byte_symbols()
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
