@@ -69,12 +69,12 @@ def test_repeated_windows_and_lines():
         windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
         covered = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(i, i + 8)}
         assert line_rules.repeated_words([w.encode() for w in words]) == len(covered)
-    text = "A b.\n \nA b.\nA b. \n x #*"
-    assert line_rules.judge(text)[:5] == (8, 14, 2, 1, 0)
+    text = "A b.\n \nA b.\nA b. \n\u00a0x #*"
+    assert line_rules.judge(text)[:5] == (8, 13, 2, 1, 0)  # a no-break space doesn't separate words
 
 
 def test_line_rules_keep_prose_and_reject_page_furniture():
-    prose = "\n".join(f"The {w} river rose again in spring, and people moved their boats up the bank." for w in ("old", "wide", "cold"))
+    prose = "The old river rose again in spring.\nPeople moved their boats up the bank, as they did every year.\nNobody was surprised, and work went on."
     assert line_rules.judge(prose)[5:] == (False, True, prose)
     mixed = line_rules.judge(f"{prose}\nHome | News | Sport | Contact | About\nSubscribe to our letter")
     assert mixed[6] and mixed[7] == prose
