@@ -381,9 +381,9 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buildings per km2 in every zone, each building counted in the zones strictly holding its centroid."""
-    fp = S.with_centroid(S.keep_located(decoded_footprints(spark, data_dir))).select("centroid_lon", "centroid_lat")
+def _centroids_in_zones(spark: SparkSession, data_dir: str, zones: DataFrame, *columns: str) -> DataFrame:
+    """Pairs of prepared zones and the footprints whose centroid lies strictly inside, with ``columns`` of the latter."""
+    fp = S.with_centroid(S.keep_located(decoded_footprints(spark, data_dir))).select("centroid_lon", "centroid_lat", *columns)
     fp = fp.withColumn(
         "_pbox",
         F.struct(
@@ -391,11 +391,22 @@ def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("centroid_lat").alias("ymin"), F.col("centroid_lat").alias("ymax"),
         ),
     )
-    zones = T.zones(spark, data_dir)
-    z = R.prepared_zones(zones.select("zone_id", "geometry"))
     inside = G.point_in_geom("centroid_lon", "centroid_lat", "_zgeom", closed=False)
-    pairs = R.box_join(fp, z, "_pbox", "_zbox", exact=inside)
-    counts = pairs.groupBy("zone_id").agg(F.count(F.lit(1)).alias("buildings"))
+    return R.box_join(fp, zones, "_pbox", "_zbox", exact=inside)
+
+
+def zone_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings of every zone by class, null included, with each class's share of the zone."""
+    z = R.prepared_zones(T.zones(spark, data_dir).select("zone_id", "zone", "geometry"))
+    counts = _centroids_in_zones(spark, data_dir, z, "class").groupBy("zone_id", "zone", "class").agg(F.count(F.lit(1)).alias("buildings"))
+    share = F.col("buildings") / F.sum("buildings").over(Window.partitionBy("zone_id"))
+    return counts.withColumn("share", share)
+
+
+def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings per km2 in every zone, each building counted in the zones strictly holding its centroid."""
+    z = R.prepared_zones(T.zones(spark, data_dir).select("zone_id", "geometry"))
+    counts = _centroids_in_zones(spark, data_dir, z).groupBy("zone_id").agg(F.count(F.lit(1)).alias("buildings"))
     zc = S.with_centroid(z, "_zgeom", "_zlon", "_zlat")
     zc = S.with_utm_epsg(zc, "_zlon", "_zlat", "_epsg")
     zc = zc.withColumn("area_km2", F.expr(S.projected_area_expr("_zgeom", "_epsg")) / F.lit(1e6))

@@ -155,3 +155,14 @@ def test_quarantine_counts(spark, odd, scratch_dir):
     clean = spark.read.parquet(f"{scratch_dir}/q/clean").count()
     quarantined = spark.read.parquet(f"{scratch_dir}/q/quarantine").count()
     assert clean + quarantined == T.footprints(spark, odd).count()
+
+
+def test_zone_class_mix_adds_up_to_zone_density(spark, small):
+    mix = reports.zone_class_mix(spark, small).collect()
+    density = {r["zone_id"]: r["buildings"] for r in reports.zone_density(spark, small).collect() if r["buildings"]}
+    total, share = {}, {}
+    for r in mix:
+        total[r["zone_id"]] = total.get(r["zone_id"], 0) + r["buildings"]
+        share[r["zone_id"]] = share.get(r["zone_id"], 0) + r["share"]
+    assert total == density and all(abs(s - 1) < 1e-9 for s in share.values())
+    assert any(r["class"] is None for r in mix) and len({(r["zone_id"], r["class"]) for r in mix}) == len(mix)
