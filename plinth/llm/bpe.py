@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding with a given vocabulary.
 
 A word is encoded without replaying its merges.  An Aho-Corasick automaton
-over the vocabulary finds every token that occurs in the word; the encoder
-takes the longest one at each position and goes back to a shorter one when
-a pair of neighbours could not stand side by side in a merged word.  Whether
+over the vocabulary finds the longest token at a position, and a table leads
+from each token to the next shorter one that begins alike.  The encoder takes
+the longest and goes back to a shorter one when a pair of neighbours could
+not stand side by side in a merged word.  Whether
 a pair can is read from the order of the merges, and remembered.  A position
 that has failed is never tried again, so the time is linear in the word.
 
@@ -82,19 +83,20 @@ class OffsetTable:
 class Codec:
     """Encoder and decoder for a lower-casing, word-end-marking BPE vocabulary in JSON.
 
-    ``remembered`` bounds the words, pieces and pairs that are kept in
-    memory, about 100 MB at 100,000; it changes speed, never results.
+    ``remembered`` bounds the words and the pieces that are kept in memory,
+    and half of it the pairs, about 100 MB at 250,000; it changes speed,
+    never results.
     """
 
-    def __init__(self, spec: dict, remembered: int = 100_000):
+    def __init__(self, spec: dict, remembered: int = 250_000):
         model = spec["model"]
         vocab: dict[str, int] = model["vocab"]
         suffix = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._words = _Remembered(self._encode_word, remembered)
         self._pieces_known = _Remembered(self._encode_piece, remembered)
-        self._compatible = _Remembered(lambda pair: self._survives(*pair), remembered)
-        self._byte = byte_symbols()
+        self._compatible = _Remembered(lambda pair: self._survives(*pair), remembered // 2)
+        self._byte = "".join(byte_symbols())
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -105,14 +107,23 @@ class Codec:
             self.rank[left, right] = rank
             self.parts.setdefault(whole, (left, right, rank))
 
-        self._automaton = ahocorasick.Automaton()
+        candidates: dict[str, int] = {}
         for token, i in vocab.items():
             made = self.parts.get(i)
             # A token that merging would never produce from its own letters is no candidate.
             if made is None or self._survives(made[0], made[1], made[2]):
                 text = token[: -len(suffix)] + _END if token.endswith(suffix) and token != suffix else token
-                self._automaton.add_word(text, (len(text), i))
+                candidates[text] = i
+        self._automaton = ahocorasick.Automaton()
+        for text, i in candidates.items():
+            self._automaton.add_word(text, i)
         self._automaton.make_automaton()
+        self._size = {i: len(text) for text, i in candidates.items()}
+        self._widest = max(self._size.values())
+        self._shorter: dict[int, int | None] = {}
+        for text, i in candidates.items():
+            alike = (candidates.get(text[:n]) for n in range(len(text) - 1, 0, -1))
+            self._shorter[i] = next((t for t in alike if t is not None), None)
 
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         ordered = [names.get(i, "") for i in range(max(names) + 1)]
@@ -140,25 +151,29 @@ class Codec:
             else:
                 right, right_gone = b[0], b[2]
 
+    def _longest(self, text: str, at: int) -> int | None:
+        """The longest token at a position.  Every byte is a token, so the first match starts there."""
+        return next(self._automaton.iter_long(text[at : at + self._widest]), (0, None))[1]
+
     def _encode_piece(self, piece: str) -> bytes:
         """Packed ids of one piece between word borders."""
-        text = "".join(map(self._byte.__getitem__, piece.encode())) + _END
-        choices: list[list[tuple[int, int]]] = [[] for _ in text]
-        for last, (size, token) in self._automaton.iter(text):
-            choices[last - size + 1].append((size, token))  # the longest comes last
+        text = piece.encode().decode("latin-1").translate(self._byte) + _END
+        size, shorter, compatible = self._size, self._shorter, self._compatible
         path: list[int] = []
         ends, failed = [0], set()
-        while (at := ends[-1]) < len(text):
-            while choices[at]:
-                size, token = choices[at].pop()
-                if at + size not in failed and (not path or self._compatible[path[-1], token]):
-                    path.append(token)
-                    ends.append(at + size)
-                    break
-            else:
+        token = self._longest(text, 0)
+        while ends[-1] < len(text):
+            at = ends[-1]
+            while token is not None and (at + size[token] in failed or (path and not compatible[path[-1], token])):
+                token = shorter[token]
+            if token is None:
                 failed.add(at)
-                path.pop()
                 ends.pop()
+                token = shorter[path.pop()]
+            else:
+                path.append(token)
+                ends.append(at + size[token])
+                token = self._longest(text, ends[-1])
         return array("i", path).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
