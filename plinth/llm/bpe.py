@@ -203,6 +203,11 @@ def codec(spec: str) -> Codec:
     return Codec(json.loads(spec))
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 class Tokenizer:
     """Encodes and decodes columns with the vocabulary file at ``path``, which only the driver reads."""
 
@@ -216,13 +221,24 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            ids = [codec(spec.value).encode(t.as_py() or "") for t in texts]
-            offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            return _id_lists([codec(spec.value).encode(t.as_py() or "") for t in texts])
 
         # Evaluated once where it stands, however many expressions use the ids.
         return encoded.asNondeterministic()(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of ``token_ids`` and the text ``decoded`` from them, in one pass through Python."""
+        spec = self._spec
+
+        @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+        def both(texts: pa.Array) -> pa.Array:
+            known = codec(spec.value)
+            ids = [known.encode(t.as_py() or "") for t in texts]
+            decoded = pa.array(map(known.decode, ids), pa.string())
+            return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["token_ids", "decoded"])
+
+        return both.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The text of an array of token ids."""
         spec = self._spec
@@ -241,8 +257,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     Repeated rows each get their own result.
     """
     tokenizer = Tokenizer(docs.sparkSession, vocabulary)
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("token_ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
+    return docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("_both")).select("doc_id", "_both.*")
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
