@@ -46,6 +46,10 @@ BOILERPLATE_NAMES = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
+# Names of page parts that also stand in the class of an element around the whole page, as in "with-sidebar".
+LAYOUT_NAMES = frozenset("banner header menu nav navbar navigation sidebar toolbar".split())
+# What visitors write is never the page's own text, though it may stand in articles.
+COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply".split())
 
 
 @dataclass(frozen=True)
@@ -73,25 +77,89 @@ class Block:
     heading: bool
 
 
-def _evidence(tag: str, attributes: str, inside_content: bool) -> tuple[bool, bool]:
-    """Whether an element marks boilerplate, and whether it marks content."""
+@dataclass
+class Element:
+    """What the markup of one element says, and how many characters of unlinked text lie in it."""
+
+    parent: int
+    boilerplate: bool = False
+    content: bool = False
+    # A boilerplate mark that an element around the page's text may carry too.
+    layout: bool = False
+    comments: bool = False
+    text: int = 0
+    # The part of ``text`` that lies in content elements.
+    content_text: int = 0
+
+
+def _evidence(tag: str, attributes: str, inside_content: bool) -> tuple[bool, bool, bool, bool]:
+    """Whether an element marks boilerplate and content, whether the first is a layout mark, and whether it holds comments."""
     bad, good = tag in BOILERPLATE_TAGS or (tag == "header" and not inside_content), tag in CONTENT_TAGS
+    layout, comments = tag == "form", False
     if attributes and tag not in ("html", "body"):
         names = {n.lower() for m in _NAMING.finditer(attributes) for n in _NAME.findall(m[1] or m[2] or m[3] or "")}
-        named_bad, named_good = not names.isdisjoint(BOILERPLATE_NAMES), not names.isdisjoint(CONTENT_NAMES)
+        marks, named_good = names & BOILERPLATE_NAMES, not names.isdisjoint(CONTENT_NAMES)
         # "content-with-sidebar" says nothing either way.
-        bad, good = bad or (named_bad and not named_good and not good), good or (named_good and not named_bad)
-    return bad, good
+        if marks and not named_good and not good:
+            layout = marks <= LAYOUT_NAMES and (layout or not bad)
+            bad, comments = True, not marks.isdisjoint(COMMENT_NAMES)
+        good = good or (named_good and not marks)
+    return bad, good, layout, comments
+
+
+def _marks(elements: list[Element]) -> list[tuple[bool, bool]]:
+    """Whether each element lies in boilerplate, and whether in content; parents stand before their children.
+
+    Most often a boilerplate mark holds for all that is inside.  But a form
+    or a layout class around most of the text says nothing about it, and
+    content elements outweigh a mark around them when they hold most of the
+    text.  Comment sections always stay boilerplate.
+    """
+    # Text that may be content: outside boilerplate, in layout elements, or in content elements.
+    possible = 0
+    state = [(False, False)] * len(elements)
+    for i, e in enumerate(elements):
+        comments, closed = state[e.parent]
+        comments = comments or e.comments
+        closed = comments or (e.boilerplate and not e.layout) or (closed and not e.content)
+        state[i] = comments, closed
+        possible += 0 if closed else e.text
+    outweighed = set()
+    for i in range(len(elements) - 1, 0, -1):
+        e, parent = elements[i], elements[elements[i].parent]
+        if e.content:
+            e.content_text = e.text
+        if e.boilerplate:
+            if e.layout and 2 * e.text > possible:
+                e.boilerplate = False
+            elif not e.comments and 2 * e.content_text > possible:
+                outweighed.add(i)
+                e.text = e.content_text
+            else:
+                continue
+        parent.text += e.text
+        parent.content_text += e.content_text
+    # Inside boilerplate, inside content, and whether a content element ends the boilerplate.
+    inside = [(False, False, False)] * len(elements)
+    for i, e in enumerate(elements):
+        bad, good, open_ = inside[e.parent]
+        if e.boilerplate:
+            bad, open_ = True, i in outweighed and (open_ or not bad)
+        if e.content and open_:
+            bad = False
+        inside[i] = bad, good or e.content, open_
+    return [(bad, good) for bad, good, _ in inside]
 
 
 def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
     """Text blocks of a page in order: text between block-level tags, with white space collapsed."""
     out: list[Block] = []
-    # Open elements: tag, number, whether inside boilerplate and inside content.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    elements = [Element(0)]
+    # Open elements: tag, number and whether inside content.
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
     open_tags: Counter[str] = Counter()
     pieces: list[str] = []
-    linked, links, at, number = 0, 0, 0, 0
+    linked, links, at = 0, 0, 0
     heading = False
 
     def leave(depth: int) -> None:
@@ -103,9 +171,9 @@ def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                _, parent, bad, good = next(e for e in reversed(stack) if e[0] not in INLINE)
-                markup = costs.boilerplate_markup if bad else costs.content_markup if good else 0.0
-                out.append(Block(text, parent, markup, min(1.0, linked / len(text)), heading))
+                parent = next(e[1] for e in reversed(stack) if e[0] not in INLINE)
+                elements[parent].text += max(0, len(text) - linked)
+                out.append(Block(text, parent, 0.0, min(1.0, linked / len(text)), heading))
             pieces.clear()
         linked = 0
 
@@ -136,10 +204,10 @@ def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
                 if stack[depth][0] == "p" or (tag == stack[depth][0] == "li"):
                     leave(depth)
-            number += 1
-            bad, good = stack[-1][2:]
-            own_bad, own_good = _evidence(tag, m["attributes"], good)
-            stack.append((tag, number, bad or own_bad, good or own_good))
+            _, parent, inside_content = stack[-1]
+            marks = _evidence(tag, m["attributes"], inside_content)
+            stack.append((tag, len(elements), inside_content or marks[1]))
+            elements.append(Element(parent, *marks))
             open_tags[tag] += 1
         if tag == "a":
             links = 0 if m["close"] else 1
@@ -148,6 +216,10 @@ def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
             heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6") and not m["close"]
     add(html[at:])
     end_block()
+    marked = _marks(elements)
+    for block in out:
+        bad, good = marked[block.parent]
+        block.markup = costs.boilerplate_markup if bad else costs.content_markup if good else 0.0
     return out
 
 

@@ -107,6 +107,18 @@ def test_main_text_of_marked_and_plain_pages():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_inside_forms_and_layout_elements():
+    text = "The river rose again in spring and stayed high.\nPeople moved their boats up the bank, as they did every year."
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    comments = f"<div id='comments'><article><p>{'I liked this very much, thank you. ' * 30}</p></article></div>"
+    teaser = "<aside><div class='content'><p>Another story that you may like to read.</p></div></aside>"
+    for wrapper in ("<form id='page'>{}</form>", "<div class='layout with-sidebar'>{}</div>", "<form><div class='has-nav'>{}</div></form>"):
+        for inner in (f"<article>{body}</article>", f"<div>{body}</div>"):
+            page = wrapper.format(f"<nav><a href='/'>Home</a></nav>{inner}{teaser}{comments}<footer>All about this site.</footer>")
+            assert main_text.main_text(f"<body>{page}</body>") == text
+    assert main_text.main_text(f"<div class='promo-page'><p>Buy one today.</p><article>{body}</article></div>") == text
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(3)
     for _ in range(300):
