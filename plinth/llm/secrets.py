@@ -29,11 +29,17 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-# Character classes with the entropy, in bits, that a window of each must exceed.  A random
-# window of 20 has about 3.3 bits over 16 digits and 4.1 over 64; words have less.
+# Words and short numbers run together, as in "covid19vaccinenews": no letters alone between digits, no long run of consonants.
+_JOINED_WORDS = re.compile(r"(?!.*(?:[b-df-hj-np-tv-xz]{5}|[0-9]{5}|(?<![a-z])[a-z]{1,3}(?![a-z]))).*", re.I)
+_NOTHING = re.compile(r"(?!)")
+# Character classes with the entropy, in bits, that a window of each must exceed, and runs of each that are
+# harmless all the same.  The limits let through about 99 of 100 random strings of 20 characters in hexadecimal
+# and one letter case; over 64 characters a random window has 4.1 bits on average.  Words have less.
 CLASSES = (
-    (re.compile(r"[0-9A-F]{20,}|[0-9a-f]{20,}"), 2.9),
-    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.75),
+    (re.compile(r"[0-9A-F]{20,}|[0-9a-f]{20,}"), 2.9, _NOTHING),
+    (re.compile(r"[a-z0-9]{20,}"), 3.4, _JOINED_WORDS),
+    (re.compile(r"[A-Z0-9]{20,}"), 3.3, _JOINED_WORDS),
+    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.75, _NOTHING),
 )
 # Strings that look random and aren't secret: words with joints, identifiers in paths, ordered alphabets.
 ALLOWED = (
@@ -75,15 +81,45 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def _allowed(text: str) -> bool:
+    return any(a.fullmatch(text) for a in ALLOWED)
+
+
+def _looks_random(text: str) -> bool:
+    """Whether an unbroken string has a window of high entropy that the allow-list doesn't explain.
+
+    A window within one part of a path is explained by that part only, so
+    that a folder's name doesn't excuse the key behind it.  One that
+    crosses a slash is explained by the whole string.
+    """
+    whole = _allowed(text)
+    if whole and "/" not in text:
+        return False
+    parts: dict[int, bool] = {}
+    for letters, limit, harmless in CLASSES:
+        for run in letters.finditer(text):
+            if harmless.fullmatch(run[0]):
+                continue
+            for at, entropy in enumerate(entropies(run[0]), run.start()):
+                if entropy <= limit:
+                    continue
+                if text.find("/", at, at + WINDOW) >= 0:
+                    explained = whole
+                else:
+                    start = text.rfind("/", 0, at) + 1
+                    if start not in parts:
+                        parts[start] = _allowed(text[start:].split("/", 1)[0])
+                    explained = parts[start]
+                if not explained:
+                    return True
+    return False
+
+
 def random_strings(text: str) -> Iterator[tuple[int, int]]:
     """Spans of long strings with a window of high entropy, the allowed ones left out."""
     for m in CLASSES[-1][0].finditer(text):
-        if any(a.fullmatch(m[0]) for a in ALLOWED):
-            continue
-        for letters, limit in CLASSES:
-            if any(e > limit for run in letters.finditer(m[0]) for e in entropies(run[0])):
-                yield m.span()
-                break
+        if _looks_random(m[0]):
+            yield m.span()
 
 
 def find_secrets(text: str | None) -> tuple[list, list]:

@@ -62,6 +62,19 @@ def test_secrets():
         assert secrets.find_secrets(harmless) == ([], [])
 
 
+def test_random_strings_of_one_letter_case_and_in_paths():
+    # Made-up keys, drawn at random.
+    rng = random.Random(7)
+    for letters in ("abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"):
+        for length in (20, 24):
+            keys = ["".join(rng.choices(letters, k=length)) for _ in range(1000)]
+            assert sum(secrets.find_secrets(k)[1] != [] for k in keys) > 950
+    key = "q7Zt2LxV9bKw4NcR8yHd3MfJ"
+    assert secrets.find_secrets(f"/sample-app/{key}")[1] == [(0, 36, 3)]
+    for harmless in (f"/app/{key}example", "covid19vaccineinformation", "/sample-app/internationalisation/2024/list"):
+        assert secrets.find_secrets(harmless) == ([], [])
+
+
 def test_repeated_windows_and_lines():
     rng = random.Random(6)
     for _ in range(400):
