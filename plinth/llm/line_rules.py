@@ -8,6 +8,7 @@ counted beside them.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from operator import eq
 
@@ -28,6 +29,12 @@ STOCK_PHRASES = (
     "enable javascript", "follow us on", "log in to", "privacy policy", "read more", "share this",
     "sign up for", "skip to content", "subscribe to", "terms of service", "terms of use",
 )
+# Whole words only; a copyright notice and the start of a cookie notice belong to their phrase.
+_STOCK = re.compile(
+    r"(?<!\w)(?:(?:(?:©|\(c\)|copyright\b).{0,80}?)?\ball rights reserved|(?:(?:we|this site|this website) uses? )?cookies to|"
+    + "|".join(p for p in STOCK_PHRASES if p not in ("all rights reserved", "cookies to"))
+    + r")(?!\w)"
+)
 WINDOW = 8
 
 
@@ -40,8 +47,8 @@ class Rules:
     max_marks: float = 0.2
     # Share of words that are nothing but a separator, in lines with at least two of them.
     max_separators: float = 0.2
-    # Words of a line that may hold a stock phrase; longer lines may merely mention it.
-    stock_phrase_words: int = 30
+    # Share of the words of a line that may belong to stock phrases; prose may mention one.
+    max_stock_phrases: float = 0.4
     # Share of the words of a line that may repeat the word before them, in lines of 10 words or more.
     max_stutter: float = 0.4
     # Share of the words that a document may lose with its failed lines.
@@ -64,9 +71,9 @@ def line_fails(line: str, rules: Rules) -> bool:
         return True
     if len(words) >= 10 and sum(map(eq, words, words[1:])) > rules.max_stutter * len(words):
         return True
-    if len(words) <= rules.stock_phrase_words:
-        lower = line.lower()
-        return any(p in lower for p in STOCK_PHRASES)
+    lower = line.lower()
+    if any(p in lower for p in STOCK_PHRASES):
+        return sum(len(p.encode().split()) for p in _STOCK.findall(lower)) > rules.max_stock_phrases * len(words)
     return False
 
 

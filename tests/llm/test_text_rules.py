@@ -96,6 +96,24 @@ def test_line_rules_keep_prose_and_reject_page_furniture():
     assert line_rules.judge(None) == (0, 0, 0, 0, 0, True, False, "")
 
 
+def test_stock_phrases_fail_a_line_only_when_they_fill_much_of_it():
+    rules = line_rules.Rules()
+    for prose in (
+        "Analog in total darkness, the old clock went on.",
+        "Few historians still subscribe to this view of the war.",
+        "Children who read more books find school easier.",
+        "The court found that the privacy policy was too vague.",
+    ):
+        assert not line_rules.line_fails(prose, rules)
+    for furniture in (
+        "All rights reserved.", "© 2020 The River Company and its partners. All rights reserved.", "Click here",
+        "Privacy policy Terms of use Contact", "We use cookies to improve this site.", "Follow us on all channels",
+    ):
+        assert line_rules.line_fails(furniture, rules)
+    text = "The old river rose again in spring, and those who subscribe to the daily flood report moved their boats up the bank before the evening came."
+    assert line_rules.judge(text)[5:] == (False, True, text)
+
+
 def test_good_documents_keep_columns(spark):
     prose = "The old river rose again in spring, and people moved their boats up the bank before the evening came and it was dark."
     rows = [(1, prose, "kept"), (2, None, "x"), (3, f"{prose}\nClick here", "kept"), (3, f"{prose}\nClick here", "kept")]
