@@ -213,18 +213,41 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     have fingerprint 0 and are linked like any other.  A row without doc_id
     gets the component of its fingerprint.
     """
-    rows = storage.durable(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("code")))
-    codes = storage.durable(rows.groupBy("code").agg(F.min("doc_id").alias("id")))
+    rows = storage.durable(docs.select(F.col("doc_id").alias("id"), fingerprints(F.col("text"), shingle_words).alias("code")))
+    return _grouped(rows, max_bits).select(F.col("id").alias("doc_id"), F.col("code").alias("fingerprint"), "component_id")
+
+
+def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
+    """Add component_id, the smallest id that links reach, to checkpointed ``rows`` with id and code."""
+    codes = storage.durable(rows.groupBy("code").agg(F.min("id").alias("id")))
     known = codes.filter("id is not null")
     component = connected_components(known.select("id"), near_links(known, max_bits))
     by_code = codes.join(component, "id", "left").select("code", F.col("component").alias("component_id"))
-    return joins.lookup(rows, storage.durable(by_code), "code").select("doc_id", F.col("code").alias("fingerprint"), "component_id")
+    return joins.lookup(rows, storage.durable(by_code), "code")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group; columns stay as they are."""
-    kept = near_duplicates(docs, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of every near-duplicate group of ``docs``, that with the smallest doc_id; columns stay as they are.
+
+    Rows are grouped by numbers of their own, so rows without doc_id count
+    like any other; one is kept only where its group has no doc_id.  Of rows
+    that share doc_id and text, one is kept.
+    """
+    key = ["doc_id", "_text"]
+    text_hash = F.xxhash64("text").alias("_text")
+    code = fingerprints(F.col("text"), shingle_words).alias("code")
+    rows = storage.durable(docs.select(F.monotonically_increasing_id().alias("id"), "doc_id", text_hash, code))
+    distinct = _grouped(rows, max_bits).groupBy("component_id", *key).agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), *key, "n")).alias("first")
+    kept = storage.durable(distinct.groupBy("component_id").agg(first).select("first.*"))
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    out = tables.joined(keyed, kept.filter("n = 1").select(*key), key, "left_semi").select(docs.columns)
+    repeated = kept.filter("n > 1").select(*key)
+    if repeated.isEmpty():
+        return out
+    copies = tables.joined(keyed, repeated, key, "left_semi")
+    row = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("_row")
+    return out.unionByName(copies.groupBy(*key).agg(row).select("_row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

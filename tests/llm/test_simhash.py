@@ -70,3 +70,10 @@ def test_one_of_each_keeps_columns(spark):
     kept = simhash.one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [rows[1], rows[2]]
+
+
+def test_one_of_each_with_missing_and_repeated_ids(spark):
+    rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (None, "a b c d", "x"), (None, "only here and nowhere else", "y")]
+    rows += [(None, "twice without any id", "z")] * 2 + [(5, "one id for two texts", "v"), (5, "something entirely different again", "w")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[0], *rows[3:]}, key=str)
