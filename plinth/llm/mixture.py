@@ -4,8 +4,10 @@ Each source gets a budget of words.  A source that is smaller than its
 budget is taken whole as many times as fits; the rest of the budget is
 filled by sampling.  Every document draws an exponential key, divided by its
 quality weight (Efraimidis and Spirakis, "Weighted random sampling with a
-reservoir", 2006), and documents are taken in the order of their keys until
-the budget is used up; one more may fill a gap at its end.  The draw is a hash of the doc_id, so reruns agree.
+reservoir", 2006), and documents are taken in the order of their keys,
+passing over those that no longer fit, until none fits; one more may then
+bring the source nearer to its budget.  The draw is a hash of the doc_id, so
+reruns agree.
 """
 
 from __future__ import annotations
@@ -69,7 +71,12 @@ def _drawn(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def _plan(drawn: DataFrame, max_epochs: int) -> DataFrame:
-    """Per source: source_size, target, full epochs, the last draw of the sampled rest and the draw that fills it up."""
+    """Per source: source_size, target, full epochs, the steps that sample the rest and the draw that fills it up.
+
+    Each step takes documents no longer than its ``room``, in the order of
+    their draws up to ``last``, where the first one doesn't fit any more.
+    The next step goes on behind it with what room is left.
+    """
     sizes = drawn.groupBy("_source").agg(
         F.first("source").alias("source"), F.sum("_size").alias("source_size"), F.count(F.lit(1)).alias("_rows")
     )
@@ -78,23 +85,42 @@ def _plan(drawn: DataFrame, max_epochs: int) -> DataFrame:
     rest = F.greatest(F.col("target") - F.col("_epochs") * F.col("source_size"), F.lit(0.0))
     sources = storage.durable(sources.withColumn("_epochs", epochs).withColumn("_rest", rest).drop("source"))
 
-    rows = joins.lookup(drawn.select("_source", "_size", "_draw"), sources.select("_source", "_rest", "_rows"), "_source")
+    rows = joins.lookup(drawn.select("_source", "_size", "_draw"), sources.select("_source", F.col("_rest").alias("_room"), "_rows"), "_source")
     # Rises with the key and is about uniform, so that slices are about even.
     slices = F.floor((1 - F.exp(-F.col("_draw.key"))) * F.ceil(F.col("_rows") / SLICE_ROWS))
-    summed = tables.running_total(rows.withColumn("_slice", slices), ["_source"], "_slice", ["_draw"], "_size", "_before")
-    fits = summed.filter(F.col("_before") + F.col("_size") <= F.col("_rest")).filter("_rest > 0")
-    last = fits.groupBy("_source").agg(F.max("_draw").alias("_last"), F.sum("_size").alias("_filled"))
-    sources = storage.durable(sources.join(last, "_source", "left"))
+    fitting = (F.col("_size") <= F.col("_room")) & (F.col("_room") > 0)
+    left = storage.durable(rows.withColumn("_slice", slices).drop("_rows").filter(fitting))
+    steps = left.select("_source", F.col("_draw").alias("last"), F.col("_room").alias("room"), F.col("_size").alias("filled")).limit(0)
+    partitions = left.rdd.getNumPartitions()
+    while not left.isEmpty():
+        summed = tables.running_total(left, ["_source"], "_slice", ["_draw"], "_size", "_before")
+        fits = summed.filter(F.col("_before") + F.col("_size") <= F.col("_room"))
+        taken = fits.groupBy("_source").agg(F.max("_draw").alias("last"), F.max("_room").alias("room"), F.sum("_size").alias("filled"))
+        taken = storage.durable(taken)
+        steps = steps.unionByName(taken)
+        # At least one document of every source that is left fits, so this ends.
+        after = taken.select("_source", "last", (F.col("room") - F.col("filled")).alias("_room"))
+        left = joins.lookup(left.drop("_room"), after, "_source").filter(F.col("_draw") > F.col("last")).drop("last")
+        # The join adds partitions, which would double from step to step.
+        left = storage.durable(left.filter(fitting).coalesce(partitions))
+    steps = steps.groupBy("_source").agg(F.collect_list(F.struct("last", "room")).alias("_steps"), F.sum("filled").alias("_filled"))
+    sources = storage.durable(sources.join(steps, "_source", "left"))
 
     # The gap that is left takes the one document that fits it best, if any makes it smaller.
     gap = F.col("_rest") - F.coalesce("_filled", F.lit(0))
-    rows = joins.lookup(drawn.select("_source", "_size", "_draw"), sources.select("_source", gap.alias("_gap"), "_last"), "_source")
+    rows = joins.lookup(drawn.select("_source", "_size", "_draw"), sources.select("_source", gap.alias("_gap"), "_steps"), "_source")
     error = F.abs(F.col("_size") - F.col("_gap"))
-    others = rows.filter(F.col("_last").isNull() | (F.col("_draw") > F.col("_last"))).filter(error < F.col("_gap"))
+    others = rows.filter(~_in_steps()).filter(error < F.col("_gap"))
     filler = others.groupBy("_source").agg(F.min_by("_draw", F.struct(error, "_draw")).alias("_filler"))
     return storage.durable(sources.join(filler, "_source", "left").drop("_rest", "_rows", "_filled"))
 
 
+def _in_steps() -> Column:
+    """Whether a step of the plan takes a document.  Room shrinks from step to step, so a later step adds nothing to an earlier one's range."""
+    step = F.exists("_steps", lambda s: (F.col("_draw") <= s["last"]) & (F.col("_size") <= s["room"]))
+    return F.coalesce(step, F.lit(False))
+
+
 def mixture(docs: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 42) -> DataFrame:
     """doc_id, source_size, target, size and ``copies``, how often to take the document, for every row of ``docs``.
 
@@ -108,7 +134,7 @@ def mixture(docs: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 42) -> Da
 
 
 def _copies() -> Column:
-    sampled = (F.col("_draw") <= F.col("_last")) | (F.col("_draw") == F.col("_filler"))
+    sampled = _in_steps() | (F.col("_draw") == F.col("_filler"))
     return F.col("_epochs") + F.coalesce(sampled.cast("long"), F.lit(0))
 
 
