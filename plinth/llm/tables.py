@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
+BENCHMARK = "item_id bigint, text string"
 
 # ASCII white space: the characters that separate words everywhere in this package.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -27,6 +28,10 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EMBEDDINGS).parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
 
 
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(BENCHMARK).parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text, separated by ASCII white space; 0 for null.
 
