@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +26,8 @@ from plinth.llm import tables
 from plinth.sources import storage
 
 # Numbers in a block of the matrix, and blocks that one task multiplies with each other.
-BLOCK_CELLS = 1 << 18
-BLOCKS_PER_TASK = 32
+BLOCK_CELLS = 1 << 15
+BLOCKS_PER_TASK = 256
 # Components with less than this share of the largest variance have none but rounding errors.
 _LEAST_VARIANCE = 1e-12
 _WHITENED = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
@@ -58,8 +58,8 @@ def _sums(rows: DataFrame, width: int) -> tuple[int, list[int]]:
     return n, sums
 
 
-def _blocks(rows: DataFrame, width: int, height: int) -> RDD:
-    """(number, (vec_ids, x)) for every ``height`` rows; the last block of a task may be lower.
+def _blocks(rows: DataFrame, count: int, width: int, height: int) -> RDD:
+    """(number, (vec_ids, x)) for every ``height`` of ``count`` rows; the last block of a task may be lower.
 
     The blocks are stored before they are numbered, so a block that is
     computed again after a loss keeps its rows.
@@ -84,20 +84,19 @@ def _blocks(rows: DataFrame, width: int, height: int) -> RDD:
         if ids:
             yield block()
 
-    stored = storage.durable(rows.select("vec_id", "x").mapInArrow(pack, "ids array<bigint>, x binary"))
+    rows = rows.select("vec_id", "x").coalesce(1 + count // height)  # no more tasks than blocks
+    stored = storage.durable(rows.mapInArrow(pack, "ids array<bigint>, x binary"))
     return stored.rdd.zipWithIndex().map(lambda pair: (pair[1], (pair[0]["ids"], np.frombuffer(pair[0]["x"], np.int64).reshape(-1, width))))
 
 
 def _matrix(blocks: RDD, mean: np.ndarray, height: int) -> BlockMatrix:
-    """Centred rows as a matrix that is one block wide; low blocks are filled up with zeros."""
+    """Centred rows as a matrix that is one block wide, kept for the several passes of a multiplication."""
 
     def centred(pair) -> tuple[tuple[int, int], DenseMatrix]:
         number, (_, x) = pair
-        cells = np.zeros((height, len(mean)))
-        cells[: len(x)] = x - mean
-        return (number, 0), DenseMatrix(height, len(mean), cells.ravel(), True)
+        return (number, 0), DenseMatrix(len(x), len(mean), (x - mean).ravel(), True)
 
-    return BlockMatrix(blocks.map(centred), height, len(mean))
+    return BlockMatrix(blocks.map(centred), height, len(mean)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _scatter(matrix: BlockMatrix) -> np.ndarray:
@@ -149,7 +148,7 @@ def whitened(vectors: DataFrame, components: int = 4, scale: int = 256) -> DataF
     """
     spark = vectors.sparkSession
     rows = storage.durable(whole_vectors(vectors, scale))
-    width = rows.agg(F.max(F.size("x"))).first()[0]
+    count, width = rows.agg(F.count(F.lit(1)), F.max(F.size("x"))).first()
     if not width:
         return spark.createDataFrame([], _WHITENED)
     rows = rows.withColumn("x", F.concat("x", F.array_repeat(F.lit(0).cast("long"), width - F.size("x"))))
@@ -158,25 +157,25 @@ def whitened(vectors: DataFrame, components: int = 4, scale: int = 256) -> DataF
     mean = np.array(sums, float) / n
     height = max(1, BLOCK_CELLS // width)
 
-    fitted = _matrix(_blocks(different.withColumn("vec_id", F.lit(None).cast("long")), width, height), mean, height)
+    fitted = _matrix(_blocks(different.withColumn("vec_id", F.lit(None).cast("long")), n, width, height), mean, height)
     directions, explained = whitening_matrix(_scatter(fitted) / n, components)
-    count = directions.shape[1]
-    if not count:
+    found = directions.shape[1]
+    if not found:
         return spark.createDataFrame([], _WHITENED)
-    whitening = BlockMatrix(spark.sparkContext.parallelize([((0, 0), DenseMatrix(width, count, directions.T.ravel()))], 1), width, count)
-    error = float(np.abs(_scatter(fitted.multiply(whitening)) / n - np.eye(count)).max())
+    whitening = BlockMatrix(spark.sparkContext.parallelize([((0, 0), DenseMatrix(width, found, directions.T.ravel()))], 1), width, found)
+    error = float(np.abs(_scatter(fitted.multiply(whitening).persist(StorageLevel.MEMORY_AND_DISK)) / n - np.eye(found)).max())
 
-    blocks = _blocks(rows, width, height)
+    blocks = _blocks(rows, count, width, height)
     projected = _matrix(blocks, mean, height).multiply(whitening).blocks.map(lambda block: (block[0][0], block[1].toArray()))
 
     def label(pair) -> Iterator[tuple]:
         (ids, x), values = pair[1]
         return zip(ids, _deviations(x, n, sums), values.tolist())
 
-    found = spark.createDataFrame(blocks.join(projected).flatMap(label), "vec_id bigint, deviation bigint, whitened array<double>")
-    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("component", "whitened"))
+    labelled = spark.createDataFrame(blocks.join(projected).flatMap(label), "vec_id bigint, deviation bigint, whitened array<double>")
+    labelled = labelled.select("vec_id", "deviation", F.posexplode("whitened").alias("component", "whitened"))
     share = F.element_at(F.array(*[F.lit(float(value)) for value in explained]), F.col("component") + 1)
-    return found.select(
+    return labelled.select(
         "vec_id",
         (F.col("component") + 1).alias("component"),
         F.lit(n).cast("long").alias("n"),
