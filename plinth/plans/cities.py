@@ -104,7 +104,7 @@ def build_cities(
             wanted.append(key)
     listed = {r["city"] for r in listed_commits(spark, data_dir).collect()}
     targets = {c: resolve(reg[c]["enriched_file"], root) for c in wanted}
-    in_store = {c for c in wanted if storage.is_committed(spark, targets[c])}
+    in_store = {c for c in wanted if GP.is_committed(spark, targets[c])}
     to_build = [c for c in wanted if c not in in_store]
     if to_build:
         boxes = T.cities(spark, data_dir).filter(F.col("city").isin(to_build))
@@ -174,7 +174,7 @@ def upsert_city_release(spark: SparkSession, data_dir: str, city: str = "sydney"
     if store_root is None:
         GP.write_geoparquet(release, target)
     merged = release
-    if storage.is_committed(spark, target):
+    if GP.is_committed(spark, target):
         merged = GP.read_geoparquet(spark, target).unionByName(release, allowMissingColumns=True)
     merged = latest_rows(merged)
     GP.write_geoparquet(merged, target)

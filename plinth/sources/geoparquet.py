@@ -1,28 +1,34 @@
 """GeoParquet tables: WKB geometry plus the 'geo' metadata in every file footer.
 
 Spark's Parquet writer cannot put custom key-value metadata into the
-footer, so each task writes its own files with PyArrow (``mapInArrow``)
-straight into the table's directory, under names that no other run or
-attempt uses, and returns the names.  When all tasks have finished, files
-of failed attempts are removed, files of the table's earlier contents are
-set aside, and ``_SUCCESS`` is written last.
+footer, so each task writes its own files with PyArrow (``mapInArrow``),
+under names that no other run or attempt uses, and returns the names.
 
-A table is an ordinary directory of Parquet files::
+A table is an ordinary directory of Parquet files with a ``_SUCCESS`` marker.
+Replacing one never touches its files.  The new contents are finished first,
+in a directory beside the table that readers skip, and change places with
+it by renaming::
 
-    <table>/part-<run>-<task>-<attempt>.parquet   the current rows
-    <table>/_superseded-<run>-*                   earlier contents, which readers skip
-    <table>/_SUCCESS
+    <store>/<table>/                      the current rows
+    <store>/_next-<run>-<table>/          new contents; complete once they hold _SUCCESS
+    <store>/_superseded-<run>-<table>/    earlier contents
+
+A run that stops before the new contents are complete leaves the old table.
+One that stops later leaves the old table or, between two renames, none;
+whoever reads or writes the table next puts the new contents in place
+(``settle``).  No reader ever finds a mixture.  This takes a store that
+renames directories in one step, such as HDFS or a local disk, and one
+writer of a table at a time.
 
 Nothing that another run wrote is deleted; whoever owns the store may clear
-``_superseded-*`` at any time.  The marker is missing while contents are
-exchanged, so a table without it is unfinished.
+``_superseded-*`` at any time, and ``_next-*`` while nobody writes.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,6 +37,7 @@ from pyspark.sql import functions as F
 
 from plinth.sources import storage
 
+NEXT = "_next-"
 SUPERSEDED = "_superseded-"
 # Bytes collected before a row group is written.
 ROW_GROUP_BYTES = 128 << 20
@@ -128,13 +135,35 @@ def _task_writer(targets: dict[str | None, str], key_col: str | None, meta: byte
     return write
 
 
-def _set_aside(spark: SparkSession, table: str, names: list[str], run: str) -> None:
-    def move(name: str) -> None:
-        if not storage.rename(spark, f"{table}/{name}", f"{table}/{SUPERSEDED}{run}-{name.lstrip('_')}"):
-            raise OSError(f"could not set aside {table}/{name}")
+def _beside(table: str, kind: str, run: str) -> str:
+    store, name = table.rsplit("/", 1)
+    return f"{store}/{kind}{run}-{name}"
+
+
+def _exchange(spark: SparkSession, table: str, run: str) -> None:
+    """Put the complete new contents of ``run`` in the table's place; may be repeated after a stop at any point."""
+    new, old = _beside(table, NEXT, run), _beside(table, SUPERSEDED, run)
+    for source, target in ((table, old), (new, table)):
+        if storage.exists(spark, source) and not storage.exists(spark, target):
+            if not storage.rename(spark, source, target) and storage.exists(spark, source):
+                raise OSError(f"could not rename {source} to {target}")
+    spark.catalog.refreshByPath(table)  # cached tables must not go on serving the old rows
+
+
+def settle(spark: SparkSession, table: str) -> str:
+    """Finish a replacement that was stopped after its new contents were complete; returns the table's path."""
+    table = table.rstrip("/")
+    store, name = table.rsplit("/", 1)
+    for entry in storage.list_names(spark, store):
+        found = re.fullmatch(f"{NEXT}([0-9a-f]+)-{re.escape(name)}", entry)
+        if found and storage.is_committed(spark, f"{store}/{entry}"):
+            _exchange(spark, table, found[1])
+    return table
+
 
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(move, names))
+def is_committed(spark: SparkSession, table: str) -> bool:
+    """Whether a finished table stands at this path."""
+    return storage.is_committed(spark, settle(spark, table))
 
 
 def write_geoparquet_tables(
@@ -153,32 +182,28 @@ def write_geoparquet_tables(
     """
     spark = df.sparkSession
     run = uuid.uuid4().hex[:12]
-    targets = {k: t.rstrip("/") for k, t in targets.items()}
+    targets = {k: settle(spark, t) for k, t in targets.items()}
+    new = {k: _beside(t, NEXT, run) for k, t in targets.items()}
     meta = json.dumps(geo_metadata(geometry_col, bbox_col)).encode()
     out_cols = [c for c in df.columns if c != key_col]
     if key_col is not None:
         df = df.withColumn(key_col, F.col(key_col).cast("string"))
-    written = df.mapInArrow(_task_writer(targets, key_col, meta, run), "key string, file string, rows long")
+    written = df.mapInArrow(_task_writer(new, key_col, meta, run), "key string, file string, rows long")
     # One row per task and key: bounded by the number of partitions, not by the data.
     produced = written.collect()
     result = {}
-    for key, table in targets.items():
+    for key, folder in new.items():
         mine = {r["file"]: r["rows"] for r in produced if r["key"] == key}
         if not mine:
-            storage.mkdirs(spark, table)
-            mine = {_write_empty(df.select(*out_cols), table, meta, run): 0}
-        there = storage.list_names(spark, table)
-        own = [n for n in there if n.startswith(f"part-{run}")]
-        for name in own:
+            storage.mkdirs(spark, folder)
+            mine = {_write_empty(df.select(*out_cols), folder, meta, run): 0}
+        for name in storage.list_names(spark, folder):
             if name not in mine:  # left by an attempt that failed in this run
-                storage.delete(spark, f"{table}/{name}")
-        # The marker goes first, so that no reader takes the mixture for a finished table.
-        old = [n for n in there if n not in own and (n == storage.SUCCESS or not n.startswith(("_", ".")))]
-        _set_aside(spark, table, [n for n in old if n == storage.SUCCESS], run)
-        _set_aside(spark, table, [n for n in old if n != storage.SUCCESS], run)
-        storage.write_marker(spark, table)
-        spark.catalog.refreshByPath(table)  # cached tables must not go on serving the old rows
+                storage.delete(spark, f"{folder}/{name}")
+        storage.write_marker(spark, folder)
         result[key] = sum(mine.values())
+    for table in targets.values():
+        _exchange(spark, table, run)
     return result
 
 
@@ -206,7 +231,7 @@ def read_geoparquet(spark: SparkSession, table: str, schema=None, bbox: tuple |
     the Parquet scan, so row groups outside the box are skipped.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(table)
+    df = reader.parquet(settle(spark, table))
     if bbox is not None:
         from plinth.sources.tables import box_filter
 
