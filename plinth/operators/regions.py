@@ -4,7 +4,9 @@ Candidate pairs come from an equi-join on square tiles of the lon/lat
 plane (Patel and DeWitt's partition-based spatial-merge join): each side
 is exploded to the tiles its box covers, and a pair is kept only in the
 tile that holds the lower-left corner of the two boxes' overlap (Dittrich
-and Seeger's reference-point rule), so no ``distinct`` is needed.  The
+and Seeger's reference-point rule), so no ``distinct`` is needed.  Tiles
+come in levels of growing size and a box is stored on the level of its own
+size, so even a corrupt one around the whole globe takes a handful of tiles.  The
 region side is broadcast when its tile table has a checked, bounded row
 count; then the footprint side is never shuffled and a hot tile costs
 nothing extra.  Beyond that bound both sides shuffle on the tile, with
@@ -64,16 +66,51 @@ def city_cut(spark, data_dir: str, city: str) -> DataFrame:
     return T.footprints(spark, data_dir).filter(T.box_filter(x0, y0, x1, y1))
 
 
-def _tiles(xmin, ymin, xmax, ymax, tile: float):
-    tx = F.explode(F.sequence(F.floor(xmin / tile).cast("long"), F.floor(xmax / tile).cast("long")))
-    ty = F.sequence(F.floor(ymin / tile).cast("long"), F.floor(ymax / tile).cast("long"))
-    return tx, ty
+# Every level of tiles has sides this many times as long as the one below.
+LEVEL_FACTOR = 8
+# A box goes to the lowest level where it is at most this many tiles wide and high.  Regions are
+# few, so they may take many tiles; footprints take one to four unless they are corrupt.
+FOOTPRINT_SPAN = 4
+REGION_SPAN = 64
+# Coordinates beyond this (degrees) count as lying here when tiles are chosen.
+_FAR = 400.0
 
 
-def _explode_tiles(df: DataFrame, box: str, tile: float) -> DataFrame:
+def _level_count(tile: float) -> int:
+    return 1 + next(n for n in range(64) if tile * LEVEL_FACTOR**n * FOOTPRINT_SPAN >= 2 * _FAR)
+
+
+def _near(v):
+    return F.least(F.greatest(v, F.lit(-_FAR)), F.lit(_FAR))
+
+
+def _tile_index(v, level, tile: float):
+    return F.floor(_near(v) / (F.lit(tile) * F.pow(F.lit(float(LEVEL_FACTOR)), level))).cast("long")
+
+
+def _box_level(box: str, tile: float, span: int):
+    b = F.col(box)
+    side = F.greatest(_near(b["xmax"]) - _near(b["xmin"]), _near(b["ymax"]) - _near(b["ymin"]))
+    levels = [F.when(side <= span * tile * LEVEL_FACTOR**n, F.lit(n)) for n in range(_level_count(tile))]
+    return F.coalesce(*levels)
+
+
+def _explode_tiles(df: DataFrame, box: str, tile: float, span: int, meets: set[int] | None = None) -> DataFrame:
+    """One row per tile that a box covers, on its own level (``_own``) and on higher ones.
+
+    Two boxes meet on the level of the larger one, so a box is needed on all
+    levels above its own where the other side has any (``meets``, default all).
+    """
     b = F.col(box)
-    tx, ty = _tiles(b["xmin"], b["ymin"], b["xmax"], b["ymax"], tile)
-    return df.withColumn("_tx", tx).withColumn("_ty", F.explode(ty))
+    wanted = F.array(*[F.lit(n) for n in range(_level_count(tile)) if meets is None or n in meets])
+    levels = F.array_distinct(F.concat(F.array("_own"), F.filter(wanted, lambda n: n > F.col("_own"))))
+
+    def covered(level):
+        xs = F.sequence(_tile_index(b["xmin"], level, tile), _tile_index(b["xmax"], level, tile))
+        ys = F.sequence(_tile_index(b["ymin"], level, tile), _tile_index(b["ymax"], level, tile))
+        return F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.struct(level.alias("level"), x.alias("x"), y.alias("y")))))
+
+    return df.withColumn("_own", _box_level(box, tile, span)).withColumn("_tile", F.explode(F.flatten(F.transform(levels, covered))))
 
 
 def box_join(
@@ -97,33 +134,30 @@ def box_join(
     """
     # A null box gives a null tile range, which explodes to no rows: no filter
     # is needed (a filter on a computed box would be pushed below, and computed twice).
-    lt = _explode_tiles(left, left_box, tile)
-    rt = _explode_tiles(right, right_box, tile)
-    rows = rt.count()
+    rt = _explode_tiles(right, right_box, tile, REGION_SPAN).withColumnsRenamed({"_tile": "_rtile", "_own": "_rown"})
+    rows, levels = rt.agg(F.count(F.lit(1)), F.collect_set("_rown")).first()
+    lt = _explode_tiles(left, left_box, tile, FOOTPRINT_SPAN, set(levels))
     lb, rb = F.col(left_box), F.col(right_box)
     overlap = (
         (lb["xmin"] <= rb["xmax"]) & (lb["xmax"] >= rb["xmin"]) & (lb["ymin"] <= rb["ymax"]) & (lb["ymax"] >= rb["ymin"])
     )
-    # Keep the pair only in the tile holding the lower-left corner of the overlap box.
+    # Keep the pair only on the larger box's level, in the tile holding the lower-left corner of the overlap box.
+    level = F.col("_tile.level")
     ref_tile = (
-        (F.floor(F.greatest(lb["xmin"], rb["xmin"]) / tile).cast("long") == F.col("_tx"))
-        & (F.floor(F.greatest(lb["ymin"], rb["ymin"]) / tile).cast("long") == F.col("_ty"))
+        (level == F.greatest("_own", "_rown"))
+        & (_tile_index(F.greatest(lb["xmin"], rb["xmin"]), level, tile) == F.col("_tile.x"))
+        & (_tile_index(F.greatest(lb["ymin"], rb["ymin"]), level, tile) == F.col("_tile.y"))
     )
     keep = _guarded(overlap & ref_tile, exact)
+    same_tile = F.col("_tile") == F.col("_rtile")
     if rows <= BROADCAST_TILE_ROWS:
-        joined = lt.join(F.broadcast(rt.withColumnsRenamed({"_tx": "_rtx", "_ty": "_rty"})),
-                         (F.col("_tx") == F.col("_rtx")) & (F.col("_ty") == F.col("_rty")) & overlap)
-        return joined.filter(keep).drop("_tx", "_ty", "_rtx", "_rty")
+        return lt.join(F.broadcast(rt), same_tile & overlap).filter(keep).drop("_tile", "_own", "_rtile", "_rown")
     # Shuffled fallback: salt the footprint side, replicate the region side per salt.
     key = F.col(salt_key) if salt_key else F.monotonically_increasing_id()
     lt = lt.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(SALT_BUCKETS)))
-    rt = rt.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT_BUCKETS - 1).cast("long"))))
-    rt = rt.withColumnsRenamed({"_tx": "_rtx", "_ty": "_rty", "_salt": "_rsalt"})
-    joined = lt.join(
-        rt,
-        (F.col("_tx") == F.col("_rtx")) & (F.col("_ty") == F.col("_rty")) & (F.col("_salt") == F.col("_rsalt")) & overlap,
-    )
-    return joined.filter(keep).drop("_tx", "_ty", "_rtx", "_rty", "_salt", "_rsalt")
+    rt = rt.withColumn("_rsalt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT_BUCKETS - 1).cast("long"))))
+    joined = lt.join(rt, same_tile & (F.col("_salt") == F.col("_rsalt")) & overlap)
+    return joined.filter(keep).drop("_tile", "_own", "_rtile", "_rown", "_salt", "_rsalt")
 
 
 def _guarded(cheap, exact: str | None):
@@ -148,8 +182,8 @@ def region_boxes(df: DataFrame, out: str = "_rbox") -> DataFrame:
 PUSHED_BOXES = 50
 
 
-def all_city_cuts(fp: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every footprints row tagged with each registry city whose box its published bbox overlaps.
+def all_city_cuts(fp: DataFrame, registry: DataFrame, bbox: str = "bbox") -> DataFrame:
+    """Every footprints row tagged with each registry city whose box its published ``bbox`` overlaps.
 
     The registry has one row per city.  Its boxes are tested row by row,
     without a join, and reach the Parquet scan as pushed filters.
@@ -159,8 +193,8 @@ def all_city_cuts(fp: DataFrame, registry: DataFrame) -> DataFrame:
     if len(boxes) > PUSHED_BOXES:
         west, south, east, north = zip(*boxes)
         boxes = [(min(west), min(south), max(east), max(north))]
-    near = reduce(or_, [T.box_filter(*b) for b in boxes], F.lit(False))
-    meets = [F.when(T.box_filter(*c[:4]), F.lit(c[4])) for c in cities] or [F.lit(None).cast("string")]
+    near = reduce(or_, [T.box_filter(*b, bbox=bbox) for b in boxes], F.lit(False))
+    meets = [F.when(T.box_filter(*c[:4], bbox=bbox), F.lit(c[4])) for c in cities] or [F.lit(None).cast("string")]
     return fp.filter(near).withColumn("city", F.explode(F.array_compact(F.array(*meets))))
 
 

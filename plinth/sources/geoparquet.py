@@ -78,10 +78,10 @@ def _filesystem(uri: str):
 class _File:
     """One output file, written in large row groups."""
 
-    def __init__(self, directory: str, name: str, schema: pa.Schema):
+    def __init__(self, directory: str, name: str, schema: pa.Schema, block_rows: int | None):
         fs, root = _filesystem(directory)
         fs.create_dir(root, recursive=True)
-        self.name, self.rows, self._waiting, self._bytes = name, 0, [], 0
+        self.name, self.rows, self._waiting, self._bytes, self._block_rows = name, 0, [], 0, block_rows
         self._writer = pq.ParquetWriter(f"{root}/{name}", schema, filesystem=fs, compression="zstd")
 
     def add(self, part: pa.Table) -> None:
@@ -94,7 +94,7 @@ class _File:
     def flush(self) -> None:
         if self._waiting:
             group = pa.concat_tables(self._waiting)
-            self._writer.write_table(group, row_group_size=group.num_rows or None)
+            self._writer.write_table(group, row_group_size=self._block_rows or group.num_rows or None)
             self._waiting, self._bytes = [], 0
 
     def close(self) -> None:
@@ -102,7 +102,7 @@ class _File:
         self._writer.close()
 
 
-def _task_writer(targets: dict[str | None, str], key_col: str | None, meta: bytes, run: str):
+def _task_writer(targets: dict[str | None, str], key_col: str | None, meta: bytes, run: str, block_rows: int | None):
     """mapInArrow function: write this task's rows, one file per key value, and yield the file names."""
 
     def write(batches):
@@ -122,7 +122,7 @@ def _task_writer(targets: dict[str | None, str], key_col: str | None, meta: byte
                 if key not in files:
                     for other in files.values():  # rows come sorted by key: earlier ones are complete
                         other.flush()
-                    files[key] = _File(targets[key], name, part.schema.with_metadata({b"geo": meta}))
+                    files[key] = _File(targets[key], name, part.schema.with_metadata({b"geo": meta}), block_rows)
                 files[key].add(part)
         for f in files.values():
             f.close()
@@ -172,12 +172,14 @@ def write_geoparquet_tables(
     key_col: str | None = None,
     geometry_col: str = "geometry",
     bbox_col: str | None = None,
+    block_rows: int | None = None,
 ) -> dict:
     """Write ``df`` as GeoParquet: one table, or one table per value of ``key_col``.
 
     ``targets`` maps each key value (``None`` for a single table) to its
     table directory, whose contents are replaced; a table without rows gets
-    one empty file.  ``df`` may read the tables that it replaces.  Returns
+    one empty file.  ``df`` may read the tables that it replaces.
+    ``block_rows`` limits the rows of a row group.  Returns
     {key: rows written}.
     """
     spark = df.sparkSession
@@ -188,7 +190,7 @@ def write_geoparquet_tables(
     out_cols = [c for c in df.columns if c != key_col]
     if key_col is not None:
         df = df.withColumn(key_col, F.col(key_col).cast("string"))
-    written = df.mapInArrow(_task_writer(new, key_col, meta, run), "key string, file string, rows long")
+    written = df.mapInArrow(_task_writer(new, key_col, meta, run, block_rows), "key string, file string, rows long")
     # One row per task and key: bounded by the number of partitions, not by the data.
     produced = written.collect()
     result = {}
@@ -237,3 +239,36 @@ def read_geoparquet(spark: SparkSession, table: str, schema=None, bbox: tuple |
 
         df = df.filter(box_filter(*bbox))
     return df
+
+
+BLOCK_BOUNDS = "file string, rows long, xmin double, xmax double, ymin double, ymax double"
+
+
+def block_bounds(spark: SparkSession, table: str, bbox_col: str) -> DataFrame:
+    """One row per row group: its number of rows and the recorded bounds of ``bbox_col``, null if it holds no box.
+
+    Only file footers are read, spread over the executors.
+    """
+    table = settle(spark, table)
+    sides = {"xmin": "min", "xmax": "max", "ymin": "min", "ymax": "max"}
+
+    def footers(batches):
+        for batch in batches:
+            found = []
+            for name in batch["file"].to_pylist():
+                fs, root = _filesystem(table)
+                meta = pq.read_metadata(f"{root}/{name}", filesystem=fs)
+                for i in range(meta.num_row_groups):
+                    group = meta.row_group(i)
+                    stats = {group.column(c).path_in_schema: group.column(c).statistics for c in range(group.num_columns)}
+                    bounds = {side: stats[f"{bbox_col}.{side}"] for side in sides}
+                    values = {side: getattr(s, sides[side]) if s is not None and s.has_min_max else None for side, s in bounds.items()}
+                    found.append({"file": name, "rows": group.num_rows, **values})
+            yield pa.RecordBatch.from_pylist(found, schema=_BOUNDS_ARROW)
+
+    # One name per file, as many as the tasks that wrote the table.
+    names = [(n,) for n in storage.list_names(spark, table) if n.endswith(".parquet") and not n.startswith((".", "_"))]
+    return spark.createDataFrame(names, "file string").mapInArrow(footers, BLOCK_BOUNDS)
+
+
+_BOUNDS_ARROW = pa.schema([("file", pa.string()), ("rows", pa.int64())] + [(side, pa.float64()) for side in ("xmin", "xmax", "ymin", "ymax")])

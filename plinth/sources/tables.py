@@ -62,6 +62,12 @@ FOOTPRINTS_SCHEMA = StructType(
     ]
 )
 
+# A city's own raw download: an earlier release of the layer, without provenance.
+CITY_DOWNLOADS_SCHEMA = StructType(
+    [StructField("id", StringType()), StructField("raw_file", StringType())]
+    + [f for f in FOOTPRINTS_SCHEMA if f.name not in ("id", "sources")]
+)
+
 CITIES_SCHEMA = StructType(
     [
         StructField("city", StringType()),
@@ -105,6 +111,7 @@ TOOL_CALLS_SCHEMA = StructType(
 
 SCHEMAS = {
     "footprints": FOOTPRINTS_SCHEMA,
+    "city_downloads": CITY_DOWNLOADS_SCHEMA,
     "cities": CITIES_SCHEMA,
     "zones": ZONES_SCHEMA,
     "file_listing": FILE_LISTING_SCHEMA,
@@ -144,6 +151,10 @@ def footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "footprints")
 
 
+def city_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "city_downloads")
+
+
 def box_filter(xmin: float, ymin: float, xmax: float, ymax: float, bbox: str = "bbox") -> Column:
     """Closed overlap of the published bbox with a query box.
 

@@ -1,5 +1,7 @@
 """Tiled region joins against a brute-force pairing, in both the broadcast and the shuffled plans."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from plinth.functions import geometry as G
@@ -118,3 +120,27 @@ def test_single_zone_filters_match_brute_force(spark, odd):
     assert reports.count_buildings(spark, odd).first()["in_zone"] <= len(exact_i)
     precinct = [r["zone"] for r in T.zones(spark, odd).filter("kind = 'precinct'").collect()]
     assert not any(R.zone_literal_info(spark, odd, p).is_box for p in precinct[:3])
+
+
+def test_boxes_of_all_sizes_meet_once(spark):
+    rng = random.Random(11)
+
+    def boxes(count, huge):
+        rows = []
+        for i in range(count):
+            x, y, side = rng.uniform(-180, 180), rng.uniform(-90, 90), 10 ** rng.uniform(-4, 1.5)
+            rows.append((i, x, x + side, y, y + side * rng.random()))
+        return rows + [(count + i, *b) for i, b in enumerate(huge)]
+
+    # Corrupt boxes: around the globe, far outside of it, and without an extent.
+    left = boxes(400, [(-180.0, 180.0, -90.0, 90.0), (-1e300, 1e300, -1e9, 1e9), (5e5, 6e5, 0.0, 1.0), (10.0, 10.0, 10.0, 10.0)])
+    right = boxes(150, [(-180.0, 180.0, -90.0, 90.0), (5.5e5, 7e5, -1.0, 2.0), (10.0, 11.0, 9.0, 10.0)])
+    frame = lambda rows, name: spark.createDataFrame(rows, f"{name} int, x0 double, x1 double, y0 double, y1 double").selectExpr(
+        name, f"named_struct('xmin', x0, 'xmax', x1, 'ymin', y0, 'ymax', y1) AS {name}_box"
+    )
+    expected = sorted((a[0], b[0]) for a in left for b in right if a[1] <= b[2] and a[2] >= b[1] and a[3] <= b[4] and a[4] >= b[3])
+    a, b = frame(left, "a"), frame(right, "b")
+    found = lambda: sorted((r["a"], r["b"]) for r in R.box_join(a, b, "a_box", "b_box").collect())
+    assert found() == expected
+    tiles = R._explode_tiles(a, "a_box", R.DEFAULT_TILE_DEG, R.FOOTPRINT_SPAN)
+    assert tiles.groupBy("a", "_tile.level").count().agg(F.max("count")).first()[0] <= (R.FOOTPRINT_SPAN + 1) ** 2
