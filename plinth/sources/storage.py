@@ -8,6 +8,8 @@ directory (``spark.checkpoint.dir``), which every executor can reach.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh directory under the shared checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/{name}-{new_name()}"
+
+
+def new_name() -> str:
+    """A name that no other run uses."""
+    return uuid.uuid4().hex[:12]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -84,6 +91,15 @@ def list_names(spark: SparkSession, directory: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def objects(spark: SparkSession, directory: str) -> Iterator[tuple[str, int, datetime]]:
+    """Path, size and modification time of every file in a directory and below it."""
+    fs, p = _fs(spark, directory)
+    found = fs.listFiles(p, True) if fs.exists(p) else None
+    while found is not None and found.hasNext():
+        status = found.next()
+        yield status.getPath().toString(), status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+
+
 def state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, length and modification time of a file, or of each file in a directory."""
     fs, p = _fs(spark, path)
