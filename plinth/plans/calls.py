@@ -160,12 +160,17 @@ GROUP BY c.city
 VIEW_REFERENCE = r"(?i)(?<![A-Za-z0-9_])buildings_[A-Za-z0-9_]+"
 
 
+def mentioned_views(sql: Column) -> Column:
+    """The different city views that SQL text mentions, in lower case; null for null text."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(sql, F.lit(VIEW_REFERENCE), 0), F.lower))
+
+
 def sql_view_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city views each logged SQL call mentions, with the registry city each names."""
     calls = distinct_calls(T.tool_calls(spark, data_dir), ("execute_query",))
     refs = calls.select(
         "call_id",
-        F.explode(F.array_distinct(F.transform(F.regexp_extract_all("argument", F.lit(VIEW_REFERENCE), 0), F.lower))).alias("view"),
+        F.explode(mentioned_views(F.col("argument"))).alias("view"),
     )
     reg = broadcast_checked(
         T.read_table(spark, data_dir, "cities").select(

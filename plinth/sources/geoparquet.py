@@ -10,8 +10,8 @@ in a directory beside the table that readers skip, and change places with
 it by renaming::
 
     <store>/<table>/                      the current rows
-    <store>/_next-<run>-<table>/          new contents; complete once they hold _SUCCESS
-    <store>/_superseded-<run>-<table>/    earlier contents
+    <store>/.next-<run>-<table>/          new contents; complete once they hold _SUCCESS
+    <store>/.superseded-<run>-<table>/    earlier contents
 
 A run that stops before the new contents are complete leaves the old table.
 One that stops later leaves the old table or, between two renames, none;
@@ -20,15 +20,15 @@ whoever reads or writes the table next puts the new contents in place
 renames directories in one step, such as HDFS or a local disk, and one
 writer of a table at a time.
 
-Nothing that another run wrote is deleted; whoever owns the store may clear
-``_superseded-*`` at any time, and ``_next-*`` while nobody writes.
+Earlier contents are deleted only if the same process wrote them.  Whoever
+owns the store may clear ``.superseded-*`` at any time, and ``.next-*`` while
+nobody writes.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,8 +37,11 @@ from pyspark.sql import functions as F
 
 from plinth.sources import storage
 
-NEXT = "_next-"
-SUPERSEDED = "_superseded-"
+# A leading dot hides a folder from every reader, even if the table's name has the form of a partition.
+NEXT = ".next-"
+SUPERSEDED = ".superseded-"
+# Runs of this process, which may delete what they wrote themselves.
+_RUNS: set[str] = set()
 # Bytes collected before a row group is written.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -102,7 +105,7 @@ class _File:
         self._writer.close()
 
 
-def _task_writer(targets: dict[str | None, str], key_col: str | None, meta: bytes, run: str, block_rows: int | None):
+def _task_writer(targets: dict[str | None, str], key_col: str | None, meta: dict, run: str, block_rows: int | None):
     """mapInArrow function: write this task's rows, one file per key value, and yield the file names."""
 
     def write(batches):
@@ -122,7 +125,7 @@ def _task_writer(targets: dict[str | None, str], key_col: str | None, meta: byte
                 if key not in files:
                     for other in files.values():  # rows come sorted by key: earlier ones are complete
                         other.flush()
-                    files[key] = _File(targets[key], name, part.schema.with_metadata({b"geo": meta}), block_rows)
+                    files[key] = _File(targets[key], name, part.schema.with_metadata(meta), block_rows)
                 files[key].add(part)
         for f in files.values():
             f.close()
@@ -150,12 +153,19 @@ def _exchange(spark: SparkSession, table: str, run: str) -> None:
     spark.catalog.refreshByPath(table)  # cached tables must not go on serving the old rows
 
 
+def _drop_own(spark: SparkSession, folder: str) -> None:
+    """Delete superseded contents if all of them come from this process."""
+    files = [n for n in storage.list_names(spark, folder) if n != storage.SUCCESS]
+    if files and all(re.match(r"part-([0-9a-f]+)-", n) and n.split("-")[1] in _RUNS for n in files):
+        storage.delete(spark, folder)
+
+
 def settle(spark: SparkSession, table: str) -> str:
     """Finish a replacement that was stopped after its new contents were complete; returns the table's path."""
     table = table.rstrip("/")
     store, name = table.rsplit("/", 1)
     for entry in storage.list_names(spark, store):
-        found = re.fullmatch(f"{NEXT}([0-9a-f]+)-{re.escape(name)}", entry)
+        found = re.fullmatch(f"{re.escape(NEXT)}([0-9a-f]+)-{re.escape(name)}", entry)
         if found and storage.is_committed(spark, f"{store}/{entry}"):
             _exchange(spark, table, found[1])
     return table
@@ -170,7 +180,7 @@ def write_geoparquet_tables(
     df: DataFrame,
     targets: dict,
     key_col: str | None = None,
-    geometry_col: str = "geometry",
+    geometry_col: str | None = "geometry",
     bbox_col: str | None = None,
     block_rows: int | None = None,
 ) -> dict:
@@ -179,14 +189,16 @@ def write_geoparquet_tables(
     ``targets`` maps each key value (``None`` for a single table) to its
     table directory, whose contents are replaced; a table without rows gets
     one empty file.  ``df`` may read the tables that it replaces.
-    ``block_rows`` limits the rows of a row group.  Returns
+    ``block_rows`` limits the rows of a row group.  Without ``geometry_col``
+    the files are plain Parquet.  Returns
     {key: rows written}.
     """
     spark = df.sparkSession
-    run = uuid.uuid4().hex[:12]
+    run = storage.new_name()
+    _RUNS.add(run)
     targets = {k: settle(spark, t) for k, t in targets.items()}
     new = {k: _beside(t, NEXT, run) for k, t in targets.items()}
-    meta = json.dumps(geo_metadata(geometry_col, bbox_col)).encode()
+    meta = {b"geo": json.dumps(geo_metadata(geometry_col, bbox_col)).encode()} if geometry_col else {}
     out_cols = [c for c in df.columns if c != key_col]
     if key_col is not None:
         df = df.withColumn(key_col, F.col(key_col).cast("string"))
@@ -206,14 +218,15 @@ def write_geoparquet_tables(
         result[key] = sum(mine.values())
     for table in targets.values():
         _exchange(spark, table, run)
+        _drop_own(spark, _beside(table, SUPERSEDED, run))
     return result
 
 
-def _write_empty(df: DataFrame, table: str, meta: bytes, run: str) -> str:
+def _write_empty(df: DataFrame, table: str, meta: dict, run: str) -> str:
     """An empty table still gets one valid file carrying the schema and the geo metadata."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    schema = to_arrow_schema(df.schema).with_metadata({b"geo": meta})
+    schema = to_arrow_schema(df.schema).with_metadata(meta)
     fs, root = _filesystem(table)
     name = f"part-{run}-empty.parquet"
     pq.write_table(schema.empty_table(), f"{root}/{name}", filesystem=fs)

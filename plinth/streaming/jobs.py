@@ -23,7 +23,7 @@ from plinth.operators import shapes as S
 from plinth.plans import calls as C
 from plinth.sources import storage
 from plinth.sources import tables as T
-from plinth.streaming import snapshots
+from plinth.streaming import keyed
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -120,19 +120,19 @@ def run_cell_counts(
     spark: SparkSession, data_dir: str, res: int = 8, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> DataFrame:
-    """Per-cell building counts kept in streaming state; every batch appends the cells it changed.
+    """Per-cell building counts kept in streaming state and published to a table with one row per cell.
 
-    The running totals live in the state store (update mode emits only the
-    cells a batch touched, with their new totals), so a batch costs in
-    proportion to its own rows.  The published counts are the latest total
-    of every cell in the committed change log.
+    Every batch hands on the new totals of the cells it touched.  Totals only
+    grow, so the highest one of a cell is the current one, also when a batch
+    is repeated after a stop.
     """
     out_dir, checkpoint = _dirs(spark, "stream-cells", out_dir, checkpoint)
     fp = stream_table(spark, data_dir, "footprints", max_files_per_trigger)
     cells = S.with_centroid(S.keep_located(S.with_geom(fp))).select(S.cell_col("centroid_lon", "centroid_lat", res).alias("cell"))
     counts = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("building_count"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: snapshots.append(b, out_dir, i)), checkpoint, available_now)
-    return snapshots.latest_per_key(snapshots.read_changes(spark, out_dir, CELL_COUNTS_SCHEMA), "cell")
+    publish = lambda batch, _: keyed.merge(batch, out_dir, "cell", "building_count")
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    return keyed.read(spark, out_dir, CELL_COUNTS_SCHEMA)
 
 
 def stream_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,21 +143,16 @@ def run_latest_footprints(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> DataFrame:
-    """Keep the highest version of every feature id current as raw rows stream in (an upsert).
+    """Keep the highest version of every feature id in a table as raw rows stream in (an upsert).
 
-    The current row per id lives in the streaming state store (a ``max_by``
-    aggregation on version, so a lower version never replaces a higher one
-    and repeats change nothing); every batch appends the ids it touched to a
-    committed change log, and the published table is the latest change per
-    id.  The result does not depend on how the stream is cut into batches.
+    A lower version never replaces a higher one and repeats change nothing,
+    so the result doesn't depend on how the stream is cut into batches, and
+    the stream needs no state besides the table.
     """
     out_dir, checkpoint = _dirs(spark, "stream-latest", out_dir, checkpoint)
     fp = stream_table(spark, data_dir, "footprints", max_files_per_trigger)
-    cols = fp.columns
-    current = fp.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("version")).alias("_row"))
-    current = current.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    _run(current.writeStream.outputMode("update").foreachBatch(lambda b, i: snapshots.append(b, out_dir, i)), checkpoint, available_now)
-    return snapshots.latest_per_key(snapshots.read_changes(spark, out_dir, T.FOOTPRINTS_SCHEMA), "id")
+    _run(fp.writeStream.foreachBatch(lambda batch, _: keyed.merge(batch, out_dir, "id", "version")), checkpoint, available_now)
+    return keyed.read(spark, out_dir, T.FOOTPRINTS_SCHEMA)
 
 
 def stream_latest_footprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,21 +23,28 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 
 def test_readonly_rule_cases(spark):
-    # Made-up SQL requests for the test.
+    # Made-up texts, one or more for each part of the rule.
     texts = [
-        ("select avg(height) FROM buildings_perth", True, "SELECT"),
-        ("\t with tall AS (SELECT id FROM buildings_perth WHERE height > 9) TABLE tall ", True, "WITH"),
-        ("create view low_rise AS SELECT 7", False, "CREATE"),
-        ("Drop VIEW IF EXISTS low_rise", False, "DROP"),
-        ("insert OVERWRITE low_rise SELECT 8", False, "INSERT"),
-        ("WITH x AS (SELECT 1 a) INSERT INTO t SELECT * FROM x", True, "WITH"),
+        # Comments go first, wherever they stand: to the end of the line, or to the nearest end mark.
+        ("-- DROP\nSHOW tables", True, "SHOW"),
+        ("#x\n#y\ndescribe buildings_sydney", True, "DESCRIBE"),
+        ("/* a\nb */ /**/desc buildings_sydney", True, "DESC"),
+        ("/* a */ b */ SELECT 1", False, "B"),
+        ("'--' SELECT 1", False, "'"),
+        ("/* SELECT 1", False, "/*"),
+        ("SEL/**/ECT 1", True, "SELECT"),
+        # What is left counts up to the first white space, in any case.
+        ("\n\n\tWith\nx", True, "WITH"),
+        ("select(1)", False, "SELECT(1)"),
         ("(SELECT 1)", False, "(SELECT"),
         ("EXPLAIN SELECT 1", False, "EXPLAIN"),
+        ("truncate TABLE buildings_sydney", False, "TRUNCATE"),
+        # Only the first word is judged.
+        ("WITH x AS (SELECT 1 a) INSERT INTO t SELECT * FROM x", True, "WITH"),
+        # No word at all.
         ("", False, None),
+        (" \n-- SELECT", False, None),
         (None, False, None),
-        ("-- note\n# other\n/* a\nb */ desc buildings_sydney", True, "DESC"),
-        ("/* unterminated SELECT", False, "/*"),
-        ("\n\n  show tables", True, "SHOW"),
     ]
     df = spark.createDataFrame([(t,) for t, _, _ in texts], "t string")
     got = df.select(calls.first_word(F.col("t")).alias("w")).collect()

@@ -67,4 +67,32 @@ def test_stream_latest_restart_repeats_nothing(spark, split_dir, small, scratch_
     first = rows(jobs.run_latest_footprints(spark, split_dir, out, ck, max_files_per_trigger=2), ["id", "version"])
     again = rows(jobs.run_latest_footprints(spark, split_dir, out, ck, max_files_per_trigger=2), ["id", "version"])
     assert first == again and len(first) == len({i for i, _ in first})
-    assert "_batch" not in [f.name for f in T.FOOTPRINTS_SCHEMA.fields]
+    # The published table holds the current rows for any reader.
+    assert rows(spark.read.parquet(out), ["id", "version"]) == first
+
+
+def test_merge_repeats_and_stops(spark, scratch_dir, monkeypatch):
+    from plinth.sources import storage
+    from plinth.streaming import keyed
+
+    table, schema = f"{scratch_dir}/store/keyed", "k long, v int, text string"
+    frame = lambda items: spark.createDataFrame([(k, v, f"{k}:{v}") for k, v in items], schema)
+    assert keyed.read(spark, table, schema).collect() == []
+    keyed.merge(frame([(k, 1) for k in range(40)] + [(3, 0), (3, 1)]), table, "k", "v")
+    newer = frame([(5, 2), (6, 0), (40, 7)])
+    rename = storage.rename
+
+    def stopping(session, source, target):
+        if target.startswith(f"{table}/bucket="):  # old contents are set aside, new ones not yet in place
+            raise KeyboardInterrupt("stopped for the test")
+        return rename(session, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "rename", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            keyed.merge(newer, table, "k", "v")
+    assert keyed.read(spark, table, schema).count() in (40, 41)
+    keyed.merge(newer, table, "k", "v")
+    expected = {k: 1 for k in range(40)} | {5: 2, 40: 7}
+    assert {r["k"]: r["v"] for r in keyed.read(spark, table, schema).collect()} == expected
+    assert spark.read.parquet(table).count() == 41
