@@ -261,16 +261,19 @@ DEFAULT_SQL = (
 )
 
 
-def register_sql_views(spark: SparkSession, data_dir: str, store_root: str | None = None) -> list[str]:
-    """Register every city view with geometry decoded to GEOM and a centroid point, plus the SQL functions."""
+def register_sql_views(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, cities: list[str] | None = None
+) -> dict[str, DataFrame]:
+    """Register city views with decoded geometry and a centroid point, plus the SQL functions.
+
+    Loads ``cities`` (default all), each once.  Returns the tables as stored, by view name.
+    """
     register_sql_functions(spark)
-    views = []
-    for r in build_cities(spark, data_dir, None, store_root):
-        df = S.with_geom(spark.table(r["view"]), "geometry", "_g").drop("geometry").withColumnRenamed("_g", "geometry")
-        df = df.withColumn("centroid", F.expr(G.point_geom("centroid_lon", "centroid_lat")))
-        df.createOrReplaceTempView(r["view"])
-        views.append(r["view"])
-    return views
+    stored = {r["view"]: spark.table(r["view"]) for r in build_cities(spark, data_dir, cities, store_root)}
+    for view, table in stored.items():
+        df = S.with_geom(table, "geometry", "_g").drop("geometry").withColumnRenamed("_g", "geometry")
+        df.withColumn("centroid", F.expr(G.point_geom("centroid_lon", "centroid_lat"))).createOrReplaceTempView(view)
+    return stored
 
 
 _COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|--[^\n]*|\#[^\n]*|/\*.*?\*/""", re.S)
@@ -296,14 +299,16 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL, max_rows
 
     The first-word rule refuses writes up front; queries are then submitted
     inside ``SELECT * FROM (...)``, so Spark's own grammar also refuses a
-    write hidden behind WITH.  SHOW and DESCRIBE run as they are.
+    write hidden behind WITH.  SHOW and DESCRIBE run as they are.  Only the
+    cities whose views the text names are loaded; all of them for SHOW.
     """
     check_readonly(sql)
-    stored = {r["view"]: spark.table(r["view"]) for r in build_cities(spark, data_dir, None, store_root)}
     text = without_comments(sql).strip().rstrip("; \t\r\n")
     word = text.split(None, 1)[0].upper()
+    known = [r["city"] for r in _registry_rows(spark, data_dir)]
+    named = known if word == "SHOW" else [c for c in known if re.search(rf"(?i)(?<!\w){re.escape(T.view_name(c))}(?!\w)", text)]
+    stored = register_sql_views(spark, data_dir, store_root, named)
     try:
-        register_sql_views(spark, data_dir, store_root)
         return spark.sql(text if word in ("SHOW", "DESCRIBE", "DESC") else f"SELECT * FROM (\n{text}\n)").limit(max_rows)
     finally:
         # The query is bound to its views by now; everyone else finds the tables as stored.

@@ -145,18 +145,18 @@ def zones_without_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 def buildings_outside_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footprints with non-empty geometry that share no point with any registry city box.
 
-    Rows equal in (id, version) are copies, so the anti-join runs on that
-    key against the distinct keys of rows that touch some box.
+    The registry has one row per city, so every footprint is tested against
+    its boxes in place, without a join.
     """
-    reg = T.cities(spark, data_dir)
-    boxes = reg.select(
-        F.col("city").alias("zone_id"), F.col("city").alias("zone"),
-        "min_lon", "min_lat", "max_lon", "max_lat",
-        rectangle_wkb("min_lon", "min_lat", "max_lon", "max_lat").alias("geometry"),
-    )
-    fp = _decoded(spark, data_dir).filter(F.expr(f"{G.first_vertex(S.GEOM)} IS NOT NULL"))
-    touching = R.zone_pairs(fp.select("id", "version", S.GEOM), boxes).select("id", "version").distinct()
-    return fp.join(touching, ["id", "version"], "left_anti").select("id", "version", "class")
+    boxes = T.cities(spark, data_dir).select("min_lon", "max_lon", "min_lat", "max_lat").collect()
+    literals = ", ".join(f"named_struct('xmin', {b[0]!r}D, 'xmax', {b[1]!r}D, 'ymin', {b[2]!r}D, 'ymax', {b[3]!r}D)" for b in boxes)
+    near = "_gbox.xmin <= c.xmax AND _gbox.xmax >= c.xmin AND _gbox.ymin <= c.ymax AND _gbox.ymax >= c.ymin"
+    city = G.envelope_geom("c.xmin", "c.ymin", "c.xmax", "c.ymax")
+    meets = R.zone_predicate("intersects", S.GEOM, "_gbox", city, "c", "true")
+    fp = R.with_geom_box(S.keep_located(_decoded(spark, data_dir)))
+    if boxes:
+        fp = fp.filter(F.expr(f"NOT exists(array({literals}), c -> CASE WHEN {near} THEN {meets} ELSE false END)"))
+    return fp.select("id", "version", "class")
 
 
 def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,27 +190,22 @@ def city_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_to_cbd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metres from each building of a city with a CBD to that CBD rectangle, in the building's UTM zone."""
-    reg = T.cities(spark, data_dir)
-    cbd = T.zones(spark, data_dir).filter(F.col("kind") == "cbd").select(
-        F.col("city").alias("_cbd_city"), F.col("min_lon").alias("zx0"), F.col("min_lat").alias("zy0"),
-        F.col("max_lon").alias("zx1"), F.col("max_lat").alias("zy1"),
-    )
-    with_cbd = reg.join(cbd, reg["city"] == cbd["_cbd_city"], "inner").drop("_cbd_city")
-    cuts = R.all_city_cuts(T.spread(T.footprints(spark, data_dir)), reg)
+    """Metres from each building of a city with a CBD to its nearest CBD rectangle, in the building's UTM zone."""
+    corners = F.struct(*[F.col(c) for c in ("min_lon", "min_lat", "max_lon", "max_lat")])
+    cbds = T.zones(spark, data_dir).filter(F.col("kind") == "cbd").groupBy("city").agg(F.collect_set(corners).alias("_cbds"))
+    registry = T.cities(spark, data_dir).join(cbds, "city")
+    cuts = R.all_city_cuts(T.spread(T.footprints(spark, data_dir)), registry)
     df = S.with_centroid(S.keep_located(S.with_geom(cuts)))
-    df = df.join(R.broadcast_checked(with_cbd.select("city", "zx0", "zy0", "zx1", "zy1")), "city")
+    df = df.join(R.broadcast_checked(registry.select("city", "_cbds")), "city")
     df = S.with_utm_epsg(df, out="_epsg")
     pr = G.utm_params("_epsg")
-    lon0, fn = f"{pr}.lon0", f"{pr}.fn"
-    rect = (
-        f"array(array({G.project_point('zx0', 'zy0', lon0, fn)}, {G.project_point('zx1', 'zy0', lon0, fn)}, "
-        f"{G.project_point('zx1', 'zy1', lon0, fn)}, {G.project_point('zx0', 'zy1', lon0, fn)}, "
-        f"{G.project_point('zx0', 'zy0', lon0, fn)}))"
-    )
-    df = df.withColumn("_pt", F.expr(G.project_point("centroid_lon", "centroid_lat", lon0, fn)))
-    df = df.withColumn("_rect", F.expr(rect))
-    return df.select("city", "id", "version", F.expr(G.point_polygon_distance("_pt.x", "_pt.y", "_rect")).alias("metres"))
+    project = lambda lon, lat: G.project_point(lon, lat, f"{pr}.lon0", f"{pr}.fn")
+    around = [("min_lon", "min_lat"), ("max_lon", "min_lat"), ("max_lon", "max_lat"), ("min_lon", "max_lat"), ("min_lon", "min_lat")]
+    rectangle = ", ".join(project(f"cbd.{lon}", f"cbd.{lat}") for lon, lat in around)
+    df = df.withColumn("_pt", F.expr(project("centroid_lon", "centroid_lat")))
+    df = df.withColumn("_rects", F.expr(f"transform(_cbds, cbd -> array(array({rectangle})))"))
+    metres = f"array_min(transform(_rects, rect -> {G.point_polygon_distance('_pt.x', '_pt.y', 'rect')}))"
+    return df.select("city", "id", "version", F.expr(metres).alias("metres"))
 
 
 # DuckDB reference queries over the input tables (registered as views under their names).

@@ -50,7 +50,6 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     df = df.withColumns(
         {
             "vertices": F.coalesce(F.col("vertices"), F.lit(0.0)),
-            **{f"{c}_f": _frequent(df, c) for c in CATEGORICAL},
             "num_floors_f": F.coalesce(F.col("num_floors").cast("double"), F.lit(-1.0)),
             "has_floors": F.col("num_floors").isNotNull().cast("double"),
             "level_f": F.coalesce(F.col("level").cast("double"), F.lit(0.0)),
@@ -61,8 +60,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
             "centroid_lat": F.coalesce(F.col("centroid_lat"), F.lit(0.0)),
         }
     )
-    keep = ["id", "class", "height", "has_geometry", *[f"{c}_f" for c in CATEGORICAL], *NUMERIC]
-    return storage.durable(df.select(*keep))
+    # Saved before the categories are counted, so that the layer is reduced once.
+    df = storage.durable(df.select("id", "height", "has_geometry", *CATEGORICAL, *NUMERIC))
+    return df.withColumns({f"{c}_f": _frequent(df, c) for c in CATEGORICAL})
 
 
 def _indexers(cols):

@@ -152,8 +152,8 @@ def test_quarantine_counts(spark, odd, scratch_dir):
     checked = quality.checked_footprints(spark, odd).select(F.explode("reasons").alias("reason"))
     expected = {r["reason"]: r["count"] for r in checked.groupBy("reason").count().collect()}
     assert counts == expected
-    clean = spark.read.parquet(f"{scratch_dir}/q/clean").count()
-    quarantined = spark.read.parquet(f"{scratch_dir}/q/quarantine").count()
+    clean = spark.read.parquet(f"{scratch_dir}/q/layer/table=clean").count()
+    quarantined = spark.read.parquet(f"{scratch_dir}/q/layer/table=quarantine").count()
     assert clean + quarantined == T.footprints(spark, odd).count()
 
 
