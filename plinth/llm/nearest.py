@@ -4,9 +4,12 @@ Vectors get one more component that makes them all equally long, so that the
 largest inner product becomes the smallest Euclidean distance.  Distances to
 a set of pivots are computed once per vector.  By the triangle inequality
 the largest difference between a query's and a candidate's distances to any
-pivot is a lower bound of their own distance.  Candidates are evaluated in
-the order of their bounds until the next bound can't reach the k-th best
-score; the rest is eliminated without being looked at.
+pivot is a lower bound of their own distance.  Candidates at like distances
+from the pivots form small sets with one bound for all.  Every query visits
+the sets in the order of their bounds until the next one can't reach its
+k-th best score; the rest is eliminated without being looked at.  Queries
+that visit the same set are multiplied with it together.  They start with
+the k-th best score among a sample, so no part of the search begins blind.
 
 Queries and candidates meet in groups of bounded size, one group per pair of
 a block of queries and a block of candidates.
@@ -25,10 +28,10 @@ from plinth.sources import storage
 PIVOTS = 32
 # Vectors among which pivots are chosen.
 PIVOT_SAMPLE = 2_000
-QUERY_BLOCK = 20_000
+QUERY_BLOCK = 4_000
 CANDIDATE_BLOCK = 8_000
-# Candidates evaluated at once between two tests for the end.
-STEP = 128
+# Candidates that share one bound.
+SET = 128
 # Room for rounding in the bounds, relative to the squared length of the vectors.
 _SLACK = 1e-9
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
@@ -78,36 +81,51 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def search(query: np.ndarray, query_id: int, to_pivots: np.ndarray, ids: np.ndarray, matrix: np.ndarray, table: np.ndarray, square: float, k: int):
-    """The k best (score, id) of one query, ties to the smaller id, and how many candidates were evaluated.
+def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """The k-th highest score of every row, minus infinity if there are fewer."""
+    return np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
 
-    ``table`` holds the candidates' distances to the pivots, one pivot per row.
+
+def search(queries: np.ndarray, query_ids: np.ndarray, near: np.ndarray, least: np.ndarray, ids: np.ndarray, matrix: np.ndarray, table: np.ndarray, square: float, k: int):
+    """The k best candidates of every query: positions of the queries, ids, scores, and how many pairs were evaluated.
+
+    ``near`` and ``table`` hold the distances of queries and candidates to the
+    pivots, ``least`` the scores that are worth finding.  Ties go to the
+    smaller id.
     """
-    apart = np.zeros(len(ids))
-    for own, column in zip(to_pivots, table):
-        np.maximum(apart, np.abs(column - own), out=apart)
-    bound = (query @ query + square - apart**2) / 2 + _SLACK * square + 1e-6
-    best, best_ids, evaluated = np.zeros(0), np.zeros(0, np.int64), 0
-    # The first step needs no complete order, and leaves few to be sorted.
-    first = np.argpartition(-bound, STEP)[:STEP] if len(bound) > STEP else np.arange(len(bound))
-    rest = None
-    while len(first):
-        evaluated += len(first)
-        scores, own_ids = np.r_[best, matrix[first] @ query], np.r_[best_ids, ids[first]]
-        keep = own_ids != query_id
-        scores, own_ids = scores[keep], own_ids[keep]
-        order = np.lexsort((own_ids, -scores))[:k]
-        best, best_ids = scores[order], own_ids[order]
-        least = best[-1] if len(best) == k else -np.inf
-        if rest is None:
-            seen = np.zeros(len(bound), bool)
-            seen[first] = True
-            rest = np.flatnonzero(~seen & (bound >= least))
-            rest = rest[np.argsort(-bound[rest], kind="stable")]
-        first, rest = rest[:STEP], rest[STEP:]
-        if len(first) and bound[first[0]] < least:
+    nearest_pivot = table.argmin(axis=1)
+    order = np.lexsort((table.min(axis=1), nearest_pivot))
+    # Sets begin anew at each pivot, so that their members are alike.
+    own_pivot = nearest_pivot[order]
+    starts = np.flatnonzero((np.arange(len(ids)) - np.searchsorted(own_pivot, own_pivot)) % SET == 0)
+    ends = np.r_[starts[1:], len(ids)]
+    low, high = np.minimum.reduceat(table[order], starts), np.maximum.reduceat(table[order], starts)
+    apart = np.zeros((len(queries), len(starts)))
+    for own, lowest, highest in zip(near.T, low.T, high.T):
+        np.maximum(apart, own[:, None] - highest, out=apart)
+        np.maximum(apart, lowest - own[:, None], out=apart)
+    bounds = ((queries**2).sum(axis=1)[:, None] + square - apart**2) / 2 + _SLACK * square + 1e-6
+    visits = np.argsort(-bounds, axis=1, kind="stable")
+    best, least, found, evaluated = np.full((len(queries), k), -np.inf), least.copy(), [], 0
+    for turn in visits.T:
+        going = np.flatnonzero(bounds[np.arange(len(queries)), turn] >= least)
+        if not len(going):
             break
-    return best, best_ids, evaluated
+        for number in np.unique(turn[going]):
+            rows, members = going[turn[going] == number], order[starts[number] : ends[number]]
+            scores = queries[rows] @ matrix[members].T
+            scores[query_ids[rows][:, None] == ids[members]] = -np.inf
+            evaluated += scores.size
+            row, column = np.nonzero(scores >= np.maximum(least[rows], -1e300)[:, None])
+            found.append((rows[row], ids[members[column]], scores[row, column]))
+            best[rows] = np.partition(np.c_[best[rows], scores], -k, axis=1)[:, -k:]
+            least[rows] = np.maximum(least[rows], best[rows].min(axis=1))
+    row, own_ids, scores = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    order = np.lexsort((own_ids, -scores, row))
+    row, own_ids, scores = row[order], own_ids[order], scores[order]
+    first = np.searchsorted(row, row)  # where the query's own results begin
+    kept = np.arange(len(row)) - first < k
+    return row[kept], own_ids[kept], scores[kept], evaluated
 
 
 def top_k(vectors: DataFrame, query_every: int = 20, k: int = 20, scale: int = 64) -> DataFrame:
@@ -124,8 +142,9 @@ def top_k(vectors: DataFrame, query_every: int = 20, k: int = 20, scale: int = 6
     n, width, longest = whole.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.max(square)).first()
     if not n:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    sample = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("vector").toArrow()
-    pivots = choose_pivots(lengthened(_matrix(sample["vector"], width), longest))
+    sample = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).toArrow()
+    sample_ids, sample = sample["vec_id"].to_numpy(), _matrix(sample["vector"], width)
+    pivots = choose_pivots(lengthened(sample, longest))
 
     @F.arrow_udf("array<double>")
     def to_pivots(rows: pa.Array) -> pa.Array:
@@ -140,17 +159,16 @@ def top_k(vectors: DataFrame, query_every: int = 20, k: int = 20, scale: int = 6
     candidates = whole.withColumn("to_pivots", to_pivots("vector")).withColumn("c", numbered(blocks)).withColumn("q", every(query_blocks))
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if left.num_rows and right.num_rows:
-            asked, ids = _matrix(left["vector"], width), right["vec_id"].to_numpy()
-            matrix = _matrix(right["vector"], width)
-            table = np.ascontiguousarray(_matrix(right["to_pivots"], len(pivots)).T)
-            own = distances(np.c_[asked, np.zeros(len(asked))], pivots)
-            for query, query_id, near in zip(asked, left["vec_id"].to_pylist(), own):
-                scores, best, _ = search(query, query_id, near, ids, matrix, table, longest, k)
-                found.append((np.full(len(best), query_id), best, scores.astype(np.int64)))
-        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
+        names = ("query_id", "vec_id", "score")
+        if not left.num_rows or not right.num_rows:
+            return pa.table({name: pa.array([], pa.int64()) for name in names})
+        asked, query_ids = _matrix(left["vector"], width), left["vec_id"].to_numpy()
+        near = distances(np.c_[asked, np.zeros(len(asked))], pivots)
+        known = asked @ sample.T
+        known[query_ids[:, None] == sample_ids] = -np.inf
+        candidates = right["vec_id"].to_numpy(), _matrix(right["vector"], width), _matrix(right["to_pivots"], len(pivots))
+        rows, ids, scores, _ = search(asked, query_ids, near, kth_best(known, k), *candidates, longest, k)
+        return pa.table(dict(zip(names, map(pa.array, (query_ids[rows], ids, scores.astype(np.int64))))))
 
     found = queries.groupBy("q", "c").cogroup(candidates.groupBy("q", "c")).applyInArrow(meet, _FOUND)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

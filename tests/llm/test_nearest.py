@@ -43,8 +43,10 @@ def test_bounds_eliminate_candidates():
     square = (matrix**2).sum(axis=1).max()
     longer = nearest.lengthened(matrix, square)
     pivots = nearest.choose_pivots(longer[::7])
-    query = matrix[5]
-    own = nearest.distances(np.r_[query, 0][None], pivots)[0]
-    scores, ids, evaluated = nearest.search(query, 5, own, np.arange(4000), matrix, nearest.distances(longer, pivots).T, square, 10)
-    exact = np.delete(matrix @ query, 5)
-    assert scores.tolist() == sorted(exact, reverse=True)[:10] and evaluated < 2000
+    queries, ids, none = np.array([5, 900]), np.arange(4000), np.full(2, -np.inf)
+    near = nearest.distances(np.c_[matrix[queries], [0, 0]], pivots)
+    rows, found, scores, evaluated = nearest.search(matrix[queries], queries, near, none, ids, matrix, nearest.distances(longer, pivots), square, 10)
+    for row, query in enumerate(queries):
+        exact = np.delete(matrix @ matrix[query], query)
+        assert scores[rows == row].tolist() == sorted(exact, reverse=True)[:10] and query not in found[rows == row]
+    assert evaluated < 2 * 2000
