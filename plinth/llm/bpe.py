@@ -18,6 +18,7 @@ import json
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -192,6 +193,13 @@ class Codec:
                 packed += map(self._words.__getitem__, words)
         return np.frombuffer(b"".join(packed), np.int32)
 
+    def forget(self) -> None:
+        """Free the remembered words, pieces and pairs."""
+        for known in (self._words, self._pieces_known, self._compatible):
+            known.clear()
+            known.older = {}
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: np.ndarray) -> str:
         """The vocabulary's own strings, joined by one space (these vocabularies declare no decoder)."""
         return self.tokens.join(ids)[:-1].decode()
@@ -231,11 +239,15 @@ class Tokenizer:
         spec = self._spec
 
         @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
-        def both(texts: pa.Array) -> pa.Array:
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = codec(spec.value)
-            ids = [known.encode(t.as_py() or "") for t in texts]
-            decoded = pa.array(map(known.decode, ids), pa.string())
-            return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["token_ids", "decoded"])
+            try:
+                for texts in batches:
+                    ids = [known.encode(t.as_py() or "") for t in texts]
+                    decoded = pa.array(map(known.decode, ids), pa.string())
+                    yield pa.StructArray.from_arrays([_id_lists(ids), decoded], ["token_ids", "decoded"])
+            finally:
+                known.forget()  # the worker outlives the task
 
         return both.asNondeterministic()(text)
 
