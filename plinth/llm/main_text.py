@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 
 from plinth.llm import tables
 
-# Elements whose content is never text of the page; an unclosed one runs to the end.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|title|noscript|template|svg|iframe|object|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>"']++|"[^"]*+"|'[^']*+')*+|[^<>]*+)>
     |<[!?][^>]*+>""",
     re.S | re.I | re.X,
@@ -32,6 +30,11 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Elements whose content is never text of the page.  Without an end, those of plain text run to the end of the page.
+PLAIN_TEXT_TAGS = frozenset("script style textarea title".split())
+HIDDEN_TAGS = PLAIN_TEXT_TAGS | frozenset("iframe noscript object svg template".split())
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN_TAGS}
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -46,26 +49,36 @@ BOILERPLATE_NAMES = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
-# Names of page parts that also stand in the class of an element around the whole page, as in "with-sidebar".
+# Names of page parts that also stand in the class of an element around the whole page.
 LAYOUT_NAMES = frozenset("banner header menu nav navbar navigation sidebar toolbar".split())
 # What visitors write is never the page's own text, though it may stand in articles.
 COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply".split())
+# A class such as "with-sidebar" or "comments-closed" tells a state of the page, not what the element holds.
+STATE_WORDS = frozenset("closed disabled enabled has hidden is no off on open with without".split())
+# Words that add nothing to a name: "site-footer" is a footer, while "social-science" need not be about sharing.
+PLAIN_WORDS = frozenset(
+    """area bar block body bottom box buttons col column container global group inner item items left links list page
+    panel posts primary right section secondary site thread top wrap wrapper""".split()
+)
 
 
 @dataclass(frozen=True)
 class Costs:
     """Weights of the classifier and of the smoothness edges, in one unit: positive for content."""
 
-    boilerplate_markup: float = -8.0
-    content_markup: float = 4.0
+    boilerplate_tag: float = -8.0
+    boilerplate_name: float = -5.0
+    # For a class that has a boilerplate name among words of other meaning.
+    vague_name: float = -0.5
+    content_markup: float = 6.0
     # For a block that is nothing but links, in proportion below that.
     links: float = -4.0
     # For a block of 20 words or more, in proportion below that.
-    words: float = 2.0
+    words: float = 3.0
     no_sentence: float = -1.0
     copyright_sign: float = -4.0
-    neighbour: float = 0.5
-    same_parent: float = 0.5
+    neighbour: float = 0.2
+    same_parent: float = 0.8
 
 
 @dataclass
@@ -82,33 +95,58 @@ class Element:
     """What the markup of one element says, and how many characters of unlinked text lie in it."""
 
     parent: int
-    boilerplate: bool = False
+    # The cost of a boilerplate tag or name, 0 without one.
+    boilerplate: float = 0.0
     content: bool = False
     # A boilerplate mark that an element around the page's text may carry too.
     layout: bool = False
     comments: bool = False
+    vague: bool = False
     text: int = 0
     # The part of ``text`` that lies in content elements.
     content_text: int = 0
 
 
-def _evidence(tag: str, attributes: str, inside_content: bool) -> tuple[bool, bool, bool, bool]:
-    """Whether an element marks boilerplate and content, whether the first is a layout mark, and whether it holds comments."""
-    bad, good = tag in BOILERPLATE_TAGS or (tag == "header" and not inside_content), tag in CONTENT_TAGS
-    layout, comments = tag == "form", False
+def _named(attributes: str) -> tuple[set[str], bool, bool]:
+    """Boilerplate names of an element, whether it is named as content, and whether a boilerplate name is only part of a class."""
+    marks: set[str] = set()
+    good = vague = False
+    for m in _NAMING.finditer(attributes):
+        for token in (m[1] or m[2] or m[3] or "").split():
+            words = [w.lower() for w in _NAME.findall(token)]
+            if not STATE_WORDS.isdisjoint(words):
+                continue
+            found = BOILERPLATE_NAMES.intersection(words)
+            content = not CONTENT_NAMES.isdisjoint(words)
+            if not found:
+                good = good or content
+            elif content:
+                # "main-menu" is a menu, but "entry-header" belongs to the entry.
+                marks |= {words[-1]} & found - {"header", "banner"}
+            elif all(w in found or w in PLAIN_WORDS for w in words) and found != {"widget"}:
+                marks |= found
+            else:
+                vague = True
+    return marks, good, vague
+
+
+def _evidence(tag: str, attributes: str, inside_content: bool, costs: Costs) -> tuple[float, bool, bool, bool, bool]:
+    """The fields ``boilerplate`` to ``vague`` of an element."""
+    bad = costs.boilerplate_tag if tag in BOILERPLATE_TAGS or (tag == "header" and not inside_content) else 0.0
+    good, layout, comments, vague = tag in CONTENT_TAGS, tag == "form", False, False
     if attributes and tag not in ("html", "body"):
-        names = {n.lower() for m in _NAMING.finditer(attributes) for n in _NAME.findall(m[1] or m[2] or m[3] or "")}
-        marks, named_good = names & BOILERPLATE_NAMES, not names.isdisjoint(CONTENT_NAMES)
-        # "content-with-sidebar" says nothing either way.
-        if marks and not named_good and not good:
+        marks, named_good, vague = _named(attributes)
+        comments = not named_good and not marks.isdisjoint(COMMENT_NAMES)
+        # An element with names of both sorts says nothing either way.
+        if marks and not named_good and (comments or not good):
             layout = marks <= LAYOUT_NAMES and (layout or not bad)
-            bad, comments = True, not marks.isdisjoint(COMMENT_NAMES)
+            bad, good = min(bad, costs.boilerplate_name), False
         good = good or (named_good and not marks)
-    return bad, good, layout, comments
+    return bad, good, layout, comments, vague
 
 
-def _marks(elements: list[Element]) -> list[tuple[bool, bool]]:
-    """Whether each element lies in boilerplate, and whether in content; parents stand before their children.
+def _marks(elements: list[Element], costs: Costs) -> list[float]:
+    """What the markup around each element says about its text; parents stand before their children.
 
     Most often a boilerplate mark holds for all that is inside.  But a form
     or a layout class around most of the text says nothing about it, and
@@ -121,7 +159,7 @@ def _marks(elements: list[Element]) -> list[tuple[bool, bool]]:
     for i, e in enumerate(elements):
         comments, closed = state[e.parent]
         comments = comments or e.comments
-        closed = comments or (e.boilerplate and not e.layout) or (closed and not e.content)
+        closed = comments or (e.boilerplate < 0 and not e.layout) or (closed and not e.content)
         state[i] = comments, closed
         possible += 0 if closed else e.text
     outweighed = set()
@@ -131,7 +169,7 @@ def _marks(elements: list[Element]) -> list[tuple[bool, bool]]:
             e.content_text = e.text
         if e.boilerplate:
             if e.layout and 2 * e.text > possible:
-                e.boilerplate = False
+                e.boilerplate = 0.0
             elif not e.comments and 2 * e.content_text > possible:
                 outweighed.add(i)
                 e.text = e.content_text
@@ -139,25 +177,30 @@ def _marks(elements: list[Element]) -> list[tuple[bool, bool]]:
                 continue
         parent.text += e.text
         parent.content_text += e.content_text
-    # Inside boilerplate, inside content, and whether a content element ends the boilerplate.
-    inside = [(False, False, False)] * len(elements)
+    # Cost of the boilerplate around, inside content, whether a content element ends the boilerplate, and vague names.
+    inside = [(0.0, False, False, False)] * len(elements)
     for i, e in enumerate(elements):
-        bad, good, open_ = inside[e.parent]
+        bad, good, open_, vague = inside[e.parent]
         if e.boilerplate:
-            bad, open_ = True, i in outweighed and (open_ or not bad)
+            open_ = i in outweighed and (open_ or not bad)
+            bad = min(bad, e.boilerplate)
         if e.content and open_:
-            bad = False
-        inside[i] = bad, good or e.content, open_
-    return [(bad, good) for bad, good, _ in inside]
+            bad = 0.0
+        inside[i] = bad, good or e.content, open_, vague or e.vague
+    return [bad or costs.content_markup * good + costs.vague_name * vague for bad, good, _, vague in inside]
 
 
 def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
-    """Text blocks of a page in order: text between block-level tags, with white space collapsed."""
+    """Text blocks of a page in order: text between block-level tags, with white space collapsed.
+
+    The time is linear in the page, also where elements are never closed.
+    """
     out: list[Block] = []
     elements = [Element(0)]
-    # Open elements: tag, number and whether inside content.
+    # Open block-level elements: tag, number and whether inside content.
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
     open_tags: Counter[str] = Counter()
+    endless: set[str] = set()
     pieces: list[str] = []
     linked, links, at = 0, 0, 0
     heading = False
@@ -171,7 +214,7 @@ def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                parent = next(e[1] for e in reversed(stack) if e[0] not in INLINE)
+                parent = stack[-1][1]
                 elements[parent].text += max(0, len(text) - linked)
                 out.append(Block(text, parent, 0.0, min(1.0, linked / len(text)), heading))
             pieces.clear()
@@ -184,42 +227,49 @@ def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
             pieces.append(text)
             linked += len(text) if links else 0
 
-    for m in _MARKUP.finditer(html):
+    while m := _MARKUP.search(html, at):
         add(html[at : m.start()])
         at = m.end()
         tag = m["tag"]
         if tag is None:
             continue
         tag = tag.lower()
-        if tag not in INLINE:
-            end_block()
-        elif tag == "br":
+        if tag in HIDDEN_TAGS:
+            if not m["close"] and tag not in endless and (tag in PLAIN_TEXT_TAGS or not m["attributes"].endswith("/")):
+                end = _ENDS[tag].search(html, at)
+                if end:
+                    at = end.end()
+                elif tag in PLAIN_TEXT_TAGS:
+                    at = len(html)
+                else:
+                    endless.add(tag)
+            continue
+        if tag == "br":
             pieces.append(" ")
+        elif tag == "a":
+            links = 0 if m["close"] else 1
+        if tag in INLINE:
+            continue
+        end_block()
+        links = 0
+        heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6") and not m["close"]
         if m["close"]:
             if open_tags[tag]:
                 leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
         elif tag not in VOID and not m["attributes"].endswith("/"):
-            if tag not in INLINE:
-                # A new block ends an open paragraph, and with it what was left open inside.
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
-                if stack[depth][0] == "p" or (tag == stack[depth][0] == "li"):
-                    leave(depth)
+            # A new block ends an open paragraph.
+            if stack[-1][0] == "p" or (tag == stack[-1][0] == "li"):
+                leave(len(stack) - 1)
             _, parent, inside_content = stack[-1]
-            marks = _evidence(tag, m["attributes"], inside_content)
+            marks = _evidence(tag, m["attributes"], inside_content, costs)
             stack.append((tag, len(elements), inside_content or marks[1]))
             elements.append(Element(parent, *marks))
             open_tags[tag] += 1
-        if tag == "a":
-            links = 0 if m["close"] else 1
-        elif tag not in INLINE:
-            links = 0
-            heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6") and not m["close"]
     add(html[at:])
     end_block()
-    marked = _marks(elements)
+    marked = _marks(elements, costs)
     for block in out:
-        bad, good = marked[block.parent]
-        block.markup = costs.boilerplate_markup if bad else costs.content_markup if good else 0.0
+        block.markup = marked[block.parent]
     return out
 
 

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 
 from plinth.llm import line_rules, main_text, personal_data, secrets
 
@@ -150,6 +151,37 @@ def test_main_text_inside_forms_and_layout_elements():
     assert main_text.main_text(f"<div class='promo-page'><p>Buy one today.</p><article>{body}</article></div>") == text
 
 
+def test_class_names_are_weak_evidence():
+    lines = ["The river rose again in spring and stayed high.", "People moved their boats up the bank."]
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    for form in (
+        "<article><div class='widget-text'>{}</div></article>",
+        "<div class='elementor-widget-container'>{}</div>",
+        "<div class='site comments-closed'><article>{}</article></div>",
+        "<div class='row social-science'>{}</div>",
+        "<svg/><div>{}</div>",
+        "<object data='x'><div>{}</div>",
+    ):
+        assert main_text.main_text(f"<nav><a href='/'>Home</a></nav>{form.format(body)}<footer>About us</footer>") == "\n".join(lines), form
+    links = "<ul><li><a href='a'>One</a><li><a href='b'>Two</a></ul>"
+    assert main_text.main_text(f"<article>{body}{links}{body}</article>").split("\n") == [*lines, "One", "Two", *lines]
+    for name in ("comment-body", "post-comments", "site-footer", "cookie-notice"):
+        assert main_text.main_text(f"<article>{body}</article><div class='{name}'>{body}</div>") == "\n".join(lines), name
+
+
+def test_neighbours_decide_on_blocks_that_say_little():
+    page = "<div><p>The river rose again in spring and stayed high.</p><p>1908</p><p>People moved their boats up the bank.</p></div>"
+    alone = main_text.Costs(neighbour=0, same_parent=0)
+    assert "1908" in main_text.main_text(page).split("\n") and "1908" not in main_text.main_text(page, alone)
+
+
+def test_unclosed_tags_take_linear_time():
+    for part in ("<b>word", "<b><p>word", "<div>word", "<object>word", "<p><a href='x'>word"):
+        start = time.process_time()
+        main_text.main_text(part * 16_000)
+        assert time.process_time() - start < 5, part
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(3)
     for _ in range(300):
