@@ -3,7 +3,7 @@
 A page is a sequence of text blocks.  A linear classifier scores each block
 from its markup, link density and wording; the score is the block's capacity
 to the content or to the boilerplate terminal.  Neighbouring blocks, and more
-so neighbours with the same parent element, are tied by smoothness edges.
+so neighbours in the same part of the page, are tied by smoothness edges.
 The minimum cut, found by maximum flow, separates content from boilerplate
 at the least total cost.
 """
@@ -39,6 +39,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that hold one text among others; blocks in them belong to the part of the page around.
+TEXT_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 # Elements and class names that tell what a part of a page is for.
 BOILERPLATE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
 CONTENT_TAGS = frozenset("article main".split())
@@ -78,13 +80,15 @@ class Costs:
     no_sentence: float = -1.0
     copyright_sign: float = -4.0
     neighbour: float = 0.2
-    same_parent: float = 0.8
+    same_part: float = 0.5
 
 
 @dataclass
 class Block:
     text: str
     parent: int
+    # The element around it that is more than one paragraph, item or cell.
+    part: int
     markup: float
     link_share: float
     heading: bool
@@ -197,8 +201,8 @@ def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
     """
     out: list[Block] = []
     elements = [Element(0)]
-    # Open block-level elements: tag, number and whether inside content.
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    # Open block-level elements: tag, number, whether inside content, and number of the part.
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
     open_tags: Counter[str] = Counter()
     endless: set[str] = set()
     pieces: list[str] = []
@@ -214,9 +218,9 @@ def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                parent = stack[-1][1]
+                _, parent, _, part = stack[-1]
                 elements[parent].text += max(0, len(text) - linked)
-                out.append(Block(text, parent, 0.0, min(1.0, linked / len(text)), heading))
+                out.append(Block(text, parent, part, 0.0, min(1.0, linked / len(text)), heading))
             pieces.clear()
         linked = 0
 
@@ -260,9 +264,10 @@ def blocks(html: str, costs: Costs = Costs()) -> list[Block]:
             # A new block ends an open paragraph.
             if stack[-1][0] == "p" or (tag == stack[-1][0] == "li"):
                 leave(len(stack) - 1)
-            _, parent, inside_content = stack[-1]
+            _, parent, inside_content, part = stack[-1]
             marks = _evidence(tag, m["attributes"], inside_content, costs)
-            stack.append((tag, len(elements), inside_content or marks[1]))
+            number = len(elements)
+            stack.append((tag, number, inside_content or marks[1], part if tag in TEXT_TAGS else number))
             elements.append(Element(parent, *marks))
             open_tags[tag] += 1
     add(html[at:])
@@ -345,15 +350,13 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 def main_text(html: str | None, costs: Costs = Costs()) -> str:
     """The content blocks of a page, one per line; empty for a null page or one without content."""
     page = blocks(html or "", costs)
-    edges = [
-        (i, i + 1, costs.neighbour + costs.same_parent * (page[i].parent == page[i + 1].parent)) for i in range(len(page) - 1)
-    ]
-    # Blocks of one parent that others stand between are near each other in the tree.
+    edges = [(i, i + 1, costs.neighbour + costs.same_part * (page[i].part == page[i + 1].part)) for i in range(len(page) - 1)]
+    # Blocks of one part that others stand between are near each other in the tree.
     latest: dict[int, int] = {}
     for i, block in enumerate(page):
-        if latest.get(block.parent, i - 1) != i - 1:
-            edges.append((latest[block.parent], i, costs.same_parent))
-        latest[block.parent] = i
+        if latest.get(block.part, i - 1) != i - 1:
+            edges.append((latest[block.part], i, costs.same_part))
+        latest[block.part] = i
     content = minimum_cut([score(b, costs) for b in page], edges)
     return "\n".join(b.text for b, keep in zip(page, content) if keep)
 

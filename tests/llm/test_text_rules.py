@@ -171,7 +171,7 @@ def test_class_names_are_weak_evidence():
 
 def test_neighbours_decide_on_blocks_that_say_little():
     page = "<div><p>The river rose again in spring and stayed high.</p><p>1908</p><p>People moved their boats up the bank.</p></div>"
-    alone = main_text.Costs(neighbour=0, same_parent=0)
+    alone = main_text.Costs(neighbour=0, same_part=0)
     assert "1908" in main_text.main_text(page).split("\n") and "1908" not in main_text.main_text(page, alone)
 
 
