@@ -33,6 +33,8 @@ from plinth.llm import tables
 # Stands for the end of a word inside the automaton; it never occurs in byte symbols.
 _END = "\n"
 _NEVER = 1 << 60
+# Results leave Python after so many rows, since they take several times the memory of the texts.
+_ROWS_AT_ONCE = 500
 # str.split() also splits on these four, which Unicode doesn't count as white space.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _SPACES = regex.compile(r"\p{White_Space}+")
@@ -242,10 +244,11 @@ class Tokenizer:
         def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = codec(spec.value)
             try:
-                for texts in batches:
-                    ids = [known.encode(t.as_py() or "") for t in texts]
-                    decoded = pa.array(map(known.decode, ids), pa.string())
-                    yield pa.StructArray.from_arrays([_id_lists(ids), decoded], ["token_ids", "decoded"])
+                for batch in batches:
+                    for at in range(0, len(batch), _ROWS_AT_ONCE):
+                        ids = [known.encode(t.as_py() or "") for t in batch[at : at + _ROWS_AT_ONCE]]
+                        decoded = pa.array(map(known.decode, ids), pa.string())
+                        yield pa.StructArray.from_arrays([_id_lists(ids), decoded], ["token_ids", "decoded"])
             finally:
                 known.forget()  # the worker outlives the task
 
