@@ -2,20 +2,26 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by their
 format.  They seed a search for identifiers of other shapes.  The words
-around a seed make lexical patterns, such as "reach me at _".  Patterns and
-the strings they surround form a graph.  Scores pass back and forth: a
-pattern is as good as the share of known identifiers among the strings it
-surrounds, and a string as good as its best pattern.  Strings in patterns of
-high confidence are reported as personal data of the seeds' kind.
+before a seed make lexical patterns, such as "reach me at _".  A second pass
+takes whatever fills the slot of such a pattern anywhere in the corpus.
+Patterns and the strings in their slots form a graph.  Scores pass back and
+forth: a pattern is as good as the share of known identifiers, of all kinds,
+among its strings, and a string as good as its best pattern.  Strings in
+patterns of high confidence are reported as personal data of the kind that
+the pattern mostly holds.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +37,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# An identifier of unknown shape: a word with at least four digits, without marks around it.
-_IDENTIFIER = re.compile(r"(?<![^\s(\[{\"'<:=])(?=[^\s0-9]{0,64}[0-9])[^\s()\[\]{}\"'<>,;]{5,64}")
+_DIGITS = re.compile(r"[0-9]+")
 _WORD = re.compile(r"\S+")
-# How far the words of a pattern may lie from the string.
-_REACH = 80
+# A word that goes on with a number begun before it, as in "555 123 4567".
+_NUMBER_PART = re.compile(r"""[(+]?[0-9][0-9A-Z()./+-]*[\]>}"'.,;:!?]*""")
+_ENDED = tuple(".,;:!?\"'>]}")
+# Pattern hashes are marked in a map of this many bits.
+_MAP_BITS = 1 << 23
+_BUCKET_BITS = 1 << 15
 
 
 def _luhn(digits: str) -> bool:
@@ -73,50 +82,120 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _context(text: str, start: int, end: int) -> list[str]:
-    """Lexical patterns around a span: the two words before it, and one word on either side; digits don't count."""
-    before = _WORD.findall(text, max(0, start - _REACH), start)[-2:]
-    after = _WORD.search(text, end, end + _REACH)
-    plain = [re.sub(r"[0-9]+", "0", w.lower()) for w in before]
-    patterns = [" ".join([*plain, "_"])] if len(plain) == 2 else []
-    if plain and after:
-        patterns.append(f"{plain[-1]} _ {re.sub(r'[0-9]+', '0', after[0].lower())}")
-    return patterns
+def _plain_words(text: str) -> list[str]:
+    """The words of a text as patterns have them: in lower case, with 0 for each run of digits."""
+    return _DIGITS.sub("0", text.lower()).split()
+
+
+def _anchors(words: list[str], at: int) -> list[str]:
+    """Patterns before word number ``at``: the two words there, and a label that ends in a colon."""
+    found = [f"{words[at - 2]} {words[at - 1]} _"] if at > 1 else []
+    return found + [f"{words[at - 1]} _"] if at and words[at - 1][-1] == ":" else found
+
+
+def seeds(text: str | None) -> list[tuple[str, str]]:
+    """(pattern, string) of every identifier with a known format."""
+    base = known_formats(text or "")
+    if not base:
+        return []
+    words, starts = _plain_words(text), [m.start() for m in _WORD.finditer(text)]
+    return [(a, text[s:e]) for s, e, _ in base for a in _anchors(words, bisect_right(starts, s) - 1)]
+
+
+def _filler(text: str, words: list[tuple[int, int]], at: int) -> tuple[int, int]:
+    """Span of what fills a slot: one word, or all words of a number, without marks around it."""
+    start, end = words[at]
+    while at + 1 < len(words):
+        word = text[words[at][0] : end]
+        following = text[slice(*words[at + 1])]
+        if word.endswith(_ENDED) or not (_DIGIT.search(word) or word.isupper()) or not _NUMBER_PART.fullmatch(following):
+            break
+        at += 1
+        end = words[at][1]
+    while start < end:
+        first, last = text[start], text[end - 1]
+        if last in "\"'>]}.,;:!?" or (last == ")" and text.find("(", start, end) < 0):
+            end -= 1
+        elif first in "\"'<[{" or (first == "(" and text.find(")", start, end) in (-1, end - 1)):
+            start += 1
+        else:
+            break
+    return start, end
+
+
+def mentions(text: str, base: list[tuple[int, int, int]], known: np.ndarray) -> list[tuple]:
+    """(start, end, kind or -1, string, patterns) of what fills the slots of the patterns marked in ``known``."""
+    plain = _plain_words(text)
+    hashes = np.fromiter(map(crc32, map(str.encode, plain)), np.int64, len(plain))
+    slots = set((np.flatnonzero(_marked(known, hashes[:-1], hashes[1:])) + 2).tolist())
+    if ":" in text:
+        labels = np.array([i for i, w in enumerate(plain) if w[-1] == ":"], np.int64)
+        slots.update((labels[_marked(known, hashes[labels], crc32(b"_"))] + 1).tolist())
+    slots.discard(len(plain))
+    if not slots:
+        return []
+    words = [m.span() for m in _WORD.finditer(text)]
+    taken = sorted(base)
+    # The furthest end of all known identifiers up to each one.
+    reach = np.maximum.accumulate([e for _, e, _ in taken]) if taken else []
+    found = []
+    for at in sorted(slots):
+        start, end = _filler(text, words, at)
+        first = bisect_right(reach, start)
+        if first < len(taken) and taken[first][0] < end:
+            start, end, kind = taken[first]
+        else:
+            kind = -1
+        if start < end:
+            found.append((start, end, kind, text[start:end], _anchors(plain, at)))
+    return found
+
 
+def _marked(known: np.ndarray, first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    """Whether the map has the bits of patterns, given the hashes of their first two words."""
+    bits = (31 * first + second) % _MAP_BITS
+    return (known[bits >> 3] >> (bits & 7) & 1).astype(bool)
 
-def scan(text: str | None) -> tuple[list, list]:
-    """Identifiers of known format, and every mention that can teach or use a pattern.
 
-    A mention is (start, end, kind or -1, string, patterns).
+def pattern_map(patterns: DataFrame) -> np.ndarray:
+    """A map of ``_MAP_BITS`` bits, one megabyte however many patterns there are, with a bit set for each pattern.
+
+    Patterns that share a bit with a wanted one are sorted out later by an exact join.
     """
-    text = text or ""
-    base = known_formats(text)
-    mentions = [(s, e, k, text[s:e], _context(text, s, e)) for s, e, k in base]
-    if _DIGIT.search(text):
-        taken, at, reach = sorted(base), 0, 0
-        for m in _IDENTIFIER.finditer(text):
-            while at < len(taken) and taken[at][0] < m.end():
-                reach = max(reach, taken[at][1])
-                at += 1
-            if reach <= m.start() and len(_DIGIT.findall(m[0])) >= 4:
-                end = m.end() - (len(m[0]) - len(m[0].rstrip(".:!?")))
-                mentions.append((m.start(), end, -1, text[m.start() : end], _context(text, m.start(), end)))
-    return base, mentions
+    first, second = (F.crc32(F.split_part("pattern", F.lit(" "), F.lit(n)).cast("binary")) for n in (1, 2))
+    bit = (31 * first + second) % _MAP_BITS + 1  # Spark's bitmaps count from 1
+    buckets = patterns.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    known = np.zeros(_MAP_BITS // 8, np.uint8)
+    size = _BUCKET_BITS // 8
+    for row in buckets.collect():
+        known[(row.bucket - 1) * size : row.bucket * size] = np.frombuffer(row.bits, np.uint8)
+    return known
 
 
 _MENTION = "start:int,end:int,kind:int,string:string,patterns:array<string>"
 _MENTION_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("string", pa.string()), ("patterns", pa.list_(pa.string()))]))
 
 
-def scanned(text: Column) -> Column:
+def _seeds_of(text: Column) -> Column:
+    @F.arrow_udf("array<struct<pattern:string,string:string>>")
+    def found(texts: pa.Array) -> pa.Array:
+        rows = [[dict(zip(("pattern", "string"), s)) for s in seeds(t.as_py())] for t in texts]
+        return pa.array(rows, pa.list_(pa.struct([("pattern", pa.string()), ("string", pa.string())])))
+
+    return found.asNondeterministic()(text)
+
+
+def _scanned(text: Column, known: Broadcast) -> Column:
     """Struct of ``base`` spans and ``mentions`` of a text column."""
 
     @F.arrow_udf(f"struct<base:{spans.SPANS},mentions:array<struct<{_MENTION}>>>")
     def found(texts: pa.Array) -> pa.Array:
-        both = [scan(t.as_py()) for t in texts]
-        names = ("start", "end", "kind", "string", "patterns")
-        mentions = pa.array([[dict(zip(names, m)) for m in ms] for _, ms in both], _MENTION_TYPE)
-        return pa.StructArray.from_arrays([spans.to_arrow([b for b, _ in both]), mentions], ["base", "mentions"])
+        base, slots = [], []
+        for text in texts:
+            text = text.as_py() or ""
+            base.append(known_formats(text))
+            slots.append([dict(zip(("start", "end", "kind", "string", "patterns"), m)) for m in mentions(text, base[-1], known.value)])
+        return pa.StructArray.from_arrays([spans.to_arrow(base), pa.array(slots, _MENTION_TYPE)], ["base", "mentions"])
 
     return found.asNondeterministic()(text)
 
@@ -132,8 +211,14 @@ class Learning:
     min_confidence: float = 0.8
 
 
+def seeded_patterns(docs: DataFrame, learning: Learning = Learning()) -> DataFrame:
+    """``pattern`` of every pattern that stands before enough different identifiers of known format."""
+    found = docs.select(F.explode(_seeds_of(F.col("text"))).alias("s")).select("s.*").distinct()
+    return found.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= learning.min_seeds).select("pattern")
+
+
 def learned_patterns(mentions: DataFrame, learning: Learning = Learning()) -> DataFrame:
-    """(pattern, kind): patterns that surround almost only identifiers of one kind.
+    """(pattern, kind): patterns whose slots hold almost only identifiers, with the kind that most of them have.
 
     ``mentions`` has pattern, string and kind (-1 for unknown).  Each round
     scores the patterns from the strings known so far, then adds the strings
@@ -144,12 +229,15 @@ def learned_patterns(mentions: DataFrame, learning: Learning = Learning()) -> Da
     known = storage.durable(edges.filter("kind >= 0").groupBy("string").agg(F.max("kind").alias("kind")))
     patterns = None
     for _ in range(learning.rounds):
-        seeds = joins.lookup(edges.select("pattern", "string"), known, "string")
-        support = seeds.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
+        found = joins.lookup(edges.select("pattern", "string"), known, "string")
+        support = found.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
+        support = support.groupBy("pattern").agg(F.sum("seeds").alias("seeds"), F.max_by("kind", F.struct("seeds", "kind")).alias("kind"))
         good = support.filter(F.col("seeds") >= learning.min_seeds).join(sizes, "pattern")
         patterns = storage.durable(good.filter(F.col("seeds") >= learning.min_confidence * F.col("n")).select("pattern", "kind"))
         reached = joins.lookup(edges.select("pattern", "string"), patterns, "pattern").select("string", "kind")
-        known = storage.durable(known.union(reached).groupBy("string").agg(F.max("kind").alias("kind")))
+        # Identifiers of known format keep their kind.
+        new = reached.groupBy("string").agg(F.max("kind").alias("kind")).join(known, "string", "left_anti")
+        known = storage.durable(known.union(new))
     return patterns
 
 
@@ -160,12 +248,13 @@ def personal_data(docs: DataFrame, learning: Learning = Learning()) -> DataFrame
     has none.  Rows that share a doc_id and a text get equal spans.
     """
     key = ["doc_id", "_text"]
+    known = docs.sparkSession.sparkContext.broadcast(pattern_map(seeded_patterns(docs, learning)))
     rows = storage.durable(
-        docs.select("doc_id", F.xxhash64("text").alias("_text"), scanned(F.col("text")).alias("_s")).select(*key, "_s.*")
+        docs.select("doc_id", F.xxhash64("text").alias("_text"), _scanned(F.col("text"), known).alias("_s")).select(*key, "_s.*")
     )
-    mentions = rows.select(*key, F.explode("mentions").alias("m")).select(*key, "m.start", "m.end", "m.kind", "m.string", F.explode("m.patterns").alias("pattern"))
-    patterns = learned_patterns(mentions.select("pattern", "string", "kind"), learning)
-    unknown = mentions.filter("kind < 0").drop("kind", "string")
+    slots = rows.select(*key, F.explode("mentions").alias("m")).select(*key, "m.start", "m.end", "m.kind", "m.string", F.explode("m.patterns").alias("pattern"))
+    patterns = learned_patterns(slots.select("pattern", "string", "kind"), learning)
+    unknown = slots.filter("kind < 0").drop("kind", "string")
     span = F.struct("start", "end", "kind")
     new = joins.lookup(unknown, patterns, "pattern")
     new = new.groupBy(*key, "start", "end").agg(F.max("kind").alias("kind")).groupBy(*key).agg(F.collect_list(span).alias("new"))

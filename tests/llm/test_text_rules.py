@@ -49,6 +49,48 @@ def test_patterns_find_unseen_identifiers(spark):
     assert all(found[i]["all"] == found[i].base and len(found[i].base) == 1 for i in range(12))
 
 
+def test_slots_are_filled_by_whole_identifiers():
+    # Made-up identifiers.
+    for string in ("555 123 4567", "(555) 123-4567", "030 1234 5678", "EXT 99881", "DE89 3704 0044 0532 0130 00", "river_fan", "M-" + "17" * 60):
+        for before, after in (("", " today"), ("", "."), ("<", ">, or not"), ("'", "' 5")):
+            text = f"call me at {before}{string}{after}"
+            words = [m.span() for m in re.finditer(r"\S+", text)]
+            start, end = personal_data._filler(text, words, 3)
+            assert text[start:end] == string, text
+    assert personal_data._filler("(river_fan), too", [(0, 12), (13, 16)], 0) == (1, 10)
+
+
+def test_most_unseen_identifiers_are_found(spark):
+    # Made-up identifiers: of all strings after each phrase, a sixth has no known format.
+    rng = random.Random(5)
+    shapes = ["{:03d} {:03d} {:04d}", "({:03d}) {:03d}-{:04d}", "user_{:03d}{:03d}{:04d}", "AB {:03d} {:03d} {:04d}"]
+    phrases = ["You can reach me at {} any time", "My new contact: {}", "Please send it to {}, thank you"]
+    rows, planted = [], {}
+    for i in range(720):
+        number = rng.randrange(1000), rng.randrange(1000), rng.randrange(10_000)
+        known = "reader{}.{}.{}@example.org" if i % 2 else "+49 {:03d} {:03d} {:04d}"
+        string = (shapes[i // 6 % 4] if i % 6 == 0 else known).format(*number)
+        text = phrases[i // 24 % 3].format(string)
+        rows.append((i, text))
+        if i % 6 == 0:
+            planted[i] = (text.index(string), text.index(string) + len(string))
+    rows += [(1000 + i, f"You can reach the river at {i} and wait, my dear contact, at {1000 + i} Long Road") for i in range(200)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    new = {r.doc_id: [(s.start, s.end) for s in r["all"] if s not in r.base] for r in found}
+    assert sum(new[i] == [span] for i, span in planted.items()) >= 0.9 * len(planted)
+    assert not any(spans for i, spans in new.items() if i not in planted)
+
+
+def test_pattern_map_marks_its_patterns(spark):
+    words, others = (["".join(w) for w in itertools.product(letters, repeat=3)] for letters in ("abcdefghijklm", "nopqrstuvwxyz"))
+    patterns = [f"{w} é _" for w in words]
+    known = personal_data.pattern_map(spark.createDataFrame([(p,) for p in [*patterns, "contact: _"]], "pattern string"))
+    # "a" stands in every slot, and in no other place.
+    assert all(personal_data.mentions(p.replace("_", "a"), [], known)[0][3:] == ("a", [p]) for p in patterns)
+    assert personal_data.mentions("Contact: a", [], known)[0][3:] == ("a", ["contact: _"])
+    assert sum(personal_data.mentions(f"{w} é a", [], known) != [] for w in others) < 20
+
+
 def test_secrets():
     rng = random.Random(1)
     for _ in range(4000):
