@@ -1,7 +1,7 @@
 """Corpus preparation from raw documents to tokens, stage by stage.
 
-Each stage reads what the one before it has written, so a stopped run can be
-taken up at any stage.  The first four return the columns of the input; the
+Each stage reads what the one before it has written, so a lost executor costs
+only work of the stage that runs.  The first four return the columns of the input; the
 last one returns token ids.
 """
 
