@@ -140,7 +140,7 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def first_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The rows of ``docs`` without repeated runs, in the same columns; documents of which nothing is left go."""
     left = without_repeats(docs.withColumnRenamed("removed_lines", "_own") if "removed_lines" in docs.columns else docs, min_words)
-    left = left.filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    left = left.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
     left = left.drop("removed_lines")

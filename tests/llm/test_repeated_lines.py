@@ -57,3 +57,9 @@ def test_first_copies_drops_emptied_rows_and_keeps_columns(spark):
     # A missing doc_id comes first.  Equal rows are one document.
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[0], rows[2], (3, "a", None, 8, 1)], key=str)
     assert repeated_lines.first_copies(docs.limit(0)).collect() == []
+
+
+def test_first_copies_drops_rows_with_only_blank_lines_left(spark):
+    run = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, run), (2, f"\n \t\n{run}\n\n")], "doc_id long, text string")
+    assert [r.doc_id for r in repeated_lines.first_copies(docs).collect()] == [1]
