@@ -159,6 +159,7 @@ def judged_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return docs.select("doc_id", verdict(F.col("text"), rules).alias("_v")).select("doc_id", "_v.*")
 
 
+@tables.keeping_columns("text", "n_chars")
 def good_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The kept rows of ``docs`` without their failed lines; n_chars, if there, follows the text."""
     judged = docs.withColumn("_verdict", verdict(F.col("text"), rules)).filter("_verdict.kept")

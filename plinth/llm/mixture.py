@@ -138,6 +138,7 @@ def _copies() -> Column:
     return F.col("_epochs") + F.coalesce(sampled.cast("long"), F.lit(0))
 
 
+@tables.keeping_columns("doc_id", "text", "source")
 def mixed(docs: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 42) -> DataFrame:
     """The rows of ``docs``, each as often as the mixture takes it; columns stay as they are.
 

@@ -123,12 +123,14 @@ def _without(text: Column, runs: Column) -> Column:
     return F.array_join(F.flatten(slices), "\n")
 
 
+@tables.keeping_columns("doc_id", "text", "removed_lines")
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with repeated runs removed from ``text``, and ``removed_lines``, their number of lines.
 
     All rows stay; a text of which nothing is left is empty.  Null and empty
     texts, and texts without repeats, are returned as they are.  Rows of one
-    doc_id are told apart by their texts.
+    doc_id are told apart by their texts.  A column ``removed_lines`` that
+    ``docs`` has already is replaced.
     """
     rows = docs.withColumn("_text", F.xxhash64("text"))
     found = tables.joined(rows, repeated_runs(docs, min_words).withColumnRenamed("runs", "_runs"), _KEY, "left")
@@ -137,14 +139,13 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return found.withColumn("text", text).withColumn("removed_lines", F.coalesce(removed, F.lit(0))).drop("_runs", "_text")
 
 
+@tables.keeping_columns("doc_id", "text", "n_chars")
 def first_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The rows of ``docs`` without repeated runs, in the same columns; documents of which nothing is left go."""
-    left = without_repeats(docs.withColumnRenamed("removed_lines", "_own") if "removed_lines" in docs.columns else docs, min_words)
-    left = left.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    left = without_repeats(docs, min_words).filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    left = left.drop("removed_lines")
-    return left.withColumnRenamed("_own", "removed_lines").select(docs.columns)
+    return left.select(docs.columns)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,6 +226,7 @@ def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
     return joins.lookup(rows, storage.durable(by_code), "code")
 
 
+@tables.keeping_columns("doc_id", "text")
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row of every near-duplicate group of ``docs``, that with the smallest doc_id; columns stay as they are.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,25 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(BENCHMARK).parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
 
 
+def keeping_columns(*used: str) -> Callable:
+    """Decorator for functions that return rows of their first argument: other columns than ``used`` pass through.
+
+    While the function works they have names that no operator uses, so
+    they can't clash with its own columns.
+    """
+
+    def decorate(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(work)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            names = {c if c.lower() in used else f"_own_{i}": c for i, c in enumerate(docs.columns)}
+            out = work(docs.toDF(*names), *args, **options)
+            return out.toDF(*[names.get(c, c) for c in out.columns])
+
+        return run
+
+    return decorate
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text, separated by ASCII white space; 0 for null.
 
