@@ -5,8 +5,8 @@ budget is taken whole as many times as fits; the rest of the budget is
 filled by sampling.  Every document draws an exponential key, divided by its
 quality weight (Efraimidis and Spirakis, "Weighted random sampling with a
 reservoir", 2006), and documents are taken in the order of their keys,
-passing over those that no longer fit, until none fits; one more may then
-bring the source nearer to its budget.  The draw is a hash of the doc_id, so
+passing over those that no longer fit, until none fits or next to nothing is
+missing; one more may then bring the source nearer to its budget.  The draw is a hash of the doc_id, so
 reruns agree.
 """
 
@@ -23,6 +23,8 @@ from plinth.sources import storage
 MAX_EPOCHS = 3
 # Documents whose keys are sorted together.
 SLICE_ROWS = 2_000
+# Share of a target that sampling in order may leave to the last document, which is chosen by its size.
+LEFT_TO_LAST = 0.001
 
 
 def quality_weight(text: Column) -> Column:
@@ -85,10 +87,11 @@ def _plan(drawn: DataFrame, max_epochs: int) -> DataFrame:
     rest = F.greatest(F.col("target") - F.col("_epochs") * F.col("source_size"), F.lit(0.0))
     sources = storage.durable(sources.withColumn("_epochs", epochs).withColumn("_rest", rest).drop("source"))
 
-    rows = joins.lookup(drawn.select("_source", "_size", "_draw"), sources.select("_source", F.col("_rest").alias("_room"), "_rows"), "_source")
+    budget = sources.select("_source", F.col("_rest").alias("_room"), (F.col("target") * LEFT_TO_LAST).alias("_open"), "_rows")
+    rows = joins.lookup(drawn.select("_source", "_size", "_draw"), budget, "_source")
     # Rises with the key and is about uniform, so that slices are about even.
     slices = F.floor((1 - F.exp(-F.col("_draw.key"))) * F.ceil(F.col("_rows") / SLICE_ROWS))
-    fitting = (F.col("_size") <= F.col("_room")) & (F.col("_room") > 0)
+    fitting = (F.col("_size") <= F.col("_room")) & (F.col("_room") > F.col("_open"))
     left = storage.durable(rows.withColumn("_slice", slices).drop("_rows").filter(fitting))
     steps = left.select("_source", F.col("_draw").alias("last"), F.col("_room").alias("room"), F.col("_size").alias("filled")).limit(0)
     partitions = left.rdd.getNumPartitions()
