@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from plinth.functions import geometry as G
+from plinth.functions.wkb import GEOM_TYPE
 from plinth.operators import regions as R
 from plinth.operators import shapes as S
 from plinth.plans import layer, reports
@@ -144,3 +145,32 @@ def test_boxes_of_all_sizes_meet_once(spark):
     assert found() == expected
     tiles = R._explode_tiles(a, "a_box", R.DEFAULT_TILE_DEG, R.FOOTPRINT_SPAN)
     assert tiles.groupBy("a", "_tile.level").count().agg(F.max("count")).first()[0] <= (R.FOOTPRINT_SPAN + 1) ** 2
+
+
+def test_few_links_connect_stacked_footprints(spark):
+    rng = random.Random(5)
+
+    def footprint(i, x, y, r):
+        corners = [(x - r, y), (x, y - r), (x + r, y), (x, y + r)] if i % 2 else [(x - r, y - r), (x + r, y - r), (x + r, y + r), (x - r, y + r)]
+        return f"f{i:04}", ("polygon", [[[*corners, corners[0]]]])
+
+    # Footprints many deep on one spot, small ones among them, and lone ones around.
+    rows = [footprint(i, 151.2 + rng.random() * 0.002, -33.9 + rng.random() * 0.002, 0.0002) for i in range(500)]
+    rows += [footprint(i, 151.19 + rng.random() * 0.02, -33.91 + rng.random() * 0.02, 10 ** rng.uniform(-5, -3.5)) for i in range(500, 800)]
+    df = spark.createDataFrame(rows, f"id string, {S.GEOM} {GEOM_TYPE}")
+    df = R.with_geom_box(df).localCheckpoint()
+    links = [tuple(r) for r in R.touching_links(df, "id").collect()]
+    every = R.overlapping_pairs(df, "_gbox", "id", exact=G.intersects(f"{S.GEOM}_a", f"{S.GEOM}_b"))
+    every = {tuple(r) for r in every.select("id_a", "id_b").collect()}
+    assert set(links) <= every
+    assert len(links) < 10 * len(rows) < len(every)
+
+    def clusters(pairs):
+        label = {i: i for i, _ in rows}
+        for a, b in pairs:
+            old, new = label[a], label[b]
+            label = {i: new if c == old else c for i, c in label.items()} if old != new else label
+        return {frozenset(i for i in label if label[i] == c) for c in set(label.values())}
+
+    found = clusters(links)
+    assert found == clusters(every) and len(found) > 100
