@@ -210,7 +210,7 @@ def cell_density_of(df: DataFrame, res: int = 8, cell_col: str | None = None) ->
             F.count(F.lit(1)).alias("building_count")
         )
     H.check_res(res)
-    g = S.with_centroid(S.keep_located(S.with_geom(T.spread(df))))
+    g = S.with_location(T.spread(df), located_only=True)
     return g.select(S.cell_col("centroid_lon", "centroid_lat", res).alias("cell")).groupBy("cell").agg(
         F.count(F.lit(1)).alias("building_count")
     )
@@ -383,7 +383,7 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _centroids_in_zones(spark: SparkSession, data_dir: str, zones: DataFrame, *columns: str) -> DataFrame:
     """Pairs of prepared zones and the footprints whose centroid lies strictly inside, with ``columns`` of the latter."""
-    fp = S.with_centroid(S.keep_located(decoded_footprints(spark, data_dir))).select("centroid_lon", "centroid_lat", *columns)
+    fp = S.with_location(T.spread(T.footprints(spark, data_dir)), located_only=True).select("centroid_lon", "centroid_lat", *columns)
     fp = fp.withColumn(
         "_pbox",
         F.struct(
