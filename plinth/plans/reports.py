@@ -453,11 +453,9 @@ def zone_heat_proxy(spark: SparkSession, data_dir: str, epsg: int | None = None)
     own UTM zone unless ``epsg`` is given.  Zones without buildings report
     a count of 0 and null measures.
     """
-    fp = S.with_centroid(S.keep_located(decoded_footprints(spark, data_dir)))
-    if epsg is None:
-        fp = S.with_areas(fp, local="_a", zone56=None)
-    else:
-        fp = fp.withColumn("_a", F.expr(S.projected_area_expr(S.GEOM, str(S.check_epsg(epsg)))))
+    if epsg is not None:
+        S.check_epsg(epsg)
+    fp = S.with_location(T.spread(T.footprints(spark, data_dir)), located_only=True, area="_a", epsg=epsg)
     pts = fp.select("centroid_lon", "centroid_lat", "_a").withColumn(
         "_pbox",
         F.struct(
