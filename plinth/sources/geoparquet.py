@@ -42,8 +42,8 @@ NEXT = ".next-"
 SUPERSEDED = ".superseded-"
 # Runs of this process, which may delete what they wrote themselves.
 _RUNS: set[str] = set()
-# Bytes collected before a row group is written.
-ROW_GROUP_BYTES = 128 << 20
+# Bytes a task collects before it writes a row group; several tasks share an executor's memory.
+ROW_GROUP_BYTES = 32 << 20
 
 
 def geo_metadata(geometry_col: str = "geometry", bbox_col: str | None = None) -> dict:
