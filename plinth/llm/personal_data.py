@@ -9,6 +9,11 @@ forth: a pattern is as good as the share of known identifiers, of all kinds,
 among its strings, and a string as good as its best pattern.  Strings in
 patterns of high confidence are reported as personal data of the kind that
 the pattern mostly holds.
+
+In a large corpus some identifiers also follow everyday words, such as
+"of the _".  A small part of the texts already shows that such patterns hold too
+many other strings, so the search through all texts leaves them out.  They are
+looked at again when identifiers learned elsewhere could make up for that.
 """
 
 from __future__ import annotations
@@ -93,13 +98,13 @@ def _anchors(words: list[str], at: int) -> list[str]:
     return found + [f"{words[at - 1]} _"] if at and words[at - 1][-1] == ":" else found
 
 
-def seeds(text: str | None) -> list[tuple[str, str]]:
-    """(pattern, string) of every identifier with a known format."""
+def seeds(text: str | None) -> list[tuple[str, str, int]]:
+    """(pattern, string, kind) of every identifier with a known format."""
     base = known_formats(text or "")
     if not base:
         return []
     words, starts = _plain_words(text), [m.start() for m in _WORD.finditer(text)]
-    return [(a, text[s:e]) for s, e, _ in base for a in _anchors(words, bisect_right(starts, s) - 1)]
+    return [(a, text[s:e], k) for s, e, k in base for a in _anchors(words, bisect_right(starts, s) - 1)]
 
 
 def _filler(text: str, words: list[tuple[int, int]], at: int) -> tuple[int, int]:
@@ -123,8 +128,11 @@ def _filler(text: str, words: list[tuple[int, int]], at: int) -> tuple[int, int]
     return start, end
 
 
-def mentions(text: str, base: list[tuple[int, int, int]], known: np.ndarray) -> list[tuple]:
-    """(start, end, kind or -1, string, patterns) of what fills the slots of the patterns marked in ``known``."""
+def mentions(text: str, base: list[tuple[int, int, int]], known: np.ndarray, strings: np.ndarray | None = None) -> list[tuple]:
+    """(start, end, kind or -1, string, patterns) of what fills the slots of the patterns marked in ``known``.
+
+    With ``strings``, only of the strings marked there.
+    """
     plain = _plain_words(text)
     hashes = np.fromiter(map(crc32, map(str.encode, plain)), np.int64, len(plain))
     slots = set((np.flatnonzero(_marked(known, hashes[:-1], hashes[1:])) + 2).tolist())
@@ -146,13 +154,13 @@ def mentions(text: str, base: list[tuple[int, int, int]], known: np.ndarray) ->
             start, end, kind = taken[first]
         else:
             kind = -1
-        if start < end:
+        if start < end and (strings is None or _marked(strings, crc32(text[start:end].encode()), 0)):
             found.append((start, end, kind, text[start:end], _anchors(plain, at)))
     return found
 
 
-def _marked(known: np.ndarray, first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
-    """Whether the map has the bits of patterns, given the hashes of their first two words."""
+def _marked(known: np.ndarray, first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray:
+    """Whether the map has the bits of patterns, given the hashes of their first two words, or of a string and 0."""
     bits = (31 * first + second) % _MAP_BITS
     return (known[bits >> 3] >> (bits & 7) & 1).astype(bool)
 
@@ -163,8 +171,17 @@ def pattern_map(patterns: DataFrame) -> np.ndarray:
     Patterns that share a bit with a wanted one are sorted out later by an exact join.
     """
     first, second = (F.crc32(F.split_part("pattern", F.lit(" "), F.lit(n)).cast("binary")) for n in (1, 2))
-    bit = (31 * first + second) % _MAP_BITS + 1  # Spark's bitmaps count from 1
-    buckets = patterns.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    return _map_of(patterns, 31 * first + second)
+
+
+def string_map(strings: DataFrame) -> np.ndarray:
+    """A map like that of :func:`pattern_map` for the column ``string``."""
+    return _map_of(strings, 31 * F.crc32(F.col("string").cast("binary")))
+
+
+def _map_of(rows: DataFrame, number: Column) -> np.ndarray:
+    bit = number % _MAP_BITS + 1  # Spark's bitmaps count from 1
+    buckets = rows.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     known = np.zeros(_MAP_BITS // 8, np.uint8)
     size = _BUCKET_BITS // 8
     for row in buckets.collect():
@@ -177,24 +194,25 @@ _MENTION_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
 
 
 def _seeds_of(text: Column) -> Column:
-    @F.arrow_udf("array<struct<pattern:string,string:string>>")
+    @F.arrow_udf("array<struct<pattern:string,string:string,kind:int>>")
     def found(texts: pa.Array) -> pa.Array:
-        rows = [[dict(zip(("pattern", "string"), s)) for s in seeds(t.as_py())] for t in texts]
-        return pa.array(rows, pa.list_(pa.struct([("pattern", pa.string()), ("string", pa.string())])))
+        rows = [[dict(zip(("pattern", "string", "kind"), s)) for s in seeds(t.as_py())] for t in texts]
+        return pa.array(rows, pa.list_(pa.struct([("pattern", pa.string()), ("string", pa.string()), ("kind", pa.int32())])))
 
     return found.asNondeterministic()(text)
 
 
-def _scanned(text: Column, known: Broadcast) -> Column:
+def _scanned(text: Column, known: Broadcast, strings: Broadcast | None = None) -> Column:
     """Struct of ``base`` spans and ``mentions`` of a text column."""
 
     @F.arrow_udf(f"struct<base:{spans.SPANS},mentions:array<struct<{_MENTION}>>>")
     def found(texts: pa.Array) -> pa.Array:
         base, slots = [], []
+        wanted = strings.value if strings else None
         for text in texts:
             text = text.as_py() or ""
             base.append(known_formats(text))
-            slots.append([dict(zip(("start", "end", "kind", "string", "patterns"), m)) for m in mentions(text, base[-1], known.value)])
+            slots.append([dict(zip(("start", "end", "kind", "string", "patterns"), m)) for m in mentions(text, base[-1], known.value, wanted)])
         return pa.StructArray.from_arrays([spans.to_arrow(base), pa.array(slots, _MENTION_TYPE)], ["base", "mentions"])
 
     return found.asNondeterministic()(text)
@@ -209,36 +227,53 @@ class Learning:
     min_seeds: int = 5
     # Share of known or learned identifiers among all strings that it surrounds.
     min_confidence: float = 0.8
+    # One text in this many is searched first, for patterns that surround too many other strings.
+    first_texts: int = 64
 
 
-def seeded_patterns(docs: DataFrame, learning: Learning = Learning()) -> DataFrame:
-    """``pattern`` of every pattern that stands before enough different identifiers of known format."""
-    found = docs.select(F.explode(_seeds_of(F.col("text"))).alias("s")).select("s.*").distinct()
-    return found.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= learning.min_seeds).select("pattern")
+def promising_patterns(support: DataFrame, strings: DataFrame, learning: Learning = Learning()) -> DataFrame:
+    """``pattern`` of every pattern that may still reach the confidence wanted.
 
+    ``support`` has each pattern with the identifiers that it stands before,
+    ``strings`` with some or all of the strings in its slot, both without repeats.
+    A pattern that fails here also fails with all its strings.
+    """
+    count = F.count(F.lit(1))
+    found = support.groupBy("pattern").agg(count.alias("seeds")).filter(F.col("seeds") >= learning.min_seeds)
+    found = found.join(strings.groupBy("pattern").agg(count.alias("n")), "pattern", "left")
+    return found.filter(F.col("n").isNull() | (F.col("seeds") >= learning.min_confidence * F.col("n"))).select("pattern")
 
-def learned_patterns(mentions: DataFrame, learning: Learning = Learning()) -> DataFrame:
-    """(pattern, kind): patterns whose slots hold almost only identifiers, with the kind that most of them have.
 
-    ``mentions`` has pattern, string and kind (-1 for unknown).  Each round
-    scores the patterns from the strings known so far, then adds the strings
-    of good patterns to those known.
+def learned_patterns(mentions: DataFrame, base: DataFrame, learning: Learning = Learning()) -> tuple[DataFrame, DataFrame]:
+    """Patterns whose slots hold almost only identifiers, and the strings learned from them.
+
+    Both come with the ``kind`` that most identifiers of the pattern have.
+    ``mentions`` has pattern and string, ``base`` the string and kind of the
+    identifiers of known format.  Each round scores the patterns from the
+    strings known so far, then adds the strings of good patterns to those known.
     """
-    edges = storage.durable(mentions.groupBy("pattern", "string").agg(F.max("kind").alias("kind")))
+    edges = storage.durable(mentions.select("pattern", "string").distinct())
     sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
-    known = storage.durable(edges.filter("kind >= 0").groupBy("string").agg(F.max("kind").alias("kind")))
-    patterns = None
+    known = base
     for _ in range(learning.rounds):
-        found = joins.lookup(edges.select("pattern", "string"), known, "string")
+        found = joins.lookup(edges, known, "string")
         support = found.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds"))
         support = support.groupBy("pattern").agg(F.sum("seeds").alias("seeds"), F.max_by("kind", F.struct("seeds", "kind")).alias("kind"))
         good = support.filter(F.col("seeds") >= learning.min_seeds).join(sizes, "pattern")
         patterns = storage.durable(good.filter(F.col("seeds") >= learning.min_confidence * F.col("n")).select("pattern", "kind"))
-        reached = joins.lookup(edges.select("pattern", "string"), patterns, "pattern").select("string", "kind")
+        reached = joins.lookup(edges, patterns, "pattern").select("string", "kind")
         # Identifiers of known format keep their kind.
-        new = reached.groupBy("string").agg(F.max("kind").alias("kind")).join(known, "string", "left_anti")
+        new = storage.durable(reached.groupBy("string").agg(F.max("kind").alias("kind")).join(known, "string", "left_anti"))
+        if new.isEmpty():
+            break
         known = storage.durable(known.union(new))
-    return patterns
+    return patterns, known.join(base, "string", "left_anti")
+
+
+def _slots(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per pattern of each mention."""
+    found = rows.select(*key, F.explode("mentions").alias("m"))
+    return found.select(*key, "m.start", "m.end", "m.kind", "m.string", F.explode("m.patterns").alias("pattern"))
 
 
 def personal_data(docs: DataFrame, learning: Learning = Learning()) -> DataFrame:
@@ -247,13 +282,30 @@ def personal_data(docs: DataFrame, learning: Learning = Learning()) -> DataFrame
     Spans are ordered by kind (positions in KINDS) and start.  A null text
     has none.  Rows that share a doc_id and a text get equal spans.
     """
-    key = ["doc_id", "_text"]
-    known = docs.sparkSession.sparkContext.broadcast(pattern_map(seeded_patterns(docs, learning)))
-    rows = storage.durable(
-        docs.select("doc_id", F.xxhash64("text").alias("_text"), _scanned(F.col("text"), known).alias("_s")).select(*key, "_s.*")
-    )
-    slots = rows.select(*key, F.explode("mentions").alias("m")).select(*key, "m.start", "m.end", "m.kind", "m.string", F.explode("m.patterns").alias("pattern"))
-    patterns = learned_patterns(slots.select("pattern", "string", "kind"), learning)
+    key, text, share = ["doc_id", "_text"], F.col("text"), docs.sparkSession.sparkContext.broadcast
+    pairs = ["pattern", "string"]
+    seen = docs.select(F.explode(_seeds_of(text)).alias("s")).select("s.*").groupBy(*pairs).agg(F.max("kind").alias("kind"))
+    seen = storage.durable(seen)
+    seeded = storage.durable(seen.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= learning.min_seeds).select("pattern"))
+    base = storage.durable(joins.lookup(seen, seeded, "pattern").groupBy("string").agg(F.max("kind").alias("kind")))
+    marked = share(pattern_map(seeded))
+    first = docs.filter(F.xxhash64("text") % learning.first_texts == 0).select(_scanned(text, marked).alias("_s")).select("_s.*")
+    first = storage.durable(_slots(first).select(*pairs).distinct())
+    promising = storage.durable(promising_patterns(seen, first, learning))
+    # What a pattern left out could add takes strings of an earlier round, so there are no more searches than rounds.
+    for search in range(learning.rounds):
+        scanned = _scanned(text, share(pattern_map(promising))).alias("_s")
+        rows = storage.durable(docs.select("doc_id", F.xxhash64("text").alias("_text"), scanned).select(*key, "_s.*"))
+        slots = _slots(rows, *key)
+        patterns, learned = learned_patterns(slots, base, learning)
+        if search + 1 == learning.rounds or learned.isEmpty():
+            break
+        again = docs.select(_scanned(text, marked, share(string_map(learned))).alias("_s")).select("_s.*")
+        support = seen.select(*pairs).union(_slots(again).select(*pairs)).distinct()
+        more = storage.durable(promising_patterns(support, first, learning))
+        if more.join(promising, "pattern", "left_anti").isEmpty():
+            break
+        promising = more
     unknown = slots.filter("kind < 0").drop("kind", "string")
     span = F.struct("start", "end", "kind")
     new = joins.lookup(unknown, patterns, "pattern")

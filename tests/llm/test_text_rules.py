@@ -81,6 +81,27 @@ def test_most_unseen_identifiers_are_found(spark):
     assert not any(spans for i, spans in new.items() if i not in planted)
 
 
+def test_everyday_words_before_identifiers_are_left_out_of_the_search(spark):
+    # Made-up addresses: the same number follows everyday words and a real phrase.
+    support = [(p, f"reader{i}@example.org") for p in ("of the _", "write to _") for i in range(8)]
+    strings = [("of the _", f"word{i}") for i in range(11)] + [("write to _", f"word{i}") for i in range(10)]
+    support, strings = (spark.createDataFrame(rows, "pattern string, string string") for rows in (support, strings))
+    assert [r.pattern for r in personal_data.promising_patterns(support, strings).collect()] == ["write to _"]
+
+
+def test_leaving_patterns_out_of_the_search_loses_no_identifier(spark):
+    # Made-up identifiers.  "call me _" teaches the extensions.  Only these make up for the few known numbers after "dial now _",
+    # and in turn what follows "dial now _" for those after "ring at _".
+    known = lambda i: f"+49 30 1234 5{i:03d}"
+    texts = [f"call me {known(i)}" for i in range(100)] + [f"call me EXT-{i}" for i in range(20)]
+    texts += [f"dial now {known(i)}" for i in range(6)] + [f"dial now EXT-{i}" for i in range(20)] + [f"dial now OFFICE-{i}" for i in range(6)]
+    texts += [f"ring at {known(i)}" for i in range(5)] + [f"ring at OFFICE-{i}" for i in range(6)] + ["ring at DESK-1", "ring at DESK-2"]
+    texts += [f"some of the {known(i)}" for i in range(7)] + [f"some of the word{i}" for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: len(r["all"]) for r in personal_data.personal_data(docs, personal_data.Learning(first_texts=1)).collect()}
+    assert [i for i, t in enumerate(texts) if found[i] != (" of the word" not in t)] == []
+
+
 def test_pattern_map_marks_its_patterns(spark):
     words, others = (["".join(w) for w in itertools.product(letters, repeat=3)] for letters in ("abcdefghijklm", "nopqrstuvwxyz"))
     patterns = [f"{w} é _" for w in words]
