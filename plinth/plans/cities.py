@@ -134,7 +134,8 @@ def build_city(spark: SparkSession, data_dir: str, city: str = "sydney", store_r
 def build_all_cities(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Build every registry city, skipping committed ones, and report one line per city."""
     rows = build_cities(spark, data_dir, None, store_root)
-    return spark.createDataFrame(
+    return T.local_rows(
+        spark,
         [(r["city"], r["view"], r["rows"], r["built"]) for r in rows],
         "city string, view string, rows bigint, built boolean",
     )
@@ -143,8 +144,8 @@ def build_all_cities(spark: SparkSession, data_dir: str, store_root: str | None
 def register_city_views(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load every registry city as a cached view and report its row count."""
     rows = build_cities(spark, data_dir, None, store_root)
-    return spark.createDataFrame(
-        [(r["city"], r["view"], r["rows"]) for r in rows], "city string, view string, row_count bigint"
+    return T.local_rows(
+        spark, [(r["city"], r["view"], r["rows"]) for r in rows], "city string, view string, row_count bigint"
     )
 
 
@@ -250,8 +251,8 @@ def describe_cities(spark: SparkSession, data_dir: str, store_root: str | None =
     for r in rows:
         for i, col in enumerate(spark.table(r["view"]).schema.fields):
             out.append((r["city"], r["view"], i + 1, col.name, col.dataType.simpleString(), r["rows"]))
-    return spark.createDataFrame(
-        out, "city string, view string, position int, column string, type string, row_count bigint"
+    return T.local_rows(
+        spark, out, "city string, view string, position int, column string, type string, row_count bigint"
     )
 
 

@@ -83,7 +83,7 @@ def build_from_downloads(spark: SparkSession, data_dir: str, store_root: str | N
 
 def store_listing(spark: SparkSession, root: str) -> DataFrame:
     """One row per object of a store: path, bytes and modified."""
-    return spark.createDataFrame(storage.objects(spark, root), "path string, bytes bigint, modified timestamp")
+    return T.local_rows(spark, storage.objects(spark, root), "path string, bytes bigint, modified timestamp")
 
 
 def store_status(spark: SparkSession, data_dir: str, build: tuple[str, ...] = ("sydney",), store_root: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def store_status(spark: SparkSession, data_dir: str, build: tuple[str, ...] = ("
         files = [size for name, size, _ in storage.state(spark, table) if name.endswith(".parquet") and name[0] not in "._"] if city in ready else []
         count = GP.read_geoparquet(spark, table).count() if city in ready else None
         rows.append((city, "enriched" if city in ready else "missing", count, len(files), sum(files)))
-    return spark.createDataFrame(rows, "city string, stage string, row_count bigint, data_files bigint, bytes bigint")
+    return T.local_rows(spark, rows, "city string, stage string, row_count bigint, data_files bigint, bytes bigint")
 
 
 # Columns that may differ between releases without a change of the feature.

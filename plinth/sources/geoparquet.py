@@ -99,6 +99,9 @@ class _File:
             group = pa.concat_tables(self._waiting)
             self._writer.write_table(group, row_group_size=self._block_rows or group.num_rows or None)
             self._waiting, self._bytes = [], 0
+            del group
+            # Workers live on after their task; what they don't use goes back to the system.
+            pa.default_memory_pool().release_unused()
 
     def close(self) -> None:
         self.flush()

@@ -1,6 +1,8 @@
 """City releases against direct calculations over the same rows."""
 
 import os
+import pathlib
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -69,6 +71,16 @@ def test_build_from_downloads(spark, small, scratch_dir):
     assert all(cells[r["id"], r["version"]] == r["cell_r8"] for r in rows if r["source"] == "layer")
 
 
+def test_listing_a_store_starts_no_python_workers(spark, scratch_dir):
+    pathlib.Path(scratch_dir, "a.parquet").write_bytes(b"12345")
+    listing = releases.store_listing(spark, scratch_dir)
+    assert "PythonRDD" not in listing._jdf.queryExecution().toRdd().toDebugString()
+    (row,) = listing.collect()
+    age = time.time() - row["modified"].timestamp()
+    assert row["path"].endswith("/a.parquet") and row["bytes"] == 5 and -5 < age < 600
+    assert releases.store_listing(spark, f"{scratch_dir}/none").collect() == []
+
+
 def test_store_status(spark, small, scratch_dir):
     store = f"{scratch_dir}/store"
     found = {r["city"]: r for r in releases.store_status(spark, small, ("sydney", "perth"), store).collect()}
